@@ -225,7 +225,7 @@ def bonus_cost_by_department(employees: DataFrame, ratings: DataFrame, departmen
                           "department_id")
             .select("department_id", "rated_employees", "total_bonus", "department_budget",
                     F.when(F.col("department_budget") != 0,
-                           (F.col("total_bonus") / F.col("department_budget")).cast("double"))
+                           F.col("total_bonus").cast("double") / F.col("department_budget").cast("double"))
                     .alias("bonus_share_of_budget")))
 
 

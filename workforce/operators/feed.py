@@ -236,3 +236,145 @@ def late_change_report(updates: DataFrame, threshold_seconds: int = 3600) -> Dat
                  F.max("_delay").alias("_max"))
             .select("change_day", "events", "late_events", "redelivered",
                     F.expr("_max div 1000000").cast("bigint").alias("max_delay_seconds")))
+
+
+# Reference SQL with explicit per-employee windows; the snapshot instant is
+# 2025-06-30 12:00 UTC and the late threshold one hour, as registered.
+
+_VALID_EVENTS_SQL = """
+WITH ev AS (SELECT DISTINCT ON (update_id) * FROM employee_updates),
+valid AS (
+  SELECT * FROM ev
+  WHERE op = 'DELETE'
+     OR (first_name IS NOT NULL AND last_name IS NOT NULL AND hire_date IS NOT NULL
+         AND salary IS NOT NULL AND length(first_name) <= 50 AND length(last_name) <= 50
+         AND (department_id IS NULL OR department_id IN (SELECT department_id FROM departments)))
+)"""
+
+
+def _merge_sql(where: str = "") -> str:
+    return _VALID_EVENTS_SQL + f"""
+, last AS (
+  SELECT * FROM valid {where}
+  QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY changed_at DESC, update_id DESC) = 1
+)
+SELECT e.* FROM employees e WHERE e.employee_id NOT IN (SELECT employee_id FROM last)
+UNION ALL
+SELECT employee_id, first_name, last_name, email, hire_date, department_id, salary, is_active
+FROM last WHERE op <> 'DELETE'
+"""
+
+
+EMPLOYEE_CHANGE_MERGE_SQL = _merge_sql()
+
+EMPLOYEE_SNAPSHOT_AS_OF_SQL = _merge_sql("WHERE changed_at <= TIMESTAMPTZ '2025-06-30 12:00:00+00'")
+
+_SEQUENCE_SQL = _VALID_EVENTS_SQL + """
+, seq AS (
+  SELECT employee_id, CAST(NULL AS BIGINT) AS update_id, 'SNAPSHOT' AS op, first_name, last_name, email,
+         hire_date, department_id, salary, is_active, CAST(NULL AS VARCHAR) AS changed_by,
+         CAST(NULL AS TIMESTAMPTZ) AS changed_at
+  FROM employees
+  UNION ALL
+  SELECT employee_id, update_id, op, first_name, last_name, email, hire_date, department_id, salary,
+         is_active, changed_by, changed_at
+  FROM valid
+), o AS (
+  SELECT *,
+         lead(changed_at) OVER w AS next_at,
+         lag(op) OVER w AS prev_op, lag(salary) OVER w AS prev_salary,
+         lag(department_id) OVER w AS prev_dept, lag(is_active) OVER w AS prev_active,
+         SUM(CASE WHEN op <> 'DELETE' THEN 1 ELSE 0 END) OVER (w ROWS UNBOUNDED PRECEDING) AS version
+  FROM seq
+  WINDOW w AS (PARTITION BY employee_id ORDER BY changed_at ASC NULLS FIRST, update_id ASC NULLS FIRST)
+), tr AS (
+  SELECT *, prev_op IS NOT NULL AND prev_op <> 'DELETE' AS had_before, op <> 'DELETE' AS has_after
+  FROM o WHERE op <> 'SNAPSHOT'
+)"""
+
+EMPLOYEE_HISTORY_INTERVALS_SQL = _SEQUENCE_SQL + """
+SELECT CAST(version AS INTEGER) AS version, changed_at AS valid_from, next_at AS valid_to,
+       employee_id, first_name, last_name, email, hire_date, department_id, salary, is_active
+FROM o WHERE op <> 'DELETE'
+"""
+
+_AV = ("'Salary:' || coalesce(CAST({s} AS VARCHAR), '') || '; Department:' || "
+       "coalesce(CAST({d} AS VARCHAR), '')")
+
+EMPLOYEE_CHANGE_AUDIT_SQL = _SEQUENCE_SQL + f"""
+SELECT update_id, 'Employees' AS table_name, employee_id AS record_id,
+       CASE WHEN had_before AND has_after THEN 'UPDATE' WHEN has_after THEN 'INSERT' ELSE 'DELETE' END
+         AS operation_type,
+       CASE WHEN had_before THEN {_AV.format(s='prev_salary', d='prev_dept')}
+            ELSE 'Salary:; Department:' END AS old_value,
+       CASE WHEN has_after THEN {_AV.format(s='salary', d='department_id')}
+            ELSE 'Salary:; Department:' END AS new_value,
+       changed_by AS modified_by, changed_at AS modified_date
+FROM tr
+WHERE (had_before OR has_after)
+  AND (coalesce(CASE WHEN had_before THEN prev_salary END, 0) <> coalesce(CASE WHEN has_after THEN salary END, 0)
+    OR coalesce(CASE WHEN had_before THEN prev_dept END, 0) <> coalesce(CASE WHEN has_after THEN department_id END, 0))
+"""
+
+DEPARTMENT_HEADCOUNT_MOVEMENT_SQL = _SEQUENCE_SQL + """
+, f AS (
+  SELECT CAST(date_trunc('month', changed_at AT TIME ZONE 'UTC') AS DATE) AS month,
+         had_before AND coalesce(prev_active, false) AS was, prev_dept AS b,
+         has_after AND coalesce(is_active, false) AS now, department_id AS a
+  FROM tr
+), m AS (
+  SELECT a AS department_id, month, 1 AS joined, 0 AS "left" FROM f
+  WHERE now AND NOT (was AND b IS NOT DISTINCT FROM a)
+  UNION ALL
+  SELECT b, month, 0, 1 FROM f WHERE was AND NOT (now AND a IS NOT DISTINCT FROM b)
+)
+SELECT department_id, month, CAST(SUM(joined) AS BIGINT) AS joined, CAST(SUM("left") AS BIGINT) AS "left"
+FROM m WHERE department_id IS NOT NULL GROUP BY 1, 2
+"""
+
+ACTIVE_HEADCOUNT_MONTH_END_SQL = _SEQUENCE_SQL + """
+, h AS (SELECT * FROM o WHERE op <> 'DELETE'),
+ends AS (
+  SELECT CAST(m AS DATE) AS month, (m + INTERVAL 1 MONTH) AT TIME ZONE 'UTC' - INTERVAL 1 MICROSECOND AS at
+  FROM (SELECT unnest(generate_series(TIMESTAMP '2025-01-01', TIMESTAMP '2025-12-01', INTERVAL 1 MONTH)) AS m)
+)
+SELECT ends.month, h.department_id, CAST(COUNT(*) AS BIGINT) AS headcount,
+       CAST(SUM(h.salary) AS DECIMAL(38,2)) AS total_salary
+FROM h JOIN ends ON (h.changed_at IS NULL OR h.changed_at <= ends.at)
+               AND (h.next_at IS NULL OR h.next_at > ends.at)
+WHERE h.is_active AND h.department_id IN (SELECT department_id FROM departments)
+GROUP BY 1, 2
+"""
+
+LATE_CHANGE_REPORT_SQL = """
+WITH u AS (
+  SELECT update_id, COUNT(*) AS copies, any_value(changed_at) AS changed_at,
+         any_value(received_at) AS received_at
+  FROM employee_updates GROUP BY update_id
+), d AS (
+  SELECT *, epoch_us(received_at) - epoch_us(changed_at) AS delay_us FROM u
+)
+SELECT CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS change_day, CAST(COUNT(*) AS BIGINT) AS events,
+       CAST(COUNT(*) FILTER (WHERE delay_us > 3600000000) AS BIGINT) AS late_events,
+       CAST(COUNT(*) FILTER (WHERE copies > 1) AS BIGINT) AS redelivered,
+       CAST(trunc(max(delay_us) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM d GROUP BY 1
+"""
+
+FEED_EVENT_QUARANTINE_SQL = """
+WITH ev AS (SELECT DISTINCT ON (update_id) * FROM employee_updates),
+r AS (
+  SELECT update_id, employee_id, changed_at,
+         CASE WHEN op = 'DELETE' THEN NULL
+              WHEN first_name IS NULL THEN 'missing_first_name'
+              WHEN last_name IS NULL THEN 'missing_last_name'
+              WHEN hire_date IS NULL THEN 'missing_hire_date'
+              WHEN salary IS NULL THEN 'missing_salary'
+              WHEN length(first_name) > 50 OR length(last_name) > 50 THEN 'name_too_long'
+              WHEN department_id IS NOT NULL
+                   AND department_id NOT IN (SELECT department_id FROM departments) THEN 'unknown_department'
+         END AS reason
+  FROM ev
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

@@ -139,7 +139,7 @@ def payroll_cost_vs_budget(payroll: DataFrame, employees: DataFrame,
             .agg(F.sum("_cost").cast(MONEY_SUM).alias("cost")))
     return (cost.join(departments.select("department_id", "budget"), "department_id")
             .select("department_id", "pay_year", "cost", "budget",
-                    F.when(F.col("budget") != 0, (F.col("cost") / F.col("budget")).cast("double")).alias("used"),
+                    F.when(F.col("budget") != 0, F.col("cost").cast("double") / F.col("budget").cast("double")).alias("used"),
                     (F.col("cost") > F.col("budget")).alias("over_budget")))
 
 
@@ -241,3 +241,123 @@ def orphan_payroll_spend(payroll: DataFrame, employees: DataFrame) -> DataFrame:
     return (j.withColumn("kind", kind).where(F.col("kind").isNotNull())
             .groupBy(month_start(F.col("pay_date")).alias("pay_month"), "kind")
             .agg(F.count("*").alias("lines"), F.sum(gross()).cast(MONEY_SUM).alias("gross")))
+
+
+# Reference SQL; parameters as registered: 30 days late, reference date
+# 2025-01-01 with a 3-month cutoff, 5% tolerance.
+
+_LINES = "WITH lines AS (SELECT DISTINCT ON (payroll_id) * FROM payroll)"
+
+EMPLOYEE_ANNUAL_PAY_SQL = _LINES + """
+SELECT employee_id, CAST(year(pay_date) AS INTEGER) AS pay_year, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(SUM(base_salary) AS DECIMAL(38,2)) AS base, CAST(SUM(bonus) AS DECIMAL(38,2)) AS bonus,
+       CAST(SUM(deductions) AS DECIMAL(38,2)) AS deductions, CAST(SUM(tax) AS DECIMAL(38,2)) AS tax,
+       CAST(SUM(base_salary + bonus - deductions - tax) AS DECIMAL(38,2)) AS net
+FROM lines GROUP BY 1, 2
+"""
+
+YEAR_TO_DATE_PAY_SQL = _LINES + """
+, m AS (
+  SELECT employee_id, CAST(date_trunc('month', pay_date) AS DATE) AS pay_month,
+         coalesce(SUM(base_salary + bonus), 0) AS month_gross
+  FROM lines WHERE employee_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.employee_id, a.pay_month, CAST(a.month_gross AS DECIMAL(38,2)) AS month_gross,
+       CAST(SUM(b.month_gross) AS DECIMAL(38,2)) AS ytd_gross
+FROM m a JOIN m b ON a.employee_id = b.employee_id AND year(a.pay_month) = year(b.pay_month)
+                 AND b.pay_month <= a.pay_month
+GROUP BY a.employee_id, a.pay_month, a.month_gross
+"""
+
+PAYROLL_COST_VS_BUDGET_SQL = _LINES + """
+, c AS (
+  SELECT e.department_id, CAST(year(p.pay_date) AS INTEGER) AS pay_year,
+         CAST(SUM(p.base_salary + p.bonus) AS DECIMAL(38,2)) AS cost
+  FROM lines p JOIN employees e ON e.employee_id = p.employee_id
+  JOIN departments d ON d.department_id = e.department_id GROUP BY 1, 2
+)
+SELECT c.department_id, c.pay_year, c.cost, d.budget,
+       CASE WHEN d.budget <> 0 THEN CAST(c.cost AS DOUBLE) / CAST(d.budget AS DOUBLE) END AS used,
+       c.cost > d.budget AS over_budget
+FROM c JOIN departments d ON d.department_id = c.department_id
+"""
+
+MULTIPLE_PAYMENTS_IN_MONTH_SQL = _LINES + """
+SELECT employee_id, CAST(date_trunc('month', pay_date) AS DATE) AS pay_month,
+       CAST(COUNT(*) AS BIGINT) AS payments, CAST(SUM(base_salary) AS DECIMAL(38,2)) AS total_base,
+       bool_or(base_salary < 0) AS has_reversal
+FROM lines WHERE employee_id IS NOT NULL GROUP BY 1, 2 HAVING COUNT(*) >= 2
+"""
+
+LATE_PAYROLL_POSTINGS_SQL = _LINES + """
+, d AS (SELECT pay_date, CAST(posted_at AT TIME ZONE 'UTC' AS DATE) - pay_date AS delay FROM lines)
+SELECT CAST(date_trunc('month', pay_date) AS DATE) AS pay_month, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(COUNT(*) FILTER (WHERE delay > 30) AS BIGINT) AS late_lines,
+       CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM d GROUP BY 1
+"""
+
+APPROX_EMPLOYEES_PAID_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', pay_date) AS DATE) AS pay_month,
+       CAST(COUNT(DISTINCT employee_id) AS BIGINT) AS employees_paid, CAST(COUNT(*) AS BIGINT) AS lines
+FROM payroll WHERE employee_id IS NOT NULL GROUP BY 1
+"""
+
+PAYROLL_NET_RECONCILIATION_SQL = _LINES + """
+, m AS (
+  SELECT CAST(date_trunc('month', pay_date) AS DATE) AS pay_month,
+         CAST(SUM(base_salary + bonus) AS DECIMAL(38,2)) AS gross,
+         CAST(SUM(deductions + tax) AS DECIMAL(38,2)) AS deductions,
+         CAST(SUM(base_salary + bonus - deductions - tax) AS DECIMAL(38,2)) AS net,
+         CAST(COUNT(*) FILTER (WHERE bonus IS NULL OR deductions IS NULL) AS BIGINT) AS null_lines
+  FROM lines GROUP BY 1
+)
+SELECT pay_month, gross, deductions, net,
+       CAST(coalesce(gross, 0) - coalesce(deductions, 0) - coalesce(net, 0) AS DECIMAL(38,2)) AS gap,
+       null_lines
+FROM m
+"""
+
+STALE_ACTIVE_EMPLOYEES_SQL = """
+WITH lp AS (SELECT employee_id, max(pay_date) AS last_pay_date FROM payroll GROUP BY 1)
+SELECT e.employee_id, e.department_id, e.hire_date, lp.last_pay_date,
+       CAST(12 * (2025 - year(lp.last_pay_date)) + 1 - month(lp.last_pay_date) AS INTEGER) AS months_since_pay
+FROM employees e LEFT JOIN lp ON lp.employee_id = e.employee_id
+WHERE e.is_active AND e.hire_date < DATE '2024-10-01'
+  AND (lp.last_pay_date IS NULL OR lp.last_pay_date < DATE '2024-10-01')
+"""
+
+SALARY_PAYROLL_CONSISTENCY_SQL = """
+WITH reg AS (
+  SELECT employee_id, arg_max(base_salary, (pay_date, payroll_id)) AS last_base
+  FROM payroll WHERE day(pay_date) = 15 AND base_salary > 0 AND employee_id IS NOT NULL GROUP BY 1
+), j AS (
+  SELECT e.employee_id, e.salary,
+         CAST(CAST((2 * CAST(e.salary * 100 AS HUGEINT) + 12) // 24 AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2)) AS expected,
+         r.last_base
+  FROM employees e JOIN reg r ON r.employee_id = e.employee_id
+  WHERE e.is_active AND e.salary <> 0
+)
+SELECT employee_id, salary, expected, last_base,
+       CAST(last_base - expected AS DOUBLE) / CAST(expected AS DOUBLE) * 100 AS deviation_pct
+FROM j WHERE abs(last_base - expected) > expected * 0.05
+"""
+
+PAYROLL_REPEATED_POSTINGS_SQL = """
+SELECT payroll_id, CAST(COUNT(*) AS BIGINT) AS copies, min(posted_at) AS first_posted_at,
+       max(posted_at) AS last_posted_at,
+       COUNT(DISTINCT (employee_id, pay_date, base_salary, bonus, deductions, tax, posted_at)) = 1 AS identical
+FROM payroll GROUP BY payroll_id HAVING COUNT(*) >= 2
+"""
+
+ORPHAN_PAYROLL_SPEND_SQL = _LINES + """
+, k AS (
+  SELECT p.*, CASE WHEN p.employee_id IS NULL THEN 'missing'
+                   WHEN NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = p.employee_id)
+                   THEN 'unknown' END AS kind
+  FROM lines p
+)
+SELECT CAST(date_trunc('month', pay_date) AS DATE) AS pay_month, kind, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(SUM(base_salary + bonus) AS DECIMAL(38,2)) AS gross
+FROM k WHERE kind IS NOT NULL GROUP BY 1, 2
+"""

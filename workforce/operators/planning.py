@@ -261,3 +261,176 @@ def active_projects_by_department(projects: DataFrame, departments: DataFrame) -
     return (counts.join(known, "department_id", "left")
             .select("department_id", "status",
                     F.coalesce(F.col("_known"), F.lit(False)).alias("known"), "projects"))
+
+
+# Reference SQL in the plain relational shape (self-join for the salary
+# standing), for the registered parameters: a 10% raise, reference date
+# 2025-01-01, top 5 earners.
+
+RETENTION_RISK_SQL = """
+WITH pop AS (
+  SELECT e.*, d.department_name FROM employees e
+  JOIN departments d ON d.department_id = e.department_id WHERE e.is_active
+), sal AS (
+  SELECT a.employee_id,
+         CAST(CAST((2 * CAST(SUM(b.salary) * 1000000 AS HUGEINT) + COUNT(*)) // (2 * COUNT(*))
+              AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(38,6)) AS dept_avg_salary,
+         COUNT(*) FILTER (WHERE b.salary < a.salary) AS below, COUNT(*) AS n
+  FROM pop a JOIN pop b ON a.department_id = b.department_id
+  GROUP BY a.employee_id
+), t AS (
+  SELECT p.*, s.dept_avg_salary,
+         CASE WHEN s.n = 1 THEN 0.0 ELSE CAST(s.below AS DOUBLE) / (s.n - 1) END AS salary_percentile,
+         CAST(12 * (2025 - year(p.hire_date)) + 1 - month(p.hire_date) AS INTEGER) AS tenure_months
+  FROM pop p JOIN sal s ON s.employee_id = p.employee_id
+)
+SELECT employee_id, first_name || ' ' || last_name AS employee_name, department_name, hire_date, salary,
+       dept_avg_salary, salary_percentile, tenure_months,
+       CASE WHEN tenure_months BETWEEN 12 AND 24 OR tenure_months BETWEEN 36 AND 48 THEN 1 ELSE 0 END
+         AS in_common_transition_period,
+       CASE WHEN salary_percentile < 0.3 AND (tenure_months BETWEEN 12 AND 24 OR tenure_months BETWEEN 36 AND 48) THEN 'High Risk'
+            WHEN salary_percentile < 0.5 AND (tenure_months BETWEEN 12 AND 24 OR tenure_months BETWEEN 36 AND 48) THEN 'Medium Risk'
+            WHEN salary_percentile < 0.3 THEN 'Potential Risk' ELSE 'Low Risk' END AS retention_risk
+FROM t
+"""
+
+RETENTION_RISK_SUMMARY_SQL = f"""
+WITH r AS ({RETENTION_RISK_SQL}), k AS (
+  SELECT r.*, e.department_id FROM r JOIN employees e ON e.employee_id = r.employee_id
+)
+SELECT department_id, retention_risk, CAST(COUNT(*) AS BIGINT) AS employees,
+       CAST(CAST((2 * CAST(SUM(salary) * 100 AS HUGEINT) + COUNT(*)) // (2 * COUNT(*)) AS DECIMAL(38,0))
+            * 0.01 AS DECIMAL(18,2)) AS avg_salary
+FROM k GROUP BY 1, 2
+"""
+
+BUDGET_COMPLIANCE_SQL = """
+WITH c AS (
+  SELECT department_id, SUM(salary) AS cur FROM employees WHERE is_active GROUP BY 1
+), r AS (
+  SELECT d.department_id, CAST(c.cur AS DECIMAL(38,2)) AS current_total_salary,
+         CAST(c.cur * 1.1 AS DECIMAL(38,2)) AS proposed_total_salary,
+         CASE WHEN c.cur IS NOT NULL THEN d.budget END AS department_budget
+  FROM departments d LEFT JOIN c ON c.department_id = d.department_id
+)
+SELECT *, CASE WHEN proposed_total_salary > department_budget * 0.9 THEN 'Warning: Exceeds 90% of Budget'
+               WHEN proposed_total_salary > department_budget * 0.8 THEN 'Caution: Exceeds 80% of Budget'
+               ELSE 'Within Safe Limits' END AS budget_status,
+          CAST(CASE WHEN proposed_total_salary > department_budget THEN 0 ELSE 1 END AS INTEGER) AS is_within_budget
+FROM r
+"""
+
+_HEADCOUNT_BASE = """
+WITH s AS (
+  SELECT department_id, COUNT(*) AS n,
+         CAST(CAST((2 * CAST(SUM(salary) * 100 AS HUGEINT) + COUNT(*)) // (2 * COUNT(*)) AS DECIMAL(38,0))
+              * 0.01 AS DECIMAL(18,2)) AS avg_salary
+  FROM employees WHERE is_active AND department_id IS NOT NULL GROUP BY 1
+), p AS (
+  SELECT department_id, COUNT(*) AS ap FROM projects WHERE lower(trim(status)) = 'active' GROUP BY 1
+), cp AS (SELECT COUNT(*) AS ap FROM projects WHERE lower(trim(status)) = 'active')
+"""
+
+OPTIMAL_HEADCOUNT_SQL = _HEADCOUNT_BASE + """
+, x AS (
+  SELECT d.department_id, d.budget, coalesce(s.n, 0) AS n, s.avg_salary,
+         CASE WHEN coalesce(s.n, 0) = 0 THEN 100 ELSE (coalesce(p.ap, 0) * 10) // s.n END AS score,
+         CASE WHEN coalesce(s.n, 0) > 0 THEN CAST(floor(d.budget / (s.avg_salary * 1.1)) AS BIGINT) END AS afford
+  FROM departments d LEFT JOIN s ON s.department_id = d.department_id
+  LEFT JOIN p ON p.department_id = d.department_id
+), y AS (
+  SELECT *, CASE WHEN n = 0 THEN 0
+                 WHEN score > 150 THEN least(n + 2, afford)
+                 WHEN score > 120 THEN least(n + 1, afford)
+                 WHEN score >= 80 THEN n
+                 WHEN score >= 50 THEN greatest(n - 1, 1)
+                 ELSE greatest(n - 2, 1) END AS rec
+  FROM x
+)
+SELECT department_id, CAST(n AS BIGINT) AS current_head_count, avg_salary, budget AS total_budget,
+       CAST(score AS BIGINT) AS workload_score, CAST(rec AS BIGINT) AS recommended_head_count,
+       CASE WHEN rec > n THEN 'Recommend Hiring' WHEN rec < n THEN 'Recommend Reducing Staff'
+            ELSE 'HeadCount appears optimal' END AS recommendation
+FROM y
+"""
+
+OPTIMAL_HEADCOUNT_AS_WRITTEN_SQL = _HEADCOUNT_BASE + """
+, x AS (
+  SELECT d.department_id, d.budget, s.n, s.avg_salary,
+         (cp.ap * 10) // s.n AS score,
+         CAST(floor(d.budget / (s.avg_salary * 1.1)) AS BIGINT) AS afford
+  FROM departments d JOIN s ON s.department_id = d.department_id CROSS JOIN cp
+), y AS (
+  SELECT *, CASE WHEN score > 150 THEN least(n + 2, afford)
+                 WHEN score > 120 THEN least(n + 1, afford)
+                 WHEN score < 80 THEN greatest(n - 1, 1)
+                 ELSE n END AS rec
+  FROM x
+)
+SELECT d.department_id, CAST(y.n AS BIGINT) AS current_head_count, y.avg_salary,
+       y.budget AS total_budget, CAST(y.score AS BIGINT) AS workload_score,
+       CAST(y.rec AS BIGINT) AS recommended_head_count,
+       CASE WHEN y.rec > y.n THEN 'Recommend Hiring' WHEN y.rec < y.n THEN 'Recommend Reducing Staff'
+            ELSE 'HeadCount appears optimal' END AS recommendation
+FROM departments d LEFT JOIN y ON y.department_id = d.department_id
+"""
+
+WORKFORCE_PLAN_SQL = f"""
+WITH h AS ({OPTIMAL_HEADCOUNT_SQL}), b AS ({BUDGET_COMPLIANCE_SQL}), j AS (
+  SELECT h.department_id, h.current_head_count, h.workload_score, h.recommended_head_count,
+         h.recommendation, b.proposed_total_salary, b.budget_status, b.is_within_budget,
+         CASE WHEN h.current_head_count > 0 THEN
+           CAST(b.proposed_total_salary * 100 AS HUGEINT) * h.recommended_head_count * 10
+                // h.current_head_count END AS mills,
+         d.budget
+  FROM h JOIN b ON b.department_id = h.department_id JOIN departments d ON d.department_id = h.department_id
+)
+SELECT department_id, current_head_count, workload_score, recommended_head_count, recommendation,
+       proposed_total_salary, budget_status, is_within_budget,
+       CAST(CAST((mills + 5) // 10 AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) AS planned_cost,
+       CAST(CAST((mills + 5) // 10 AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) <= budget AS planned_within_budget
+FROM j
+"""
+
+DEPARTMENT_SALARY_QUANTILES_SQL = """
+WITH pop AS (
+  SELECT e.department_id, e.salary,
+         ROW_NUMBER() OVER (PARTITION BY e.department_id ORDER BY e.salary) AS i,
+         COUNT(*) OVER (PARTITION BY e.department_id) AS n
+  FROM employees e JOIN departments d ON d.department_id = e.department_id WHERE e.is_active
+)
+SELECT department_id, CAST(max(n) AS BIGINT) AS employee_count, min(salary) AS min_salary,
+       min(salary) FILTER (WHERE i >= 0.25 * n) AS p25_salary,
+       min(salary) FILTER (WHERE i >= 0.5 * n) AS median_salary,
+       min(salary) FILTER (WHERE i >= 0.75 * n) AS p75_salary,
+       max(salary) AS max_salary
+FROM pop GROUP BY department_id
+"""
+
+TOP_EARNERS_BY_DEPARTMENT_SQL = """
+WITH pop AS (
+  SELECT e.department_id, e.employee_id, e.salary
+  FROM employees e JOIN departments d ON d.department_id = e.department_id WHERE e.is_active
+), r AS (
+  SELECT a.department_id, a.employee_id, a.salary,
+         CAST(1 + (SELECT COUNT(*) FROM pop b WHERE b.department_id = a.department_id
+                   AND b.salary > a.salary) AS INTEGER) AS salary_rank
+  FROM pop a
+)
+SELECT * FROM r WHERE salary_rank <= 5
+"""
+
+DEPARTMENT_NAME_CONFLICTS_SQL = """
+WITH n AS (SELECT department_id, department_name, lower(rtrim(department_name)) AS normalized_name
+           FROM departments),
+c AS (SELECT normalized_name, COUNT(*) AS departments FROM n GROUP BY 1 HAVING COUNT(*) > 1)
+SELECT n.department_id, n.department_name, n.normalized_name, CAST(c.departments AS BIGINT) AS departments
+FROM n JOIN c USING (normalized_name)
+"""
+
+ACTIVE_PROJECTS_BY_DEPARTMENT_SQL = """
+SELECT p.department_id, coalesce(lower(trim(p.status)), 'unknown') AS status,
+       bool_or(d.department_id IS NOT NULL) AS known, CAST(COUNT(*) AS BIGINT) AS projects
+FROM projects p LEFT JOIN departments d ON d.department_id = p.department_id
+GROUP BY 1, 2
+"""

@@ -285,3 +285,8 @@ def salary_audit_log_of_feed(spark, data_dir):
     t = _feed(spark, data_dir)
     after = feed.employee_change_merge(t["employees"], t["employee_updates"], t["departments"])
     return salary_audit_log(t["employees"], after)
+
+
+def employee_change_audit(spark, data_dir):
+    t = _feed(spark, data_dir)
+    return feed.employee_change_audit(t["employees"], t["employee_updates"], t["departments"])
