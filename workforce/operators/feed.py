@@ -93,27 +93,30 @@ def employee_snapshot_as_of(employees: DataFrame, updates: DataFrame, department
     return merge_events(employees, applied_events(updates, departments, at))
 
 
-def event_sequence(employees: DataFrame, updates: DataFrame, departments: DataFrame) -> DataFrame:
-    """Snapshot rows and applied events per employee, with their neighbours.
+def sequence_of(snapshot: DataFrame, events: DataFrame) -> DataFrame:
+    """Snapshot rows and validated events per employee, with their neighbours.
 
     Snapshot rows enter as events with op 'SNAPSHOT' and no changed_at, so
     they sort first. Each row gets ``_prev`` and ``_next`` (op, changed_at
     and the image of the adjacent row) and ``_run`` (versions so far:
     snapshot rows and images, not DELETEs).
     """
-    snap = employees.select(
+    snap = snapshot.select(
         "employee_id", F.lit(None).cast("bigint").alias("update_id"),
         F.lit("SNAPSHOT").alias("op"), *IMAGE_COLUMNS,
         F.lit(None).cast("string").alias("changed_by"),
         F.lit(None).cast("timestamp").alias("changed_at"))
-    ev = applied_events(updates, departments).select(
-        "employee_id", "update_id", "op", *IMAGE_COLUMNS, "changed_by", "changed_at")
+    ev = events.select("employee_id", "update_id", "op", *IMAGE_COLUMNS, "changed_by", "changed_at")
     rows = snap.unionByName(ev)
     carry = ["op", "changed_at", *IMAGE_COLUMNS]
     return neighbours(rows, "employee_id", ["changed_at", "update_id"], carry,
                       weight=F.when(F.col("op") != "DELETE", 1).otherwise(0))
 
 
+def event_sequence(employees: DataFrame, updates: DataFrame, departments: DataFrame) -> DataFrame:
+    return sequence_of(employees, applied_events(updates, departments))
+
+
 def employee_history_intervals(employees: DataFrame, updates: DataFrame,
                                departments: DataFrame) -> DataFrame:
     """Validity interval of every row version of every employee."""
@@ -129,13 +132,13 @@ def _state_present(prefix: str) -> Column:
     return F.col(f"{prefix}").isNotNull() & (F.col(f"{prefix}.op") != "DELETE")
 
 
-def event_transitions(employees: DataFrame, updates: DataFrame, departments: DataFrame) -> DataFrame:
+def transitions_of(seq: DataFrame) -> DataFrame:
     """Applied events with the employee's state just before and just after.
 
     Columns: update_id, employee_id, op, changed_by, changed_at, before_*
     and after_* for salary, department_id and is_active, and presence flags.
     """
-    seq = event_sequence(employees, updates, departments).where(F.col("op") != "SNAPSHOT")
+    seq = seq.where(F.col("op") != "SNAPSHOT")
     before = _state_present("_prev")
     after = F.col("op") != "DELETE"
     return seq.select(
@@ -149,6 +152,10 @@ def event_transitions(employees: DataFrame, updates: DataFrame, departments: Dat
         F.when(after, F.col("is_active")).alias("after_is_active"))
 
 
+def event_transitions(employees: DataFrame, updates: DataFrame, departments: DataFrame) -> DataFrame:
+    return transitions_of(event_sequence(employees, updates, departments))
+
+
 def audit_rows_from_transitions(tr: DataFrame) -> DataFrame:
     """Audit rows for transitions that change salary or department."""
     differs = (null_as_zero_differs(F.col("before_salary"), F.col("after_salary"))
@@ -378,3 +385,18 @@ r AS (
 )
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+SALARY_AUDIT_LOG_OF_FEED_SQL = f"""
+WITH after AS ({EMPLOYEE_CHANGE_MERGE_SQL})
+SELECT 'Employees' AS table_name, coalesce(a.employee_id, b.employee_id) AS record_id,
+       CASE WHEN b.employee_id IS NOT NULL AND a.employee_id IS NOT NULL THEN 'UPDATE'
+            WHEN a.employee_id IS NOT NULL THEN 'INSERT' ELSE 'DELETE' END AS operation_type,
+       CASE WHEN b.employee_id IS NULL THEN 'Salary:; Department:'
+            ELSE {_AV.format(s='b.salary', d='b.department_id')} END AS old_value,
+       CASE WHEN a.employee_id IS NULL THEN 'Salary:; Department:'
+            ELSE {_AV.format(s='a.salary', d='a.department_id')} END AS new_value,
+       'hr_admin' AS modified_by, TIMESTAMPTZ '2025-01-01 09:00:00+00' AS modified_date
+FROM employees b FULL OUTER JOIN after a ON a.employee_id = b.employee_id
+WHERE coalesce(b.salary, 0) <> coalesce(a.salary, 0)
+   OR coalesce(b.department_id, 0) <> coalesce(a.department_id, 0)
+"""

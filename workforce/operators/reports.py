@@ -49,6 +49,21 @@ def department_payroll_summary(employees: DataFrame, departments: DataFrame) ->
                     "average_salary", "total_salary_budget"))
 
 
+def _fold(col):
+    """Text with surrounding white space removed, case folded."""
+    return F.lower(F.regexp_replace(col, r"(?U)^\\s+|\\s+$", ""))
+
+
+def employee_lookup(employees: DataFrame, last_name: str, first_name: str,
+                    department_id=None) -> DataFrame:
+    """Employees by name, ignoring surrounding spaces and case; inactive included."""
+    cond = ((_fold(F.col("last_name")) == _fold(F.lit(last_name)))
+            & (_fold(F.col("first_name")) == _fold(F.lit(first_name))))
+    if department_id is not None:
+        cond = cond & (F.col("department_id") == F.lit(department_id).cast("bigint"))
+    return employees.where(cond)
+
+
 def _month_lines(payroll: DataFrame, report_month) -> DataFrame:
     return unique_lines(payroll.where(in_month(F.col("pay_date"), report_month)), *LINE_COLUMNS)
 

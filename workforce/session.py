@@ -73,3 +73,22 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream source accepts.
+
+    A stream source needs a folder or a glob; a single stored file is named
+    by a one-file glob of itself.
+    """
+    if not is_file(spark, path):
+        return path
+    head, _, name = path.rstrip("/").rpartition("/")
+    return f"{head}/[{name[0]}]{name[1:]}"

@@ -6,6 +6,8 @@ a new location, never an in-place rewrite of a table being read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,18 +139,25 @@ def write_new(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_staged(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Write to a staging folder, then rename it into place.
+def write_staged(spark: SparkSession, df: DataFrame, path: str, skip_existing: bool = False) -> bool:
+    """Write to a fresh staging folder, then rename it into place.
 
     Readers never see a half-written table: either the folder is absent or
-    it holds the complete output.
+    it holds the complete output. If the target exists the write is refused,
+    or with ``skip_existing`` treated as already done (an idempotent re-run);
+    returns whether this call wrote the table.
     """
     if path_exists(spark, path):
+        if skip_existing:
+            return False
         raise FileExistsError(path)
-    staging = path.rstrip("/") + "._staging"
+    staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(staging)
     if not rename_path(spark, staging, path):
+        if skip_existing and path_exists(spark, path):
+            return False
         raise OSError(f"could not publish {path}")
+    return True
 
 
 def payroll_layout(df: DataFrame) -> DataFrame:
