@@ -361,3 +361,30 @@ SELECT CAST(date_trunc('month', pay_date) AS DATE) AS pay_month, kind, CAST(COUN
        CAST(SUM(base_salary + bonus) AS DECIMAL(38,2)) AS gross
 FROM k WHERE kind IS NOT NULL GROUP BY 1, 2
 """
+
+
+def staff_pool_allocation(payroll: DataFrame, projects: DataFrame, departments: DataFrame,
+                          pool_employee_id: int = 1) -> DataFrame:
+    """Split the staff pool record's pay over the departments that use agency staff.
+
+    Agency staff work on projects, so each pay month's gross pay of the
+    pool record is allocated to the known departments in proportion to
+    their active projects (status trimmed and case-folded 'active').
+    Per-month pool totals (one row per month, bounded by the calendar) are
+    broadcast to the per-department weights.
+    """
+    from workforce.functions.expressions import norm_status
+
+    lines = unique_lines(payroll.where(F.col("employee_id") == F.lit(pool_employee_id)), *LINE_COLUMNS)
+    pool = (lines.groupBy(month_start(F.col("pay_date")).alias("pay_month"))
+            .agg(F.sum(gross()).alias("pool_gross")))
+    weights = (projects.where(norm_status(F.col("status")) == "active")
+               .join(departments.select("department_id"), "department_id", "left_semi")
+               .groupBy("department_id").agg(F.count("*").alias("active_projects")))
+    total = weights.agg(F.sum("active_projects").alias("_all"))
+    share = F.col("active_projects") / F.col("_all")
+    return (weights.crossJoin(F.broadcast(total)).crossJoin(F.broadcast(pool))
+            .select("pay_month", "department_id", "active_projects", share.alias("share"),
+                    "pool_gross",
+                    (F.col("pool_gross") * F.col("active_projects") / F.col("_all"))
+                    .cast(MONEY_SUM).alias("allocated_gross")))

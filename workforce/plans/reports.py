@@ -290,3 +290,20 @@ def salary_audit_log_of_feed(spark, data_dir):
 def employee_change_audit(spark, data_dir):
     t = _feed(spark, data_dir)
     return feed.employee_change_audit(t["employees"], t["employee_updates"], t["departments"])
+
+
+def attrition_model(spark, data_dir):
+    from workforce.operators import attrition
+    t = _t(spark, data_dir, "employees", "departments")
+    return attrition.attrition_model(t["employees"], t["departments"], AS_OF)
+
+
+def attrition_scores_vs_rules(spark, data_dir):
+    from workforce.operators import attrition
+    t = _t(spark, data_dir, "employees", "departments")
+    return attrition.attrition_scores_vs_rules(t["employees"], t["departments"], AS_OF)
+
+
+def staff_pool_allocation(spark, data_dir):
+    t = _t(spark, data_dir, "payroll", "projects", "departments")
+    return payroll.staff_pool_allocation(t["payroll"], t["projects"], t["departments"], 1)
