@@ -51,7 +51,7 @@ def department_payroll_summary(employees: DataFrame, departments: DataFrame) ->
 
 def _fold(col):
     """Text with surrounding white space removed, case folded."""
-    return F.lower(F.regexp_replace(col, r"(?U)^\\s+|\\s+$", ""))
+    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
 
 
 def employee_lookup(employees: DataFrame, last_name: str, first_name: str,
