@@ -14,7 +14,10 @@ values instead with a distributed prefix sum:
    order, gives each slice's offset within its group.
 
 Every step is a bounded aggregation or window, so no group, however hot,
-is gathered into a single task.
+is gathered into a single task. The range-partitioned counts, with each
+row's task number, are checkpointed to the shared checkpoint folder: both
+the slice windows and the slice totals read that one copy, and a task
+re-run after a lost executor sees the same task numbers.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from workforce.session import checkpoint_root
+
 
 def value_positions(df: DataFrame, group: str, value: str, descending: bool = False) -> DataFrame:
     """Per distinct (group, value): rows strictly before it and rows equal.
@@ -35,8 +40,10 @@ def value_positions(df: DataFrame, group: str, value: str, descending: bool = Fa
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(group, value).agg(F.count("*").alias("n_at"))
               .withColumn("_key", key))
+    checkpoint_root(df.sparkSession)
     ranged = (counts.repartitionByRange(F.col(group), F.col("_key"))
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint())
     before = Window.partitionBy("_pid", group).orderBy("_key").rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_before",

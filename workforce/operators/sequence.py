@@ -7,7 +7,10 @@ partitioned on (group, order keys), so a long group is cut into slices held
 by consecutive tasks. Windows run per (task, group) slice, bounded by the
 task size, and a small table with one row per slice stitches the slices
 back together: the previous slice's last row, the next slice's first row
-and the running total before each slice.
+and the running total before each slice. The range-partitioned rows and
+their task numbers are checkpointed to the shared checkpoint folder, so the
+slice windows and the slice table read one copy, and a task re-run after a
+lost executor sees the same task numbers.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from workforce.session import checkpoint_root
+
 
 def neighbours(df: DataFrame, group: str, order: list[str], carry: list[str],
                weight: Column | None = None) -> DataFrame:
@@ -26,8 +31,10 @@ def neighbours(df: DataFrame, group: str, order: list[str], carry: list[str],
     """
     w = weight if weight is not None else F.lit(1)
     keyed = df.withColumn("_c", F.struct(*[F.col(c) for c in carry])).withColumn("_w", w.cast("bigint"))
+    checkpoint_root(df.sparkSession)
     ranged = (keyed.repartitionByRange(F.col(group), *[F.col(c) for c in order])
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint())
     in_slice = Window.partitionBy("_pid", group).orderBy(*order)
     local = (ranged
              .withColumn("_lprev", F.lag("_c").over(in_slice))
@@ -61,8 +68,10 @@ def global_positions(df: DataFrame, order: list[str], start: int = 1) -> DataFra
     and a running sum over the per-task counts (one row per task) gives
     each task's offset. No single task ever sees the whole table.
     """
+    checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(*[F.col(c) for c in order])
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint())
     local = ranged.withColumn("_lpos", F.row_number().over(
         Window.partitionBy("_pid").orderBy(*order)))
     counts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
