@@ -12,27 +12,49 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from workforce.functions.expressions import norm_text
 from workforce.schemas import AMOUNTS, FOREIGN_KEYS, KEYS, REQUIRED, WIDTHS
 
-VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "record_id"]
-
 EMPTY_VIOLATIONS_DDL = "table_name string, rule string, column_name string, record_id bigint"
 
 
-def _flag_columns(df: DataFrame, table: str, rule: str, flags: dict) -> DataFrame:
-    """Explode per-row column flags into violation rows, in a single scan."""
+def _explode_flags(df: DataFrame, table: str, flags: list[tuple[str, str, object]]) -> DataFrame:
+    """Violation rows from per-row (rule, column, condition) flags, one scan.
+
+    Rows are first filtered on "any flag is set" (a plain predicate inside
+    generated code); only those rows are exploded into one row per flag.
+    """
     key = KEYS[table]
     if not flags:
         return df.sparkSession.createDataFrame([], EMPTY_VIOLATIONS_DDL)
-    hits = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in flags.items()]),
-                    lambda x: x.isNotNull())
-    return (df.select(F.col(key).cast("bigint").alias("record_id"), hits.alias("_cols"))
-              .where(F.size("_cols") > 0)
-              .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                      F.explode("_cols").alias("column_name"), "record_id")
-              .distinct())
+    any_hit = reduce(lambda a, b: a | b, [F.coalesce(cond, F.lit(False)) for _, _, cond in flags])
+    hits = F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
+                     for rule, col, cond in flags])
+    return (df.where(any_hit)
+              .select(F.col(key).cast("bigint").alias("record_id"), F.explode(hits).alias("_h"))
+              .where(F.col("_h").isNotNull())
+              .select(F.lit(table).alias("table_name"), "_h.rule", "_h.column_name", "record_id"))
+
+
+def _flag_columns(df: DataFrame, table: str, rule: str, flags: dict) -> DataFrame:
+    return _explode_flags(df, table, [(rule, c, cond) for c, cond in flags.items()]).distinct()
+
+
+def _overflow_flags(df: DataFrame, table: str) -> dict:
+    """Overflow tests of the amount columns that their stored type allows.
+
+    A column stored as decimal(p, s) with s <= 2 and p - s <= 16 cannot hold
+    a value beyond decimal(18,2), so it needs no per-row test.
+    """
+    out = {}
+    for c in AMOUNTS[table]:
+        dtype = df.schema[c].dataType
+        if isinstance(dtype, T.DecimalType) and dtype.scale <= 2 and dtype.precision - dtype.scale <= 16:
+            continue
+        out[c] = (F.abs(F.col(c)) >= F.lit(10 ** 16)) | (F.col(c) != F.round(F.col(c), 2))
+    return out
 
 
 def check_not_null(df: DataFrame, table: str) -> DataFrame:
@@ -93,8 +115,7 @@ def check_foreign_keys(df: DataFrame, table: str, parents: dict[str, DataFrame])
 def check_value_limits(df: DataFrame, table: str) -> DataFrame:
     """Text wider than declared (in characters) and amounts beyond decimal(18,2)."""
     width_flags = {c: F.length(F.col(c)) > w for c, w in WIDTHS[table].items()}
-    amount_flags = {c: (F.abs(F.col(c)) >= F.lit(10 ** 16)) | (F.col(c) != F.round(F.col(c), 2))
-                    for c in AMOUNTS[table]}
+    amount_flags = _overflow_flags(df, table)
     parts = []
     if width_flags:
         parts.append(_flag_columns(df, table, "width", width_flags))
@@ -105,15 +126,30 @@ def check_value_limits(df: DataFrame, table: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def row_checks(df: DataFrame, table: str) -> DataFrame:
+    """NOT NULL, width and overflow violations of a table in one scan.
+
+    These rules look at one row at a time, so their flags are evaluated side
+    by side; callers that need a set de-duplicate once.
+    """
+    flags = ([("not_null", c, F.col(c).isNull()) for c in REQUIRED[table]]
+             + [("width", c, F.length(F.col(c)) > w) for c, w in WIDTHS[table].items()]
+             + [("overflow", c, cond) for c, cond in _overflow_flags(df, table).items()])
+    return _explode_flags(df, table, flags)
+
+
 def all_violations(tables: dict[str, DataFrame], names: list[str] | None = None) -> DataFrame:
-    """The four checks over every named table, with the others as parents."""
+    """The four checks over every named table, with the others as parents.
+
+    The row-level rules share one scan per table; keys and references add
+    one aggregation or anti-join each. The result is a set.
+    """
     names = names or [t for t in ("departments", "employees", "payroll", "projects") if t in tables]
     parts = []
     for t in names:
         df = tables[t]
-        parts += [check_not_null(df, t), check_unique(df, t),
-                  check_foreign_keys(df, t, tables), check_value_limits(df, t)]
-    return reduce(DataFrame.unionByName, parts)
+        parts += [row_checks(df, t), check_unique(df, t), check_foreign_keys(df, t, tables)]
+    return reduce(DataFrame.unionByName, parts).distinct()
 
 
 def data_quality_scorecard(tables: dict[str, DataFrame]) -> DataFrame:
@@ -130,10 +166,6 @@ def data_quality_scorecard(tables: dict[str, DataFrame]) -> DataFrame:
                         (F.col("violations") / F.col("table_rows")).cast("double").alias("share")))
 
 
-def count_violations(tables: dict[str, DataFrame], names: list[str]) -> int:
-    return all_violations(tables, names).count()
-
-
 CHECK_NOT_NULL_SQL = """
 SELECT DISTINCT * FROM (
   SELECT 'departments' AS table_name, 'not_null' AS rule, c AS column_name, CAST(department_id AS BIGINT) AS record_id
