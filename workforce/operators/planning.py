@@ -215,11 +215,13 @@ def department_salary_quantiles(employees: DataFrame, departments: DataFrame) ->
 
 
 def approx_department_salary_quantiles(employees: DataFrame, departments: DataFrame,
-                                       accuracy: int = 10000) -> DataFrame:
+                                       accuracy: int = 500) -> DataFrame:
     """Approximate quartiles from mergeable sketches, one aggregation pass.
 
     Each task builds a quantile sketch per department and the sketches are
-    merged; the rank error is at most n / accuracy.
+    merged; the rank error is at most n / accuracy (0.2% of the department
+    at the default), and a sketch holds a few hundred entries however large
+    the department, so memory stays small with many departments.
     """
     pop = _population(employees, departments)
     qs = F.percentile_approx(F.col("salary"), [0.25, 0.5, 0.75], accuracy)

@@ -8,9 +8,10 @@ touch, with dynamic partition overwrite:
 * the master keeps, per employee, the row image and the (changed_at,
   update_id) of the event that produced it, and a tombstone for deleted
   employees, so a late event older than the applied one never overrides it;
-* the event store keeps every applied event; the audit rows of a touched
-  bucket are recomputed from its snapshot rows and events, so a late event
-  takes its changed_at place and the rows after it are corrected.
+* the event store keeps every applied event; the audit rows of every
+  employee a batch touches are recomputed from that employee's snapshot row
+  and events, so a late event takes its changed_at place and the rows
+  after it are corrected, while other employees' rows are kept as stored.
 
 Every write is a function of the stored state and the batch, and the
 stored state already contains a replayed batch's events, so re-running a
@@ -107,10 +108,18 @@ class EmployeeFeedStore:
             events = stored.select(*cols).unionByName(events).dropDuplicates(["update_id"])
         events = events.checkpoint()
         self._overwrite(events, self.events_path)
-        snap = self.snapshot.where(bucket_of("employee_id", self.buckets).isin(touched))
-        rows = audit_rows_from_transitions(transitions_of(sequence_of(snap, events.drop("bucket"))))
-        self._overwrite(rows.withColumn("bucket", bucket_of("record_id", self.buckets)),
-                        self.audit_path)
+        # Only the employees this batch touches get new audit rows; the other
+        # rows of their buckets are kept as stored.
+        who = valid.select("employee_id").distinct()
+        snap = self.snapshot.join(who, "employee_id", "left_semi")
+        mine = events.join(who, "employee_id", "left_semi").drop("bucket")
+        rows = audit_rows_from_transitions(transitions_of(sequence_of(snap, mine)))
+        rows = rows.withColumn("bucket", bucket_of("record_id", self.buckets))
+        kept = self._read(self.audit_path, touched)
+        if kept is not None:
+            kept = kept.join(who.withColumnRenamed("employee_id", "record_id"), "record_id", "left_anti")
+            rows = kept.select(*rows.columns).unionByName(rows)
+        self._overwrite(rows.checkpoint(), self.audit_path)
 
     def master(self) -> DataFrame:
         return (self.spark.read.parquet(self.master_path).where(~F.col("_deleted"))
