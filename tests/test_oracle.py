@@ -1,4 +1,4 @@
-"""Every report against its reference SQL, on sf0.01 and on the odd tables."""
+"""Every report against the same result stated in plain SQL, on sf0.01 and the odd tables."""
 
 from __future__ import annotations
 

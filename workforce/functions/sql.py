@@ -1,6 +1,6 @@
-"""SQL text fragments for the reference SQL kept beside each query.
+"""SQL text fragments for the plain-SQL statement of each result.
 
-The reference SQL is written for an embedded engine whose decimal division
+Those statements are written for an embedded engine whose decimal division
 and average return doubles; these fragments keep such figures exact.
 """
 

@@ -56,7 +56,7 @@ def audit_value_sql(salary: str, dept: str) -> str:
 
 
 def audit_diff_sql(before: str, after: str, by: str, at: str) -> str:
-    """Reference SQL of the snapshot diff, for two named row sources."""
+    """The snapshot diff as plain SQL, for two named row sources."""
     return f"""
 SELECT 'Employees' AS table_name, coalesce(a.employee_id, b.employee_id) AS record_id,
        CASE WHEN b.employee_id IS NOT NULL AND a.employee_id IS NOT NULL THEN 'UPDATE'

@@ -229,7 +229,7 @@ def bonus_cost_by_department(employees: DataFrame, ratings: DataFrame, departmen
                     .alias("bonus_share_of_budget")))
 
 
-# Reference SQL for the registered parameter sets: a 10% raise capped at
+# The same results as plain SQL, for the registered parameter sets: a 10% raise capped at
 # 5000.00; a 5% tiered raise for staff of at least 5 years capped at
 # 4000.00; bonuses at the default base of 5%.
 
@@ -310,10 +310,6 @@ SELECT department_id, CAST(COUNT(*) AS BIGINT) AS raised,
 FROM a WHERE new <> old GROUP BY department_id
 """
 
-_BONUS_SQL = """
-CASE WHEN b2 > salary * 0.2 THEN CAST(salary * 0.2 AS DECIMAL(18,2)) ELSE b2 END
-"""
-
 PERFORMANCE_BONUS_SQL = """
 WITH r AS (
   SELECT r.employee_id, e.salary, r.performance_rating AS rating,

@@ -245,7 +245,7 @@ def late_change_report(updates: DataFrame, threshold_seconds: int = 3600) -> Dat
                     F.expr("_max div 1000000").cast("bigint").alias("max_delay_seconds")))
 
 
-# Reference SQL with explicit per-employee windows; the snapshot instant is
+# The same results as plain SQL with explicit per-employee windows; the snapshot instant is
 # 2025-06-30 12:00 UTC and the late threshold one hour, as registered.
 
 _VALID_EVENTS_SQL = """

@@ -243,7 +243,7 @@ def orphan_payroll_spend(payroll: DataFrame, employees: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("lines"), F.sum(gross()).cast(MONEY_SUM).alias("gross")))
 
 
-# Reference SQL; parameters as registered: 30 days late, reference date
+# The same results as plain SQL; parameters as registered: 30 days late, reference date
 # 2025-01-01 with a 3-month cutoff, 5% tolerance.
 
 _LINES = "WITH lines AS (SELECT DISTINCT ON (payroll_id) * FROM payroll)"

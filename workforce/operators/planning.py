@@ -265,7 +265,7 @@ def active_projects_by_department(projects: DataFrame, departments: DataFrame) -
                     F.coalesce(F.col("_known"), F.lit(False)).alias("known"), "projects"))
 
 
-# Reference SQL in the plain relational shape (self-join for the salary
+# The same results as plain SQL in the relational shape (self-join for the salary
 # standing), for the registered parameters: a 10% raise, reference date
 # 2025-01-01, top 5 earners.
 

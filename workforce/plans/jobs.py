@@ -112,7 +112,6 @@ def per_statement_audit_replay(employees: DataFrame, calls: list[dict]) -> DataF
     rows of step i are the rows whose salary changed between the two
     columns. One pass over the table, no join, whatever the number of calls.
     """
-    cols = {"s0": F.col("salary")}
     df = employees.select("employee_id", "department_id", "hire_date", "is_active",
                           F.col("salary").alias("s0"))
     for i, call in enumerate(calls, start=1):
@@ -126,7 +125,6 @@ def per_statement_audit_replay(employees: DataFrame, calls: list[dict]) -> DataF
         else:
             raise ValueError(f"unknown call kind {kind}")
         df = prev.withColumn(f"s{i}", new).drop("salary")
-        cols[f"s{i}"] = F.col(f"s{i}")
     steps = []
     for i, call in enumerate(calls, start=1):
         old, new = F.col(f"s{i - 1}"), F.col(f"s{i}")
