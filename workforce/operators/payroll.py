@@ -222,14 +222,20 @@ def salary_payroll_consistency(employees: DataFrame, payroll: DataFrame,
 
 
 def payroll_repeated_postings(payroll: DataFrame) -> DataFrame:
-    """Pay lines held by several rows, with first and last posting time."""
+    """Pay lines held by several rows, with first and last posting time.
+
+    All copies are equal exactly when the smallest and the largest row
+    (compared column by column, NULL equal to NULL) coincide, so one
+    aggregation with map-side partial results answers it.
+    """
+    row = F.struct(*[F.col(c) for c in payroll.columns])
     return (payroll.groupBy("payroll_id")
             .agg(F.count("*").alias("copies"), F.min("posted_at").alias("first_posted_at"),
                  F.max("posted_at").alias("last_posted_at"),
-                 F.countDistinct(F.struct(*[F.col(c) for c in payroll.columns])).alias("_variants"))
+                 F.min(row).alias("_lo"), F.max(row).alias("_hi"))
             .where(F.col("copies") >= 2)
             .select("payroll_id", "copies", "first_posted_at", "last_posted_at",
-                    (F.col("_variants") == 1).alias("identical")))
+                    F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
 
 
 def orphan_payroll_spend(payroll: DataFrame, employees: DataFrame) -> DataFrame:
