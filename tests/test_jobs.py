@@ -140,8 +140,12 @@ def test_snapshot_backup_round_trip_and_refusal(spark, sf001, scratch):
 def test_load_counts_add_up(spark, sf001, scratch):
     out = os.path.join(scratch, "load")
     rows = loading.hr_load_validate(spark, sf001, out).collect()
+    raw = read_tables(spark, sf001, "departments", "employees", "payroll", "projects")
     for r in rows:
         assert r["rows_read"] == r["rows_repeated"] + r["rows_quarantined"] + r["rows_loaded"]
+        table = raw[r["table_name"]]
+        assert r["rows_read"] == table.count()
+        assert r["rows_repeated"] == table.count() - table.distinct().count()
     emp = loading.read_loaded(spark, out, "employees")
     from workforce.operators.quality import all_violations
     dept = loading.read_loaded(spark, out, "departments")

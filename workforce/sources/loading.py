@@ -48,7 +48,6 @@ def hr_load_validate(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     checkpoint_root(spark)
     violations = all_violations(unique, HR_TABLES).checkpoint()
     staging_root = f"{out_dir.rstrip('/')}._loading-{uuid.uuid4().hex[:12]}"
-    summaries = []
     for t in HR_TABLES:
         key = KEYS[t]
         bad = violations.where(F.col("table_name") == t).select(
@@ -59,18 +58,19 @@ def hr_load_validate(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
         loaded.sortWithinPartitions(key).write.mode("errorifexists").parquet(
             join_path(staging_root, t))
         quarantined.write.mode("errorifexists").parquet(join_path(staging_root, "quarantine", t))
-        summaries.append((t, raw[t]))
-    written = {t: spark.read.parquet(join_path(staging_root, t)) for t in HR_TABLES}
     rows = []
-    for t, r in summaries:
+    for t in HR_TABLES:
+        # The distinct rows are exactly the loaded ones plus the quarantined
+        # ones, so the repeated copies follow from the stored outputs.
+        written = spark.read.parquet(join_path(staging_root, t))
         q = spark.read.parquet(join_path(staging_root, "quarantine", t)).drop("rule", "column_name").distinct()
         rows.append(
-            r.agg(F.count("*").alias("rows_read"))
-            .crossJoin(unique[t].agg(F.count("*").alias("_unique")))
+            raw[t].agg(F.count("*").alias("rows_read"))
             .crossJoin(q.agg(F.count("*").alias("rows_quarantined")))
-            .crossJoin(written[t].agg(F.count("*").alias("rows_loaded")))
+            .crossJoin(written.agg(F.count("*").alias("rows_loaded")))
             .select(F.lit(t).alias("table_name"), "rows_read",
-                    (F.col("rows_read") - F.col("_unique")).alias("rows_repeated"),
+                    (F.col("rows_read") - F.col("rows_quarantined") - F.col("rows_loaded"))
+                    .alias("rows_repeated"),
                     "rows_quarantined", "rows_loaded"))
     summary = reduce(DataFrame.unionByName, rows)
     summary.coalesce(1).write.mode("errorifexists").parquet(join_path(staging_root, "_summary"))
