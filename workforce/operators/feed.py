@@ -11,8 +11,6 @@ snapshot; only the history-style outputs need the ordered sequence.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -199,32 +197,34 @@ def department_headcount_movement(employees: DataFrame, updates: DataFrame,
                  F.sum("left").cast("bigint").alias("left")))
 
 
-def month_ends(year: int) -> list[tuple[dt.date, dt.datetime]]:
-    """(first day, last microsecond in UTC) of each month of a year."""
-    out = []
-    for m in range(1, 13):
-        first = dt.date(year, m, 1)
-        nxt = dt.datetime(year + (m == 12), 1 if m == 12 else m + 1, 1, tzinfo=dt.timezone.utc)
-        out.append((first, nxt - dt.timedelta(microseconds=1)))
-    return out
+def _month_index(ts: Column) -> Column:
+    """Months since year 0 of a timestamp's UTC calendar month."""
+    d = utc_date(ts)
+    return F.year(d) * 12 + F.month(d) - 1
 
 
 def active_headcount_month_end(employees: DataFrame, updates: DataFrame, departments: DataFrame,
                                year: int = 2025) -> DataFrame:
-    """Active headcount and salary per department at each month end.
+    """Active headcount and salary per department at each month end of a year.
 
-    Each row version is matched to the month ends inside its validity
-    interval; the twelve month ends are a fixed twelve-row table.
+    A version valid from ``f`` until ``t`` is in force at the last instant
+    of every month from the month of ``f`` up to the month before the month
+    of ``t``; each version is expanded into exactly those months (clipped to
+    the year), so no pairing of versions with month ends is needed.
     """
-    spark = employees.sparkSession
-    ends = spark.createDataFrame(month_ends(year), "month date, at timestamp")
     hist = employee_history_intervals(employees, updates, departments)
     live = (hist.where(is_active())
             .join(departments.select("department_id"), "department_id", "left_semi"))
-    inside = ((F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("at")))
-              & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("at"))))
-    return (live.crossJoin(F.broadcast(ends)).where(inside)
-            .groupBy("month", "department_id")
+    first, last = year * 12, year * 12 + 11
+    lo = F.when(F.col("valid_from").isNull(), F.lit(first)).otherwise(
+        F.greatest(_month_index(F.col("valid_from")), F.lit(first)))
+    hi = F.when(F.col("valid_to").isNull(), F.lit(last)).otherwise(
+        F.least(_month_index(F.col("valid_to")) - 1, F.lit(last)))
+    months = (live.select("department_id", "salary", lo.alias("_lo"), hi.alias("_hi"))
+              .where(F.col("_lo") <= F.col("_hi"))
+              .select("department_id", "salary", F.explode(F.sequence("_lo", "_hi")).alias("_m")))
+    month = F.make_date(F.floor(F.col("_m") / 12).cast("int"), (F.col("_m") % 12 + 1).cast("int"), F.lit(1))
+    return (months.groupBy(month.alias("month"), "department_id")
             .agg(F.count("*").alias("headcount"),
                  F.sum("salary").cast("decimal(38,2)").alias("total_salary")))
 

@@ -20,7 +20,7 @@ from workforce.operators.quality import all_violations
 from workforce.schemas import HR_TABLES, KEYS, SCHEMAS
 from workforce.session import checkpoint_root, join_path, path_exists, rename_path
 from workforce.sources.tables import (apply_defaults, conform, read_payroll_layout, table_path,
-                                      write_payroll, write_staged)
+                                      write_payroll)
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
