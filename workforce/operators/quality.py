@@ -152,6 +152,18 @@ def all_violations(tables: dict[str, DataFrame], names: list[str] | None = None)
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def passing_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
+    """The rows of one table that none of the four checks names.
+
+    Violations are keyed by record id, so the rows are kept with a
+    null-safe anti-join against the (small) set of violating ids.
+    """
+    key = KEYS[table]
+    bad = all_violations(tables, [table]).select(F.col("record_id").alias("_rid")).distinct()
+    df = tables[table]
+    return df.join(bad, df[key].eqNullSafe(bad["_rid"]), "left_anti")
+
+
 def data_quality_scorecard(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations per (table, rule, column) with the table's stored row count."""
     names = ["departments", "employees", "payroll", "projects"]

@@ -18,7 +18,7 @@ from workforce.operators import compensation, feed
 from workforce.operators.audit import (AUDIT_COLUMNS, DEFAULT_MODIFIED_BY, DEFAULT_MODIFIED_DATE,
                                        number_audit_rows, salary_audit_log)
 from workforce.operators.quality import (check_foreign_keys, check_not_null, check_unique,
-                                         check_value_limits)
+                                         check_value_limits, passing_rows)
 from workforce.operators.sequence import global_positions
 from workforce.plans import month_close
 from workforce.plans.reports import (AS_OF, RAISE_CAP, RAISE_PCT, TIERED_CAP, TIERED_PCT,
@@ -172,13 +172,12 @@ def write_checked(spark: SparkSession, df: DataFrame, departments: DataFrame, pa
 
 
 def checked_write(spark, data_dir):
-    """Raise the staff that passed the load checks, then write it checked."""
-    out = fresh_dir(spark, "checked-write")
-    loading.hr_load_validate(spark, data_dir, join_path(out, "loaded"))
-    emp = loading.read_loaded(spark, join_path(out, "loaded"), "employees")
-    dept = loading.read_loaded(spark, join_path(out, "loaded"), "departments")
+    """Raise the staff that pass the integrity checks, then write it checked."""
+    t = read_tables(spark, data_dir, "employees", "departments")
+    emp = passing_rows(t, "employees")
     raised = compensation.adjust_salaries(emp, RAISE_PCT, max_adjustment=RAISE_CAP)
-    return write_checked(spark, raised, dept, join_path(out, "employees"))
+    return write_checked(spark, raised, t["departments"],
+                         join_path(fresh_dir(spark, "checked-write"), "employees"))
 
 
 def insert_select_append(spark, data_dir):
