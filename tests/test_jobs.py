@@ -16,7 +16,7 @@ from workforce.operators import feed, payroll, planning
 from workforce.plans import jobs, month_close, views
 from workforce.schemas import EMPLOYEES
 from workforce.sources import loading, snapshots
-from workforce.sources.tables import (apply_defaults, insert_rows, read_payroll_layout,
+from workforce.sources.tables import (AmbiguousName, apply_defaults, insert_rows, read_payroll_layout,
                                       read_tables, resolve_department, write_payroll)
 from workforce.streaming import employee_feed, payroll_totals
 
@@ -218,8 +218,8 @@ def test_department_name_lookup(spark):
     got = {r["employee_id"]: r["department_id"] for r in resolve_department(rows, t["departments"]).collect()}
     assert got == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5}
     twice = insert_rows(spark, t["departments"], [(6, "it ", D("1.00"), None)], "departments")
-    with pytest.raises(Exception):
-        resolve_department(rows, twice).collect()
+    with pytest.raises(AmbiguousName):
+        resolve_department(rows, twice).count()
 
 
 def test_parameterized_sql_matches_report(spark, sf001):

@@ -104,15 +104,19 @@ def resolve_department(rows: DataFrame, departments: DataFrame) -> DataFrame:
     """Replace department_name by the matching department_id.
 
     Names match ignoring case and trailing spaces. No match gives NULL; a
-    name matching several departments fails the job. The name-to-id table
-    is aggregated first, so the join side has one row per distinct name and
-    the lookup needs no driver-side dictionary.
+    name matching several departments fails the job before any row is
+    returned (an eager check that fetches at most one offending name). The
+    name-to-id table is aggregated first, so the join side has one row per
+    distinct name and the lookup needs no driver-side dictionary.
     """
     by_name = (departments
                .groupBy(norm_text(F.col("department_name")).alias("_name"))
                .agg(F.min("department_id").alias("_dept_id"),
                     F.count("*").alias("_matches")))
     joined = rows.join(by_name, norm_text(F.col("department_name")) == F.col("_name"), "left")
+    clash = joined.where(F.col("_matches") > 1).select("department_name").limit(1).collect()
+    if clash:
+        raise AmbiguousName(f"department name {clash[0][0]!r} matches several departments")
     checked = joined.withColumn(
         "_dept_id",
         F.when(F.col("_matches") > 1,
