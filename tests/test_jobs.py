@@ -58,6 +58,22 @@ def test_payroll_stream_with_late_and_repeated_lines(spark, sf001, scratch):
                                                                    t["departments"]))
 
 
+def test_payroll_stream_restart_counts_nothing_twice(spark, sf001, scratch):
+    """Stop after two files, add two more, restart from the same checkpoint."""
+    t = read_tables(spark, sf001, "payroll", "employees", "departments")
+    src = os.path.join(scratch, "arrivals")
+    ordered = t["payroll"].withColumn("_part", F.ntile(4).over(Window.orderBy("posted_at")))
+    root = os.path.join(scratch, "restart")
+    for first, last in ((1, 2), (3, 4)):
+        for i in range(first, last + 1):
+            ordered.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(
+                os.path.join(src, f"part-{i:03d}"))
+        got = payroll_totals.payroll_stream_department_totals(
+            spark, src + "/*", t["employees"], t["departments"], root, max_files_per_trigger=1)
+    assert same_rows(got, payroll.department_monthly_payroll_trend(t["payroll"], t["employees"],
+                                                                   t["departments"]))
+
+
 def test_feed_stream_merge_and_audit_equal_batch(spark, sf001, scratch):
     t = read_tables(spark, sf001, "employees", "employee_updates", "departments")
     src = os.path.join(scratch, "feed-src")
