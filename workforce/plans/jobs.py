@@ -24,7 +24,7 @@ from workforce.plans import month_close
 from workforce.plans.reports import (AS_OF, RAISE_CAP, RAISE_PCT, TIERED_CAP, TIERED_PCT,
                                      TIERED_TENURE)
 from workforce.schemas import AUDIT_LOG_WITH_ID, HR_TABLES
-from workforce.session import fresh_dir, join_path
+from workforce.session import checkpoint_root, fresh_dir, join_path
 from workforce.sources import loading, snapshots
 from workforce.sources.tables import (append_table, read_payroll_layout, read_table, read_tables,
                                       table_path, update_where, write_payroll, write_staged)
@@ -45,10 +45,12 @@ def write_employee_change_merge(spark: SparkSession, employees: DataFrame, updat
 
     Writes ``employees`` (the new master) and ``quarantine`` (invalid
     events with their reason), each staged and renamed into place; the old
-    snapshot is only read. A re-run finds the outputs in place and keeps
-    them, so it is idempotent.
+    snapshot is only read. The validated events are checkpointed once and
+    feed both writes. A re-run finds the outputs in place and keeps them,
+    so it is idempotent.
     """
-    events = feed.with_reason(feed.unique_events(updates), departments)
+    checkpoint_root(spark)
+    events = feed.with_reason(feed.unique_events(updates), departments).checkpoint()
     new_master = feed.merge_events(employees, events.where(F.col("reason").isNull()).drop("reason"))
     write_staged(spark, events.where(F.col("reason").isNotNull())
                  .select("update_id", "employee_id", "changed_at", "reason", "changed_by"),
