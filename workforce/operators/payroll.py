@@ -239,14 +239,21 @@ def payroll_repeated_postings(payroll: DataFrame) -> DataFrame:
 
 
 def orphan_payroll_spend(payroll: DataFrame, employees: DataFrame) -> DataFrame:
-    """Pay lines with no known employee, by pay month and kind."""
+    """Pay lines with no known employee, by pay month and kind.
+
+    Lines are summed per (employee, pay month) first, so the lookup of
+    employee ids joins one row per employee and month rather than every
+    line of a heavily paid record.
+    """
     lines = unique_lines(payroll, *LINE_COLUMNS)
-    known = employees.select(F.col("employee_id").alias("_eid")).distinct()
-    j = lines.join(known, lines["employee_id"] == known["_eid"], "left")
-    kind = F.when(F.col("employee_id").isNull(), "missing").when(F.col("_eid").isNull(), "unknown")
+    per_emp = (lines.groupBy("employee_id", month_start(F.col("pay_date")).alias("pay_month"))
+               .agg(F.count("*").alias("lines"), F.sum(gross()).alias("gross")))
+    known = employees.select(F.col("employee_id").alias("_eid"), F.lit(True).alias("_known")).distinct()
+    j = per_emp.join(known, per_emp["employee_id"] == known["_eid"], "left")
+    kind = F.when(F.col("employee_id").isNull(), "missing").when(F.col("_known").isNull(), "unknown")
     return (j.withColumn("kind", kind).where(F.col("kind").isNotNull())
-            .groupBy(month_start(F.col("pay_date")).alias("pay_month"), "kind")
-            .agg(F.count("*").alias("lines"), F.sum(gross()).cast(MONEY_SUM).alias("gross")))
+            .groupBy("pay_month", "kind")
+            .agg(F.sum("lines").alias("lines"), F.sum("gross").cast(MONEY_SUM).alias("gross")))
 
 
 # The same results as plain SQL; parameters as registered: 30 days late, reference date
