@@ -186,3 +186,42 @@ def test_lookup_folds_case_and_spaces(spark):
     got = reports.employee_lookup(emp, "LIND", "ÅNNA").collect()
     assert [r["employee_id"] for r in got] == [1]
     assert reports.employee_lookup(emp, "lind", "anna", department_id=2).count() == 0
+
+
+def test_headcount_score_bands(spark):
+    """Ten active staff per department; the score equals the active project count."""
+    scores = [49, 50, 79, 80, 120, 121, 150, 151]
+    depts = [(i + 1, f"D{i + 1}", D("100000000.00"), None) for i in range(len(scores))]
+    emps = [(d * 100 + k, "A", "B", None, dt.date(2020, 1, 1), d, D("50000.00"), True)
+            for d in range(1, len(scores) + 1) for k in range(10)]
+    projects = [(d * 1000 + p, d, "P", "active") for d, s in enumerate(scores, start=1) for p in range(s)]
+    t = tables(spark, employees=emps, departments=depts)
+    pj = spark.createDataFrame(projects, PROJECTS)
+    fixed = {r["department_id"]: r for r in planning.optimal_headcount(t["employees"], t["departments"], pj).collect()}
+    assert [fixed[d]["workload_score"] for d in range(1, 9)] == scores
+    assert [fixed[d]["recommended_head_count"] for d in range(1, 9)] == [8, 9, 9, 10, 10, 11, 11, 12]
+    written = {r["department_id"]: r for r in
+               planning.optimal_headcount(t["employees"], t["departments"], pj, as_written=True).collect()}
+    company = sum(scores)
+    assert {r["workload_score"] for r in written.values()} == {company * 10 // 10}
+
+
+def test_budget_thresholds_are_strict(spark):
+    """Proposed totals of exactly 80%, 90% and 100% of the budget do not exceed it."""
+    depts = [(1, "A", D("1000.00"), None), (2, "B", D("1000.00"), None), (3, "C", D("1000.00"), None)]
+    emps = [(1, "A", "B", None, dt.date(2020, 1, 1), 1, D("800.00"), True),
+            (2, "A", "B", None, dt.date(2020, 1, 1), 2, D("900.00"), True),
+            (3, "A", "B", None, dt.date(2020, 1, 1), 3, D("1000.00"), True)]
+    t = tables(spark, employees=emps, departments=depts)
+    got = {r["department_id"]: (r["budget_status"], r["is_within_budget"]) for r in
+           planning.budget_compliance(t["employees"], t["departments"], "0").collect()}
+    assert got == {1: ("Within Safe Limits", 1), 2: ("Caution: Exceeds 80% of Budget", 1),
+                   3: ("Warning: Exceeds 90% of Budget", 1)}
+
+
+def test_capped_bonus_labelled_standard_when_not_whole_cents(spark):
+    emp = spark.createDataFrame(
+        [(1, "A", "B", None, dt.date(2010, 1, 1), 1, D("68000.01"), True)], EMPLOYEES)
+    r = compensation.performance_bonus(emp, spark.createDataFrame([(1, 5)], RATINGS), AS_OF,
+                                       base_pct="20").first()
+    assert r["calculated_bonus"] == D("13600.00") and r["bonus_status"] == "Standard Bonus Calculation"
