@@ -225,3 +225,51 @@ def test_capped_bonus_labelled_standard_when_not_whole_cents(spark):
     r = compensation.performance_bonus(emp, spark.createDataFrame([(1, 5)], RATINGS), AS_OF,
                                        base_pct="20").first()
     assert r["calculated_bonus"] == D("13600.00") and r["bonus_status"] == "Standard Bonus Calculation"
+
+
+def test_transition_bands(spark):
+    t = tables(spark)
+    months = [11, 12, 24, 25, 35, 36, 48, 49]
+    hires = []
+    for m in months:
+        total = 2025 * 12 - m
+        hires.append(dt.date(total // 12, total % 12 + 1, 1))
+    emps = [(i + 1, "A", "B", None, h, 1, D("1000.00"), True) for i, h in enumerate(hires)]
+    rows = {r["tenure_months"]: r["in_common_transition_period"] for r in
+            planning.retention_risk(spark.createDataFrame(emps, EMPLOYEES), t["departments"], AS_OF).collect()}
+    assert rows == {11: 0, 12: 1, 24: 1, 25: 0, 35: 0, 36: 1, 48: 1, 49: 0}
+
+
+def test_audit_logs_salary_and_department_changes_only(spark):
+    t = tables(spark)
+    before = t["employees"]
+    after_rows = [list(e) for e in EMPS if e[0] != 5]   # employee 5 deleted
+    after_rows[1][5] = 3                                 # employee 2 moves to department 3
+    after_rows[2][7] = False                             # employee 3 deactivated only
+    after_rows[3][1] = "Dave"                            # employee 4 renamed only
+    after = spark.createDataFrame([tuple(r) for r in after_rows], EMPLOYEES)
+    rows = {r["record_id"]: r for r in audit.salary_audit_log(before, after).collect()}
+    assert set(rows) == {2, 5}
+    assert rows[5]["operation_type"] == "DELETE" and rows[5]["new_value"] == "Salary:; Department:"
+    assert rows[2]["new_value"] == "Salary:85000.00; Department:3"
+
+
+def test_checks_report_made_up_bad_rows(spark):
+    """Made-up broken rows: duplicate id, two NULL emails, orphan, long name, NULL salary."""
+    from workforce.operators import quality
+    t = tables(spark)
+    bad = spark.createDataFrame([
+        (10, "A", "B", None, dt.date(2020, 1, 1), 1, D("1.00"), True),
+        (10, "A", "B", "x@y.z", dt.date(2020, 1, 1), 1, D("1.00"), True),
+        (11, "A", "B", None, dt.date(2020, 1, 1), 77, D("1.00"), True),
+        (12, "A", "B" * 51, "q@y.z", dt.date(2020, 1, 1), 1, D("1.00"), True),
+        (13, "A", "B", "Q@Y.Z ", dt.date(2020, 1, 1), 1, None, True),
+    ], EMPLOYEES)
+    found = {(r["rule"], r["column_name"], r["record_id"]) for r in
+             quality.all_violations({"employees": bad, "departments": t["departments"]}, ["employees"]).collect()}
+    assert ("unique", "employee_id", 10) in found
+    assert {("unique", "email", 10), ("unique", "email", 11)} <= found
+    assert ("foreign_key", "department_id", 11) in found
+    assert ("width", "last_name", 12) in found
+    assert {("unique", "email", 12), ("unique", "email", 13)} <= found
+    assert ("not_null", "salary", 13) in found
