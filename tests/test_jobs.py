@@ -279,3 +279,31 @@ def test_attrition_model_scores_every_employee(spark, sf001):
     assert df.count() == known.count()
     auc = df.first()["holdout_auc"]
     assert 0.0 <= auc <= 1.0
+
+
+def test_feed_stream_restart_from_checkpoint(spark, sf001, scratch):
+    """Stop after part of the feed has arrived, then restart with the rest."""
+    t = read_tables(spark, sf001, "employees", "employee_updates", "departments")
+    src = os.path.join(scratch, "feed-arrivals")
+    ordered = t["employee_updates"].withColumn("_part", F.ntile(4).over(Window.orderBy("received_at")))
+    root = os.path.join(scratch, "feed-restart")
+    for first, last in ((1, 2), (3, 4)):
+        for i in range(first, last + 1):
+            ordered.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(
+                os.path.join(src, f"part-{i:03d}"))
+        got = employee_feed.employee_change_audit_stream(spark, src + "/*", t["employees"],
+                                                         t["departments"], root, buckets=4)
+    assert same_rows(got, feed.employee_change_audit(t["employees"], t["employee_updates"],
+                                                     t["departments"]))
+
+
+def test_change_merge_rerun_is_idempotent(spark, sf001, scratch):
+    t = read_tables(spark, sf001, "employees", "employee_updates", "departments")
+    out = os.path.join(scratch, "master")
+    first = jobs.write_employee_change_merge(spark, t["employees"], t["employee_updates"],
+                                             t["departments"], out)
+    again = jobs.write_employee_change_merge(spark, t["employees"], t["employee_updates"],
+                                             t["departments"], out)
+    assert same_rows(first, again)
+    assert same_rows(again, feed.employee_change_merge(t["employees"], t["employee_updates"],
+                                                       t["departments"]))
