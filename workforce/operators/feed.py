@@ -95,8 +95,8 @@ def sequence_of(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """Snapshot rows and validated events per employee, with their neighbours.
 
     Snapshot rows enter as events with op 'SNAPSHOT' and no changed_at, so
-    they sort first. Each row gets ``_prev`` and ``_next`` (op, changed_at
-    and the image of the adjacent row) and ``_run`` (versions so far:
+    they sort first. Each row gets ``_prev`` and ``_next`` (op, changed_at,
+    salary, department_id and is_active of the adjacent row) and ``_run`` (versions so far:
     snapshot rows and images, not DELETEs).
     """
     snap = snapshot.select(
@@ -106,7 +106,8 @@ def sequence_of(snapshot: DataFrame, events: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("changed_at"))
     ev = events.select("employee_id", "update_id", "op", *IMAGE_COLUMNS, "changed_by", "changed_at")
     rows = snap.unionByName(ev)
-    carry = ["op", "changed_at", *IMAGE_COLUMNS]
+    # Neighbours carry only what the history and the transitions read.
+    carry = ["op", "changed_at", "salary", "department_id", "is_active"]
     return neighbours(rows, "employee_id", ["changed_at", "update_id"], carry,
                       weight=F.when(F.col("op") != "DELETE", 1).otherwise(0))
 
