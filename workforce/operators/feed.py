@@ -96,8 +96,8 @@ def sequence_of(snapshot: DataFrame, events: DataFrame) -> DataFrame:
 
     Snapshot rows enter as events with op 'SNAPSHOT' and no changed_at, so
     they sort first. Each row gets ``_prev`` and ``_next`` (op, changed_at,
-    salary, department_id and is_active of the adjacent row) and ``_run`` (versions so far:
-    snapshot rows and images, not DELETEs).
+    salary, department_id and is_active of the adjacent row) and ``_run``
+    (versions so far: snapshot rows and images, not DELETEs).
     """
     snap = snapshot.select(
         "employee_id", F.lit(None).cast("bigint").alias("update_id"),
