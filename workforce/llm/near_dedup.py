@@ -11,9 +11,12 @@ as many steps as it has shingles and components.
 
 Signatures are cut into bands, and texts that agree in a whole band share a
 bucket. A bucket is not compared all against all: its members are compared
-with one of them, links are joined to components, and only members of
-different components meet again, a few at a time, until each bucket is one
-component or every pair in it that could still join two has been compared.
+with one of them, and links are joined to components. Members apart from
+their bucket's largest component meet another of its members, as long as
+that joins most of them. Of the rest, a text drops out if too few of its
+shingles occur in any other text left for it to be similar to one. The few
+that remain are compared with all members of other components, until each
+bucket is one component or no pair is left that could join two.
 Each comparison measures the exact overlap of the two multisets.
 """
 
@@ -154,9 +157,11 @@ def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _link_similar(nodes: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Labels of all nodes that are linked to another one."""
-    entries = nodes.where("shingles > 0").select("node", "shingles", F.explode("bands").alias("bucket"))
+    member = ["node", "shingles", "shared"]
+    entries = nodes.where("shingles > 0").select(
+        "node", "shingles", F.col("shingles").alias("shared"), F.explode("bands").alias("bucket"))
     shared = (entries.groupBy("bucket")
-              .agg(F.min(F.struct("node", "shingles")).alias("pivot"), F.max("node").alias("last"))
+              .agg(F.min(F.struct(*member)).alias("pivot"), F.max("node").alias("last"))
               .where("last > pivot.node").drop("last"))
     met = stored(entries.join(shared, "bucket"), "bucket-members")
     wanted = met.select("node").distinct().join(nodes.select("node", "doc_id", "text_hash"), "node")
@@ -167,34 +172,54 @@ def _link_similar(nodes: DataFrame, docs: DataFrame, similarity: float) -> DataF
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (``node``, ``pivot``) whose multisets are similar enough."""
-        sizes = F.least("shingles", "pivot.shingles") >= F.lit(similarity) * F.greatest("shingles", "pivot.shingles")
-        pairs = pairs.where(sizes).select(F.least("node", "pivot.node").alias("a"),
-                                          F.greatest("node", "pivot.node").alias("b")).where("a < b").distinct()
+        least = F.lit(similarity / (1 + similarity)) * (F.col("shingles") + F.col("pivot.shingles"))
+        able = F.least("shingles", "pivot.shingles", "shared", "pivot.shared") >= least - 1e-6
+        pairs = pairs.where(able).select(F.least("node", "pivot.node").alias("a"),
+                                         F.greatest("node", "pivot.node").alias("b")).where("a < b").distinct()
         left = elements.select(F.col("node").alias("a"), F.col("elements").alias("x"))
         right = elements.select(F.col("node").alias("b"), F.col("elements").alias("y"))
         common = F.size(F.array_intersect("x", "y"))
         return (pairs.join(left, "a").join(right, "b")
                 .where(common >= F.lit(similarity) * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
+    def joined(labels: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The labels after joining the components that similar pairs link."""
+        old = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
+        return stored(components(linked(pairs).union(old)), "labels")
+
+    def shared_elements(members: DataFrame) -> DataFrame:
+        """Set ``shared`` to how many elements of a node others have, which no overlap can exceed."""
+        owned = elements.join(members.select("node").distinct(), "node").select("node", F.explode("elements").alias("element"))
+        common = owned.groupBy("element").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
+        counts = owned.join(common.select("element"), "element").groupBy("node").agg(F.count("*").alias("shared"))
+        return members.drop("shared").join(counts, "node").where(F.col("shared") >= F.lit(similarity) * F.col("shingles"))
+
     labels = stored(components(linked(met)), "labels")
-    members, pivots = met.where("node != pivot.node").select("bucket", "node", "shingles"), 16
+    members = met.where("node != pivot.node").select("bucket", *member)
+    turn, before, pivots = 0, None, 0
     while True:
         here = _labelled(members, labels)
         sizes = here.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-        mixed_buckets = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "label"))["label"].alias("main"),
-                                                     F.count("*").alias("labels")).where("labels > 1"))
-        here = stored(here.join(mixed_buckets.select("bucket", "main"), "bucket"), "bucket-members")
-        if here.isEmpty():
+        several = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "label"))["label"].alias("main"),
+                                               F.count("*").alias("labels")).where("labels > 1"))
+        here = stored(here.join(several.select("bucket", "main"), "bucket"), "bucket-members")
+        apart, turn = here.where("label != main").count(), turn + 1
+        if not apart:
             return labels
-        chosen = (here.where("label != main").groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(pivots)).alias("turn"))
-                  .agg(F.min(F.struct("node", "shingles", "label")).alias("pivot")).drop("turn"))
-        chosen = stored(chosen, "bucket-pivots")
-        links = linked(here.join(chosen, "bucket").where("label != pivot.label"))
-        old = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
-        labels = stored(components(stored(links, "links").union(old)), "labels")
-        members = here.select("bucket", "node", "shingles").join(
-            chosen.select("bucket", F.col("pivot.node").alias("node")), ["bucket", "node"], "left_anti")
-        pivots *= 8
+        one = F.struct(F.xxhash64("node", F.lit(turn)), *member, "label")
+        if not pivots and (before is None or 2 * apart < before):
+            chosen = here.where("label = main").groupBy("bucket").agg(F.min(one).alias("pivot"))
+            labels = joined(labels, here.where("label != main").join(chosen, "bucket"))
+            members, before = here.select("bucket", *member), apart
+        elif not pivots:
+            members, pivots = stored(shared_elements(here.select("bucket", *member)), "bucket-members"), 4
+        else:
+            chosen = stored(here.where("label != main").groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(pivots)).alias("part"))
+                            .agg(F.min(one).alias("pivot")).drop("part"), "bucket-pivots")
+            labels = joined(labels, here.join(chosen, "bucket").where("label != pivot.label"))
+            members = here.select("bucket", *member).join(
+                chosen.select("bucket", F.col("pivot.node").alias("node")), ["bucket", "node"], "left_anti")
+            pivots *= 8
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
