@@ -8,19 +8,19 @@ from decimal import Decimal as D
 from workforce.schemas import DEPARTMENTS, EMPLOYEES, PAYROLL, PROJECTS, RATINGS
 
 DEPTS = [
-    (1, "Human Resources", D("500000.00"), "West Wing"),
-    (2, "IT", D("1200000.00"), "Floor 5"),
-    (3, "Finance", D("850000.00"), "Floor 3"),
-    (4, "Marketing", D("750000.00"), "Floor 2"),
-    (5, "Engineering", D("2000000.00"), "Floor 4"),
+    (1, "Records", D("500000.00"), "Pier 1"),
+    (2, "Workshop", D("1200000.00"), "Pier 2"),
+    (3, "Dispatch", D("850000.00"), "Pier 3"),
+    (4, "Outreach", D("750000.00"), "Pier 4"),
+    (5, "Boatyard", D("2000000.00"), "Pier 5"),
 ]
 
 EMPS = [
-    (1, "Sarah", "Johnson", "sarah.johnson@company.com", dt.date(2018, 3, 15), 1, D("68000.00"), True),
-    (2, "Michael", "Chen", "michael.chen@company.com", dt.date(2020, 6, 1), 2, D("85000.00"), True),
-    (3, "Emily", "Rodriguez", "emily.rodriguez@company.com", dt.date(2019, 11, 22), 3, D("72000.00"), True),
-    (4, "David", "Kim", "david.kim@company.com", dt.date(2021, 2, 10), 4, D("65000.00"), True),
-    (5, "Olivia", "Smith", "olivia.smith@company.com", dt.date(2022, 8, 5), 5, D("95000.00"), True),
+    (1, "Ines", "Varga", "ines@example.org", dt.date(2018, 3, 15), 1, D("68000.00"), True),
+    (2, "Tomas", "Okoro", "tomas@example.org", dt.date(2020, 6, 1), 2, D("85000.00"), True),
+    (3, "Lena", "Brandt", "lena@example.org", dt.date(2019, 11, 22), 3, D("72000.00"), True),
+    (4, "Oskar", "Lind", "oskar@example.org", dt.date(2021, 2, 10), 4, D("65000.00"), True),
+    (5, "Mira", "Costa", "mira@example.org", dt.date(2022, 8, 5), 5, D("95000.00"), True),
 ]
 
 _PAY = [  # employee, base, bonuses for Jan-Mar, deductions, tax

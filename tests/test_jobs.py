@@ -233,7 +233,7 @@ def test_department_name_lookup(spark):
                     F.upper("department_name").alias("department_name"), "salary", "is_active"))
     got = {r["employee_id"]: r["department_id"] for r in resolve_department(rows, t["departments"]).collect()}
     assert got == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5}
-    twice = insert_rows(spark, t["departments"], [(6, "it ", D("1.00"), None)], "departments")
+    twice = insert_rows(spark, t["departments"], [(6, "workshop ", D("1.00"), None)], "departments")
     with pytest.raises(AmbiguousName):
         resolve_department(rows, twice).count()
 
@@ -244,6 +244,7 @@ def test_parameterized_sql_matches_report(spark, sf001):
     t = read_tables(spark, sf001, "payroll", "employees", "departments")
     assert df.collect() == monthly_payroll_report(t["payroll"], t["employees"], t["departments"],
                                                   dt.date(2024, 3, 1)).collect()
+    views.register_views(spark, sf001)
     assert spark.sql("SELECT count(*) FROM retention_risk").first()[0] > 0
 
 
@@ -254,7 +255,7 @@ def test_staff_pool_allocation_sums_to_pool(spark, sf001):
     for r in rows:
         by_month.setdefault(r["pay_month"], [r["pool_gross"], D(0)])[1] += r["allocated_gross"]
     for pool, alloc in by_month.values():
-        assert abs(pool - alloc) <= D("0.01") * 50
+        assert pool == alloc
 
 
 def test_attrition_model_learns_a_planted_signal(spark):

@@ -19,7 +19,7 @@ def salaries(df):
 def test_directory_and_summary(spark):
     t = tables(spark)
     rows = reports.active_employees(t["employees"], t["departments"]).orderBy("employee_id").collect()
-    assert len(rows) == 5 and rows[0]["full_name"] == "Sarah Johnson"
+    assert len(rows) == 5 and rows[0]["full_name"] == "Ines Varga"
     s = reports.department_payroll_summary(t["employees"], t["departments"]).collect()
     assert all(r["employee_count"] == 1 and r["average_salary"] == r["total_salary_budget"] for r in s)
 
@@ -30,9 +30,9 @@ def test_monthly_report_march(spark):
                                           dt.date(2023, 3, 1)).collect()
     got = [(r["department_name"], r["employees_paid"], r["total_gross"], r["total_deductions"],
             r["total_net"]) for r in rows]
-    assert got == [("Finance", 1, D("75500.00"), D("15900.00"), D("59600.00")),
-                   ("Human Resources", 1, D("72000.00"), D("14800.00"), D("57200.00")),
-                   ("IT", 1, D("92000.00"), D("23050.00"), D("68950.00"))]
+    assert got == [("Dispatch", 1, D("75500.00"), D("15900.00"), D("59600.00")),
+                   ("Records", 1, D("72000.00"), D("14800.00"), D("57200.00")),
+                   ("Workshop", 1, D("92000.00"), D("23050.00"), D("68950.00"))]
 
 
 def test_monthly_report_as_written(spark):

@@ -22,9 +22,14 @@ AUDIT_COLUMNS = ["table_name", "record_id", "operation_type", "old_value", "new_
                  "modified_by", "modified_date"]
 
 
-def salary_audit_log(before: DataFrame, after: DataFrame, modified_by: str = DEFAULT_MODIFIED_BY,
-                     modified_date=DEFAULT_MODIFIED_DATE) -> DataFrame:
-    """INSERT, UPDATE and DELETE rows for changed salary or department."""
+def salary_audit_log(before: DataFrame, after: DataFrame, modified_by: str | None = None,
+                     modified_date=None) -> DataFrame:
+    """INSERT, UPDATE and DELETE rows for changed salary or department.
+
+    They carry the session's user and the current time unless others are given.
+    """
+    user = F.session_user() if modified_by is None else F.lit(modified_by)
+    time = F.current_timestamp() if modified_date is None else F.lit(modified_date)
     b = before.select("employee_id", F.col("salary").alias("_bs"),
                       F.col("department_id").alias("_bd"), F.lit(True).alias("_b"))
     a = after.select("employee_id", F.col("salary").alias("_as"),
@@ -40,8 +45,8 @@ def salary_audit_log(before: DataFrame, after: DataFrame, modified_by: str = DEF
         F.when(had & has, "UPDATE").when(has, "INSERT").otherwise("DELETE").alias("operation_type"),
         F.when(had, audit_value(F.col("_bs"), F.col("_bd"))).otherwise(empty).alias("old_value"),
         F.when(has, audit_value(F.col("_as"), F.col("_ad"))).otherwise(empty).alias("new_value"),
-        F.lit(modified_by).alias("modified_by"),
-        F.lit(modified_date).cast("timestamp").alias("modified_date"))
+        user.alias("modified_by"),
+        time.cast("timestamp").alias("modified_date"))
 
 
 def number_audit_rows(rows: DataFrame, first_audit_id: int) -> DataFrame:

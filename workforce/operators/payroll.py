@@ -170,10 +170,10 @@ def late_payroll_postings(payroll: DataFrame, days: int = 30) -> DataFrame:
 
 def approx_employees_paid_by_month(payroll: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct people paid per month, from mergeable HyperLogLog sketches."""
-    return (payroll.where(F.col("employee_id").isNotNull())
-            .groupBy(month_start(F.col("pay_date")).alias("pay_month"))
+    return (payroll.groupBy(month_start(F.col("pay_date")).alias("pay_month"))
             .agg(F.approx_count_distinct("employee_id", rsd).alias("employees_paid"),
-                 F.count("*").alias("lines")))
+                 F.count("*").alias("lines"), F.count("employee_id").alias("_named"))
+            .where("_named > 0").drop("_named"))
 
 
 def payroll_net_reconciliation(payroll: DataFrame) -> DataFrame:
@@ -218,7 +218,7 @@ def salary_payroll_consistency(employees: DataFrame, payroll: DataFrame,
     diff = F.col("last_base") - F.col("expected")
     return (j.where(F.abs(diff) > F.col("expected") * dec(tolerance_pct, 5, 2) / F.lit(100))
             .withColumn("deviation_pct",
-                        (diff.cast("double") / F.col("expected").cast("double") * 100.0)))
+                        (F.try_divide(diff.cast("double"), F.col("expected").cast("double")) * 100.0)))
 
 
 def payroll_repeated_postings(payroll: DataFrame) -> DataFrame:
@@ -382,7 +382,9 @@ def staff_pool_allocation(payroll: DataFrame, projects: DataFrame, departments:
 
     Agency staff work on projects, so each pay month's gross pay of the
     pool record is allocated to the known departments in proportion to
-    their active projects (status trimmed and case-folded 'active').
+    their active projects (status trimmed and case-folded 'active'). Cents
+    left by rounding down go to the largest remainders, so each month adds
+    up exactly; without any active project the pay stays with no department.
     Per-month pool totals (one row per month, bounded by the calendar) are
     broadcast to the per-department weights.
     """
@@ -395,9 +397,20 @@ def staff_pool_allocation(payroll: DataFrame, projects: DataFrame, departments:
                .join(departments.select("department_id"), "department_id", "left_semi")
                .groupBy("department_id").agg(F.count("*").alias("active_projects")))
     total = weights.agg(F.sum("active_projects").alias("_all"))
-    share = F.col("active_projects") / F.col("_all")
-    return (weights.crossJoin(F.broadcast(total)).crossJoin(F.broadcast(pool))
-            .select("pay_month", "department_id", "active_projects", share.alias("share"),
-                    "pool_gross",
-                    (F.col("pool_gross") * F.col("active_projects") / F.col("_all"))
-                    .cast(MONEY_SUM).alias("allocated_gross")))
+    months = pool.crossJoin(F.broadcast(total))
+    size = F.abs(F.col("pool_gross") * 100).cast("decimal(24,0)")
+    part = size * F.col("active_projects")
+    cents = F.call_function("div", part, F.col("_all"))
+    by_rest = Window.partitionBy("pay_month").orderBy((part - cents * F.col("_all")).desc(), "department_id")
+    given = (weights.crossJoin(F.broadcast(months.where("_all IS NOT NULL")))
+             .withColumns({"_cents": cents, "_size": size, "_turn": F.row_number().over(by_rest)})
+             .withColumn("_over", F.col("_size") - F.sum("_cents").over(Window.partitionBy("pay_month"))))
+    paid = F.col("_cents") + F.when(F.col("_turn") <= F.col("_over"), 1).otherwise(0)
+    signed = F.when(F.col("pool_gross") < 0, -paid).otherwise(paid).cast("decimal(24,0)")
+    columns = ["pay_month", "department_id", "active_projects", "share", "pool_gross", "allocated_gross"]
+    return (given.withColumn("share", F.col("active_projects") / F.col("_all"))
+            .withColumn("allocated_gross", (signed * F.lit("0.01").cast("decimal(3,2)")).cast(MONEY_SUM)).select(columns)
+            .unionByName(months.where("_all IS NULL").select(
+                "pay_month", F.lit(None).cast("bigint").alias("department_id"), F.lit(0).cast("bigint").alias("active_projects"),
+                F.lit(None).cast("double").alias("share"), "pool_gross",
+                F.col("pool_gross").cast(MONEY_SUM).alias("allocated_gross"))))

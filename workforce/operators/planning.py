@@ -23,11 +23,12 @@ DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 def _requested(departments: DataFrame, department_id) -> DataFrame:
     """The department rows to report: all, or exactly the one id asked for."""
+    listed = departments.select("department_id", "budget", F.lit(True).alias("listed"))
     if department_id is None:
-        return departments.select("department_id", "budget")
+        return listed
     spark: SparkSession = departments.sparkSession
     ids = spark.range(1).select(F.lit(department_id).cast("bigint").alias("department_id"))
-    return ids.join(departments.select("department_id", "budget"), "department_id", "left")
+    return ids.join(listed, "department_id", "left")
 
 
 def _active_staff(employees: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def budget_compliance(employees: DataFrame, departments: DataFrame, pct,
     """Proposed raise of active salaries tested against each budget."""
     current = (_active_staff(employees).groupBy("department_id")
                .agg(F.sum("salary").cast(MONEY_SUM).alias("current_total_salary")))
-    rows = _requested(departments, department_id).join(current, "department_id", "left")
+    rows = (_requested(departments, department_id).join(current, "department_id", "left")
+            .withColumn("current_total_salary", F.when(F.col("listed"), F.col("current_total_salary"))))
     proposed = (F.col("current_total_salary") * (F.lit(1) + pct_lit(pct) / F.lit(100))).cast(MONEY_SUM)
     budget = F.when(F.col("current_total_salary").isNotNull(), F.col("budget"))
     out = rows.select("department_id", "current_total_salary",
@@ -87,11 +89,11 @@ def optimal_headcount(employees: DataFrame, departments: DataFrame, projects: Da
         rows = rows.join(active_project_counts(projects), "department_id", "left")
     n = F.col("n")
     ap = F.coalesce(F.col("active_projects"), F.lit(0))
-    known = F.col("budget").isNotNull()
-    staffed = F.coalesce(n, F.lit(0)) > 0
+    known = F.coalesce("listed", F.lit(False))
+    staffed = known & (F.coalesce(n, F.lit(0)) > 0)
     rows = rows.withColumn("_ap", ap)
     score = F.when(staffed, F.expr("(_ap * 10) div n").cast("bigint"))
-    afford = F.floor(F.col("budget") / (F.col("avg_salary") * dec("1.1", 2, 1))).cast("bigint")
+    afford = F.floor(F.try_divide("budget", F.col("avg_salary") * dec("1.1", 2, 1))).cast("bigint")
     s = F.col("workload_score")
     if as_written:
         rec = (F.when(s > 150, F.least(n + 2, afford))
@@ -103,7 +105,7 @@ def optimal_headcount(employees: DataFrame, departments: DataFrame, projects: Da
             F.when(staffed, n).cast("bigint").alias("current_head_count"),
             F.when(staffed, F.col("avg_salary")).alias("avg_salary"),
             F.when(staffed, F.col("budget")).alias("total_budget"),
-            score.alias("workload_score"), "budget", "n")
+            score.alias("workload_score"), "budget", "n", "listed")
         out = out.withColumn("recommended_head_count",
                              F.when(staffed, rec).cast("bigint"))
     else:
@@ -118,7 +120,7 @@ def optimal_headcount(employees: DataFrame, departments: DataFrame, projects: Da
             F.when(staffed, F.col("avg_salary")).alias("avg_salary"),
             F.col("budget").alias("total_budget"),
             F.when(staffed, score).when(known, F.lit(100)).cast("bigint").alias("workload_score"),
-            "budget", "n")
+            "budget", "n", "listed")
         out = out.withColumn("recommended_head_count",
                              F.when(staffed, rec).when(known, F.lit(0)).cast("bigint"))
     return out.select(
@@ -137,7 +139,9 @@ def workforce_plan(employees: DataFrame, departments: DataFrame, projects: DataF
     dept_budget = departments.select("department_id", "budget")
     n, rec, prop = (F.col("current_head_count"), F.col("recommended_head_count"),
                     F.col("proposed_total_salary"))
-    planned = F.when(n > 0, (prop * rec / n).cast(MONEY_SUM))
+    cents = (prop * 100).cast("decimal(38,0)") * rec
+    rounded = F.call_function("div", 2 * cents + n, 2 * n)  # half up, from whole cents
+    planned = F.when(n > 0, (rounded.cast("decimal(20,0)") * dec("0.01", 3, 2)).cast(MONEY_SUM))
     return (head.join(budget, "department_id").join(dept_budget, "department_id")
             .select("department_id", "current_head_count", "workload_score",
                     "recommended_head_count", "recommendation", "proposed_total_salary",
@@ -215,22 +219,24 @@ def department_salary_quantiles(employees: DataFrame, departments: DataFrame) ->
 
 
 def approx_department_salary_quantiles(employees: DataFrame, departments: DataFrame,
-                                       accuracy: int = 500) -> DataFrame:
-    """Approximate quartiles from mergeable sketches, one aggregation pass.
-
-    Each task builds a quantile sketch per department and the sketches are
-    merged; the rank error is at most n / accuracy (0.2% of the department
-    at the default), and a sketch holds a few hundred entries however large
-    the department, so memory stays small with many departments.
+                                       sample_rows: int = 40_000) -> DataFrame:
+    """Approximate quartiles from a bounded hash sample of each department.
+
+    A department with up to ``sample_rows`` active staff is exact. Of a
+    larger one, about that many are chosen by a hash of the employee id,
+    which puts a quartile's rank within 1% of the department's size (four
+    standard deviations). The choice depends on the ids alone, so the same
+    staff give the same answer however they are stored.
     """
     pop = _population(employees, departments)
-    qs = F.percentile_approx(F.col("salary"), [0.25, 0.5, 0.75], accuracy)
-    return (pop.groupBy("department_id")
-            .agg(F.count("*").alias("employee_count"), qs.alias("_q"))
-            .select("department_id", F.col("employee_count").cast("bigint"),
-                    F.col("_q")[0].cast(MONEY).alias("p25_salary"),
-                    F.col("_q")[1].cast(MONEY).alias("median_salary"),
-                    F.col("_q")[2].cast(MONEY).alias("p75_salary")))
+    sizes = pop.groupBy("department_id").agg(F.count("*").alias("employee_count"))
+    place = F.pmod(F.xxhash64("employee_id"), F.lit(1_000_000))
+    chosen = (pop.select("department_id", "employee_id", "salary").join(sizes, "department_id")
+              .where(place * F.col("employee_count") < F.lit(sample_rows * 1_000_000)))
+    quartile = [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY salary)").cast(MONEY).alias(name)
+                for q, name in ((0.25, "p25_salary"), (0.5, "median_salary"), (0.75, "p75_salary"))]
+    return (chosen.groupBy("department_id")
+            .agg(F.first("employee_count").cast("bigint").alias("employee_count"), *quartile))
 
 
 def top_earners_by_department(employees: DataFrame, departments: DataFrame, k: int = 5) -> DataFrame:

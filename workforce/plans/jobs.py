@@ -25,6 +25,7 @@ from workforce.plans.reports import (AS_OF, RAISE_CAP, RAISE_PCT, TIERED_CAP, TI
                                      TIERED_TENURE)
 from workforce.schemas import AUDIT_LOG_WITH_ID, HR_TABLES
 from workforce.session import checkpoint_root, fresh_dir, join_path
+from workforce.sources.batches import BatchStore
 from workforce.sources import loading, snapshots
 from workforce.sources.tables import (append_table, read_payroll_layout, read_table, read_tables,
                                       table_path, update_where, write_payroll, write_staged)
@@ -75,18 +76,24 @@ def validate_employees(df: DataFrame) -> int:
 
 def audited_change(spark: SparkSession, before: DataFrame, after: DataFrame, out_dir: str,
                    modified_by: str, modified_date, first_audit_id: int) -> DataFrame:
-    """Validate, write the new employee table, append numbered audit rows."""
+    """Validate, then publish the new employee table and its audit rows by one commit.
+
+    ``out_dir`` may hold earlier changes: audit ids continue from the largest
+    stored one, else start at ``first_audit_id``. Returns the new audit rows.
+    """
     bad = validate_employees(after)
     if bad:
         raise ValidationFailed(f"{bad} violations in the new employee table; nothing written")
-    write_staged(spark, after, join_path(out_dir, "employees"))
-    written = read_table(spark, join_path(out_dir, "employees"), "employees")
-    rows = number_audit_rows(salary_audit_log(before, written, modified_by, modified_date),
-                             first_audit_id)
-    log = join_path(out_dir, "audit_log")
-    append_table(rows, log)
-    return (spark.read.schema(AUDIT_LOG_WITH_ID).parquet(log)
-            .where(F.col("audit_id") >= first_audit_id))
+    store = BatchStore(spark, out_dir)
+    log = store.every("audit_log")
+    if log is not None:
+        first_audit_id = (log.agg(F.max("audit_id")).first()[0] or first_audit_id - 1) + 1
+    whole = F.lit(0).alias("part")
+    written = store.write(after.select("*", whole), "employees", "part")
+    rows = number_audit_rows(salary_audit_log(before, written, modified_by, modified_date), first_audit_id)
+    added = store.write(rows.select("*", whole), "audit_log", "part")
+    store.commit()
+    return added.drop("part")
 
 
 def audited_salary_adjustment(spark, data_dir):
@@ -188,7 +195,7 @@ def insert_select_append(spark, data_dir):
     log = join_path(fresh_dir(spark, "audit-log"), "audit_log")
     spark.createDataFrame([], salary_audit_log(t["employees"], t["employees"]).schema).write.parquet(log)
     after = feed.employee_change_merge(t["employees"], t["employee_updates"], t["departments"])
-    append_table(salary_audit_log(t["employees"], after), log)
+    append_table(salary_audit_log(t["employees"], after, DEFAULT_MODIFIED_BY, DEFAULT_MODIFIED_DATE), log)
     return spark.read.parquet(log).select(*AUDIT_COLUMNS)
 
 

@@ -1,16 +1,10 @@
 """Monthly department payroll totals kept current as pay lines arrive.
 
-The store holds its own copy of the pay lines, partitioned by pay month,
-and the totals table, also partitioned by pay month. Applying a batch of
-new lines touches only the months those lines fall in:
-
-1. the stored lines of the touched months plus the new lines, with
-   re-posted copies removed by payroll_id, replace those months' lines;
-2. the totals of the touched months are recomputed from them and replace
-   those months' totals.
-
-Both writes are dynamic partition overwrites whose content depends only on
-the lines, so applying the same batch twice (a restart) changes nothing.
+The store holds its own copy of the pay lines and the totals, both by pay
+month. Applying a batch appends its new lines only (a re-posted copy is
+known by its payroll_id) and writes the totals of the months they fall in
+anew; one commit publishes both. Nothing stored is rewritten, so a stop at
+any point loses nothing, and applying the same batch twice changes nothing.
 Late postings simply touch an older month again.
 """
 
@@ -20,17 +14,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from workforce.functions.expressions import month_start
 from workforce.operators.payroll import LINE_COLUMNS, department_month_totals, employee_month_pay
 from workforce.schemas import PAYROLL
 from workforce.session import checkpoint_root, join_path, path_exists
+from workforce.sources.batches import BatchStore
+from workforce.sources.tables import by_month_slices
 
-LINES_SCHEMA = T.StructType(list(PAYROLL.fields) + [T.StructField("pay_month", T.DateType())])
 
 TOTALS_COLUMNS = ["department_id", "pay_month", "employees_paid", "total_gross",
                   "total_deductions", "total_net"]
+TOTALS_SCHEMA = ("department_id long, pay_month date, employees_paid long, total_gross decimal(38,2), "
+                 "total_deductions decimal(38,2), total_net decimal(38,2)")
 
 
 class PayrollMonthStore:
@@ -39,43 +35,38 @@ class PayrollMonthStore:
         self.root = root
         self.employees = employees
         self.departments = departments
-        self.lines_path = join_path(root, "lines")
-        self.totals_path = join_path(root, "totals")
+        self.store = BatchStore(spark, root)
         self.progress_path = join_path(root, "progress")
         checkpoint_root(spark)
 
-    def stored_lines(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.lines_path):
-            return None
-        return self.spark.read.schema(LINES_SCHEMA).parquet(self.lines_path)
-
     def apply(self, new_lines: DataFrame) -> int:
         """Merge a batch of pay lines; returns the number of months touched."""
         cols = [f.name for f in PAYROLL.fields]
-        batch = new_lines.select(*cols).withColumn("pay_month", month_start(F.col("pay_date")))
-        months = [r[0] for r in batch.select("pay_month").distinct().collect()]
+        batch = (new_lines.select(*cols).withColumn("pay_month", month_start(F.col("pay_date")))
+                 .dropDuplicates(["payroll_id"]))
+        months = [r[0] for r in new_lines.select(month_start(F.col("pay_date"))).distinct().collect()]
+        in_months = F.col("pay_month").isin(months)
+        stored = self.store.every("lines")
+        self.store.start()
+        if stored is not None:
+            batch = batch.join(stored.where(in_months).select("payroll_id"), "payroll_id", "left_anti")
+        lines = self.store.write(by_month_slices(batch.select(*cols, "pay_month")), "lines", "pay_month")
+        months = [r[0] for r in lines.select("pay_month").distinct().collect()]
         if not months:
             return 0
-        stored = self.stored_lines()
-        merged = batch
         if stored is not None:
-            merged = stored.where(F.col("pay_month").isin(months)).unionByName(batch)
-        merged = merged.dropDuplicates(["payroll_id"]).checkpoint()
-        (merged.repartitionByRange("pay_month", "employee_id")
-         .sortWithinPartitions("pay_month", "employee_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("pay_month").parquet(self.lines_path))
-        lines = self.stored_lines().where(F.col("pay_month").isin(months))
+            lines = lines.unionByName(stored.where(F.col("pay_month").isin(months)).select(lines.columns))
         totals = department_month_totals(
             employee_month_pay(lines.select("payroll_id", *LINE_COLUMNS)),
             self.employees, self.departments)
-        (totals.select(*TOTALS_COLUMNS).repartition("pay_month")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("pay_month").parquet(self.totals_path))
+        self.store.write(totals.select(*TOTALS_COLUMNS).repartition("pay_month"), "totals", "pay_month")
+        self.store.commit()
         return len(months)
 
     def totals(self) -> DataFrame:
-        df = self.spark.read.parquet(self.totals_path)
+        df = self.store.latest("totals")
+        if df is None:
+            return self.spark.createDataFrame([], TOTALS_SCHEMA)
         return df.select(*[F.col(c) for c in TOTALS_COLUMNS]).withColumn(
             "pay_month", F.col("pay_month").cast("date"))
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from workforce.operators import compensation, feed, payroll, planning, quality, reports
-from workforce.operators.audit import salary_audit_log
+from workforce.operators.audit import DEFAULT_MODIFIED_BY, DEFAULT_MODIFIED_DATE, salary_audit_log
 from workforce.sources.tables import read_tables
 
 AS_OF = dt.date(2025, 1, 1)
@@ -284,7 +284,7 @@ def feed_event_quarantine(spark, data_dir):
 def salary_audit_log_of_feed(spark, data_dir):
     t = _feed(spark, data_dir)
     after = feed.employee_change_merge(t["employees"], t["employee_updates"], t["departments"])
-    return salary_audit_log(t["employees"], after)
+    return salary_audit_log(t["employees"], after, DEFAULT_MODIFIED_BY, DEFAULT_MODIFIED_DATE)
 
 
 def employee_change_audit(spark, data_dir):

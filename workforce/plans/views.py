@@ -36,11 +36,17 @@ ORDER BY lower(d.department_name), d.department_id
 """
 
 
-def register_views(spark: SparkSession, data_dir: str, as_of=dt.date(2025, 1, 1)) -> dict[str, DataFrame]:
-    """Register the HR tables and three reports as temporary views."""
+def register_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Register the HR tables as temporary views; no job runs."""
     t = read_tables(spark, data_dir, "employees", "departments", "payroll", "projects")
     for name, df in t.items():
         df.createOrReplaceTempView(name)
+    return t
+
+
+def register_views(spark: SparkSession, data_dir: str, as_of=dt.date(2025, 1, 1)) -> dict[str, DataFrame]:
+    """Register the HR tables and three reports; ranking salaries for the retention report runs a job."""
+    t = register_tables(spark, data_dir)
     reports.active_employees(t["employees"], t["departments"]).createOrReplaceTempView("active_employees")
     reports.department_payroll_summary(t["employees"], t["departments"]).createOrReplaceTempView(
         "department_payroll_summary")
@@ -56,5 +62,5 @@ def run_monthly_report_sql(spark: SparkSession, report_month: dt.date) -> DataFr
 
 def parameterized_report_entry(spark: SparkSession, data_dir: str,
                                report_month: dt.date = reports.DEFAULT_REPORT_MONTH) -> DataFrame:
-    register_views(spark, data_dir)
+    register_tables(spark, data_dir)
     return run_monthly_report_sql(spark, report_month)

@@ -2,8 +2,9 @@
 
 Jobs that write (checked writes, audit logs, streaming checkpoints) place
 their output under the shared folder the cluster names in
-``spark.checkpoint.dir``. Only when the session has none (a local run) is a
-fresh temporary folder taken and registered as the checkpoint folder.
+``spark.checkpoint.dir``. Only a local run without one gets a fresh temporary
+folder, registered as the checkpoint folder; on a cluster a missing setting
+is an error, as executors could not read each other's files.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="workforce-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
@@ -61,9 +64,17 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
 
+def create_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists already."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(jpath))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

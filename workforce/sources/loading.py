@@ -19,18 +19,13 @@ from workforce.operators.payroll import net
 from workforce.operators.quality import all_violations
 from workforce.schemas import HR_TABLES, KEYS, SCHEMAS
 from workforce.session import checkpoint_root, join_path, path_exists, rename_path
-from workforce.sources.tables import (apply_defaults, conform, read_payroll_layout, table_path,
-                                      write_payroll)
+from workforce.sources.batches import BatchStore
+from workforce.sources.tables import add_defaults, by_month_slices, conform, table_path
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a raw table: defaulted columns may be omitted, others must exist."""
-    raw = spark.read.parquet(table_path(data_dir, table))
-    return conform(apply_defaults(raw, table) if _omits_defaults(raw, table) else raw, table)
-
-
-def _omits_defaults(raw: DataFrame, table: str) -> bool:
-    return any(f.name not in raw.columns for f in SCHEMAS[table].fields)
+    return conform(add_defaults(spark.read.parquet(table_path(data_dir, table)), table), table)
 
 
 def hr_load_validate(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -87,46 +82,58 @@ def read_loaded(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(join_path(out_dir, table)), table)
 
 
-def payroll_quarantine_reason(known: DataFrame):
+def payroll_quarantine_reason():
     return (F.when(F.col("pay_date").isNull(), "missing_pay_date")
             .when(F.col("base_salary").isNull(), "missing_base_salary")
             .when(F.col("tax").isNull(), "missing_tax")
-            .when(F.col("employee_id").isNotNull() & F.col("_known").isNull(), "unknown_employee"))
+            .when(F.col("employee_id").isNotNull() & F.col("_unknown"), "unknown_employee"))
 
 
 def payroll_ingest(spark: SparkSession, payroll: DataFrame, employees: DataFrame,
                    out_dir: str) -> DataFrame:
-    """Ingest raw pay lines into a month-partitioned store.
-
-    Exact repeated lines count once. Lines with an unknown employee or a
-    missing required amount go to quarantine with the reason; the others,
-    NULL employee included, are stored under their pay month however late
-    they were posted. Writes replace only the months present in the input
-    (dynamic partition overwrite) and every month's content is a function
-    of the input alone, so a re-run after a stop loads no line twice.
-    Returns per pay month the lines read, repeated, quarantined and loaded.
+    """Add raw pay lines to a store kept by pay month.
+
+    Exact repeated lines count once, whether repeated in this input or
+    stored by an earlier one. Lines with an unknown employee or a missing
+    required amount are stored as quarantined, with the reason; the others,
+    NULL employee included, as loaded, under their pay month however late
+    they were posted. Each input is one batch published by one commit, so
+    earlier lines are never touched and a stopped run leaves nothing behind
+    that is read. Returns per pay month of this input the lines read,
+    repeated, quarantined and loaded.
     """
-    checkpoint_root(spark)
-    known = employees.select(F.col("employee_id").alias("_eid"), F.lit(True).alias("_known")).distinct()
-    copies = payroll.groupBy(*payroll.columns).agg(F.count("*").alias("_copies"))
-    flagged = (copies.join(known, copies["employee_id"] == known["_eid"], "left")
-               .withColumn("reason", payroll_quarantine_reason(known))
-               .withColumn("pay_month", month_start(F.col("pay_date"))))
-    flagged = flagged.checkpoint()
-    lines = flagged.where(F.col("reason").isNull()).select(*payroll.columns)
-    write_payroll(lines, join_path(out_dir, "lines"), mode="overwrite")
-    (flagged.where(F.col("reason").isNotNull())
-     .select("pay_month", *payroll.columns, "reason")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pay_month").parquet(join_path(out_dir, "quarantine")))
-    loaded = F.col("reason").isNull()
-    return (flagged.groupBy("pay_month")
-            .agg(F.sum("_copies").alias("lines_read"),
-                 F.sum(F.col("_copies") - 1).alias("lines_repeated"),
-                 F.count(F.when(~loaded, 1)).alias("lines_quarantined"),
+    store = BatchStore(spark, out_dir)
+    unknown = (payroll.select("employee_id").distinct()
+               .join(employees.select("employee_id"), "employee_id", "left_anti")
+               .select(F.col("employee_id").alias("_eid"), F.lit(True).alias("_unknown")))
+    content = F.xxhash64(*[F.col(c) for c in payroll.columns])
+    copies = (payroll.groupBy(*payroll.columns).agg(F.count("*").alias("copies"))
+              .withColumn("content", content))
+    before = store.every("postings")
+    known = spark.createDataFrame([], "payroll_id long, content long") if before is None else before.select(
+        "payroll_id", "content")
+    known = known.distinct().withColumn("stored_before", F.lit(True))
+    flagged = (copies.join(unknown, copies["employee_id"] == unknown["_eid"], "left")
+               .join(known, ["payroll_id", "content"], "left")
+               .select(*payroll.columns, "copies", "content", payroll_quarantine_reason().alias("reason"),
+                       F.coalesce("stored_before", F.lit(False)).alias("stored_before"),
+                       month_start(F.col("pay_date")).alias("pay_month")))
+    written = store.write(by_month_slices(flagged), "postings", "pay_month")
+    store.commit()
+    new = ~F.col("stored_before")
+    loaded = new & F.col("reason").isNull()
+    return (written.groupBy("pay_month")
+            .agg(F.sum("copies").alias("lines_read"),
+                 F.sum(F.col("copies") - new.cast("int")).alias("lines_repeated"),
+                 F.count(F.when(new & ~loaded, 1)).alias("lines_quarantined"),
                  F.count(F.when(loaded, 1)).alias("lines_loaded"),
                  F.sum(F.when(loaded, net())).cast("decimal(38,2)").alias("loaded_net")))
 
 
-def read_ingested_payroll(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_payroll_layout(spark, join_path(out_dir, "lines"))
+def read_ingested_payroll(spark: SparkSession, out_dir: str, quarantined: bool = False) -> DataFrame:
+    """The loaded lines of all batches with their pay month, or the quarantined ones with their reason."""
+    columns = ["pay_month", *[f.name for f in SCHEMAS["payroll"].fields]]
+    postings = BatchStore(spark, out_dir).every("postings").where("not stored_before")
+    if quarantined:
+        return postings.where("reason is not null").select(*columns, "reason")
+    return postings.where("reason is null").select(*columns)

@@ -9,6 +9,8 @@ not touch it: the snapshot holds its own copy of the data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     target = join_path(root, label)
     if path_exists(spark, target):
         raise SnapshotExists(target)
-    staging = join_path(root, f".{label}._staging")
+    staging = join_path(root, f".{label}._staging-{uuid.uuid4().hex[:12]}")
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(join_path(staging, name))
     if not rename_path(spark, staging, target):

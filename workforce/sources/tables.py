@@ -79,21 +79,25 @@ def insert_rows(spark: SparkSession, target: DataFrame, rows: list[tuple], table
     return target.unionByName(new)
 
 
-def apply_defaults(df: DataFrame, table: str) -> DataFrame:
-    """Add omitted defaulted columns with their declared default.
-
-    A column that is present keeps its values, explicit NULLs included;
-    this is not a fillna.
-    """
+def add_defaults(df: DataFrame, table: str) -> DataFrame:
+    """Add omitted defaulted columns with their declared default, others as stored."""
     schema = SCHEMAS[table]
     present = set(df.columns)
     fills = {}
     for name, value in DEFAULTS.get(table, {}).items():
         if name not in present:
             fills[name] = F.lit(value).cast(schema[name].dataType)
-    if fills:
-        df = df.withColumns(fills)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return df.withColumns(fills) if fills else df
+
+
+def apply_defaults(df: DataFrame, table: str) -> DataFrame:
+    """Add omitted defaulted columns with their declared default.
+
+    A column that is present keeps its values, explicit NULLs included;
+    this is not a fillna.
+    """
+    filled = add_defaults(df, table)
+    return filled.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields])
 
 
 class AmbiguousName(ValueError):
@@ -169,20 +173,28 @@ def payroll_layout(df: DataFrame) -> DataFrame:
     return df.select(month_start(F.col("pay_date")).alias("pay_month"), *df.columns)
 
 
+def by_month_slices(laid: DataFrame) -> DataFrame:
+    """Rows dealt and sorted by pay month, employee and line.
+
+    The line id is part of the range, so an employee with a large share of a
+    month's lines is split over several tasks and files.
+    """
+    keys = ["pay_month", "employee_id", "payroll_id"]
+    return laid.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def write_payroll(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store payroll with one folder per pay month, rows sorted by employee.
 
     A month-filtered read prunes to one folder; within it, sorted row
     groups let an employee filter skip data by min/max statistics. Range
-    partitioning on (pay_month, employee_id) splits a large month over many
-    tasks, each writing one sorted file with its own employee range. With
+    partitioning splits a large month over many tasks, each writing one
+    sorted file. With
     mode "overwrite" and dynamic partition overwrite, re-writing a month
     replaces only that month's folder.
     """
     laid = payroll_layout(df) if "pay_month" not in df.columns else df
-    (laid.repartitionByRange("pay_month", "employee_id")
-         .sortWithinPartitions("pay_month", "employee_id")
-         .write.mode(mode)
+    (by_month_slices(laid).write.mode(mode)
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("pay_month")
          .parquet(path))

@@ -3,7 +3,7 @@
 The feed is read with Structured Streaming and every micro-batch is merged
 with ``foreachBatch`` into stored tables partitioned by an employee bucket
 (a hash of employee_id). A batch rewrites only the buckets its events
-touch, with dynamic partition overwrite:
+touch, as a new copy published by one commit:
 
 * the master keeps, per employee, the row image and the (changed_at,
   update_id) of the event that produced it, and a tombstone for deleted
@@ -26,10 +26,13 @@ from pyspark.sql import functions as F
 from workforce.operators.feed import (EMPLOYEE_COLUMNS, IMAGE_COLUMNS, audit_rows_from_transitions,
                                       sequence_of, transitions_of, with_reason)
 from workforce.schemas import EMPLOYEE_UPDATES
-from workforce.session import checkpoint_root, join_path, path_exists, stream_source_path
+from workforce.session import checkpoint_root, join_path, stream_source_path
+from workforce.sources.batches import BatchStore
 
 AUDIT_STREAM_COLUMNS = ["update_id", "table_name", "record_id", "operation_type", "old_value",
                         "new_value", "modified_by", "modified_date"]
+AUDIT_LOG_SCHEMA = ("update_id long, table_name string, record_id long, operation_type string, old_value string, "
+                    "new_value string, modified_by string, modified_date timestamp")
 
 
 def bucket_of(col: str, buckets: int):
@@ -44,48 +47,43 @@ class EmployeeFeedStore:
         self.spark, self.root, self.buckets = spark, root, buckets
         self.snapshot = snapshot
         self.departments = departments
-        self.master_path = join_path(root, "master")
-        self.events_path = join_path(root, "events")
-        self.audit_path = join_path(root, "audit_log")
-        self.quarantine_path = join_path(root, "quarantine")
+        self.store = BatchStore(spark, root)
         checkpoint_root(spark)
-        if not path_exists(spark, self.master_path):
+        if self.store.latest("master") is None:
             init = snapshot.select(
                 *EMPLOYEE_COLUMNS, F.lit(None).cast("timestamp").alias("_changed_at"),
                 F.lit(None).cast("bigint").alias("_update_id"), F.lit(False).alias("_deleted"),
                 bucket_of("employee_id", buckets).alias("bucket"))
-            self._overwrite(init, self.master_path)
+            self._write(init, "master")
+            self.store.commit()
 
-    @staticmethod
-    def _overwrite(df: DataFrame, path: str) -> None:
-        (df.repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+    def _write(self, df: DataFrame, table: str) -> None:
+        self.store.write(df.repartition("bucket"), table, "bucket")
 
-    def _read(self, path: str, buckets: list[int]) -> DataFrame | None:
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path).where(F.col("bucket").isin(buckets))
+    def _read(self, table: str, buckets: list[int]) -> DataFrame | None:
+        stored = self.store.latest(table)
+        return None if stored is None else stored.where(F.col("bucket").isin(buckets))
 
     def apply(self, batch: DataFrame, batch_id: int, audit: bool = True) -> None:
         events = with_reason(batch.dropDuplicates(["update_id"]), self.departments).withColumn(
             "bucket", bucket_of("employee_id", self.buckets)).checkpoint()
-        (events.where(F.col("reason").isNotNull())
-         .select("update_id", "employee_id", "changed_at", "reason", F.lit(batch_id).alias("batch"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.quarantine_path))
+        self.store.start()
+        self.store.write(events.where(F.col("reason").isNotNull()).select(
+            "update_id", "employee_id", "changed_at", "reason", F.lit(batch_id).alias("stream_batch")),
+            "quarantine", "stream_batch")
         valid = events.where(F.col("reason").isNull()).drop("reason")
         touched = [r[0] for r in valid.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        self._merge_master(valid, touched)
-        if audit:
-            self._merge_audit(valid, touched)
+        if touched:
+            self._merge_master(valid, touched)
+            if audit:
+                self._merge_audit(valid, touched)
+        self.store.commit()
 
     def _merge_master(self, valid: DataFrame, touched: list[int]) -> None:
         last = (valid.groupBy("employee_id")
                 .agg(F.max(F.struct("changed_at", "update_id", "op",
                                     *[F.col(c) for c in IMAGE_COLUMNS])).alias("_e")))
-        current = self._read(self.master_path, touched)
+        current = self._read("master", touched)
         j = current.join(last, "employee_id", "full_outer")
         newer = F.col("_e").isNotNull() & (
             F.col("_changed_at").isNull()
@@ -98,16 +96,16 @@ class EmployeeFeedStore:
             F.when(newer, F.col("_e.update_id")).otherwise(F.col("_update_id")).alias("_update_id"),
             F.when(newer, F.col("_e.op") == "DELETE").otherwise(F.col("_deleted")).alias("_deleted"),
             bucket_of("employee_id", self.buckets).alias("bucket"))
-        self._overwrite(merged.checkpoint(), self.master_path)
+        self._write(merged, "master")
 
     def _merge_audit(self, valid: DataFrame, touched: list[int]) -> None:
         cols = ["update_id", "employee_id", "op", *IMAGE_COLUMNS, "changed_by", "changed_at", "bucket"]
-        stored = self._read(self.events_path, touched)
+        stored = self._read("events", touched)
         events = valid.select(*cols)
         if stored is not None:
             events = stored.select(*cols).unionByName(events).dropDuplicates(["update_id"])
         events = events.checkpoint()
-        self._overwrite(events, self.events_path)
+        self._write(events, "events")
         # Only the employees this batch touches get new audit rows; the other
         # rows of their buckets are kept as stored.
         who = valid.select("employee_id").distinct()
@@ -115,18 +113,21 @@ class EmployeeFeedStore:
         mine = events.join(who, "employee_id", "left_semi").drop("bucket")
         rows = audit_rows_from_transitions(transitions_of(sequence_of(snap, mine)))
         rows = rows.withColumn("bucket", bucket_of("record_id", self.buckets))
-        kept = self._read(self.audit_path, touched)
+        kept = self._read("audit_log", touched)
         if kept is not None:
             kept = kept.join(who.withColumnRenamed("employee_id", "record_id"), "record_id", "left_anti")
             rows = kept.select(*rows.columns).unionByName(rows)
-        self._overwrite(rows.checkpoint(), self.audit_path)
+        self._write(rows, "audit_log")
 
     def master(self) -> DataFrame:
-        return (self.spark.read.parquet(self.master_path).where(~F.col("_deleted"))
+        return (self.store.latest("master").where(~F.col("_deleted"))
                 .select(*EMPLOYEE_COLUMNS))
 
     def audit_log(self) -> DataFrame:
-        return self.spark.read.parquet(self.audit_path).select(*AUDIT_STREAM_COLUMNS)
+        log = self.store.latest("audit_log")
+        if log is None:
+            log = self.spark.createDataFrame([], AUDIT_LOG_SCHEMA)
+        return log.select(*AUDIT_STREAM_COLUMNS)
 
 
 def run_feed_stream(spark: SparkSession, updates_path: str, store: EmployeeFeedStore,
