@@ -50,8 +50,8 @@ def department_payroll_summary(employees: DataFrame, departments: DataFrame) ->
 
 
 def _fold(col):
-    """Text with surrounding white space removed, case folded (upper case first, so ß equals SS)."""
-    return F.lower(F.upper(F.regexp_replace(col, r"(?U)^\s+|\s+$", "")))
+    """Text with surrounding white space removed, case folded: in upper case ß equals SS."""
+    return F.upper(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
 
 
 def employee_lookup(employees: DataFrame, last_name: str, first_name: str,
