@@ -9,9 +9,3 @@ def avg6(x: str) -> str:
     """Mean of a non-negative decimal column at six decimals, half up."""
     return (f"CAST(CAST((2 * CAST(SUM({x}) * 1000000 AS HUGEINT) + COUNT({x})) "
             f"// (2 * COUNT({x})) AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(38,6))")
-
-
-def avg2(x: str) -> str:
-    """Mean of a non-negative decimal column at two decimals, half up."""
-    return (f"CAST(CAST((2 * CAST(SUM({x}) * 100 AS HUGEINT) + COUNT({x})) "
-            f"// (2 * COUNT({x})) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(18,2))")

@@ -58,20 +58,3 @@ def number_audit_rows(rows: DataFrame, first_audit_id: int) -> DataFrame:
 def audit_value_sql(salary: str, dept: str) -> str:
     return (f"'Salary:' || coalesce(CAST(CAST({salary} AS DECIMAL(18,2)) AS VARCHAR), '') || "
             f"'; Department:' || coalesce(CAST({dept} AS VARCHAR), '')")
-
-
-def audit_diff_sql(before: str, after: str, by: str, at: str) -> str:
-    """The snapshot diff as plain SQL, for two named row sources."""
-    return f"""
-SELECT 'Employees' AS table_name, coalesce(a.employee_id, b.employee_id) AS record_id,
-       CASE WHEN b.employee_id IS NOT NULL AND a.employee_id IS NOT NULL THEN 'UPDATE'
-            WHEN a.employee_id IS NOT NULL THEN 'INSERT' ELSE 'DELETE' END AS operation_type,
-       CASE WHEN b.employee_id IS NULL THEN 'Salary:; Department:'
-            ELSE {audit_value_sql('b.salary', 'b.department_id')} END AS old_value,
-       CASE WHEN a.employee_id IS NULL THEN 'Salary:; Department:'
-            ELSE {audit_value_sql('a.salary', 'a.department_id')} END AS new_value,
-       '{by}' AS modified_by, TIMESTAMPTZ '{at}' AS modified_date
-FROM ({before}) b FULL OUTER JOIN ({after}) a ON a.employee_id = b.employee_id
-WHERE coalesce(b.salary, 0) <> coalesce(a.salary, 0)
-   OR coalesce(b.department_id, 0) <> coalesce(a.department_id, 0)
-"""

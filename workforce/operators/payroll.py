@@ -310,12 +310,6 @@ SELECT CAST(date_trunc('month', pay_date) AS DATE) AS pay_month, CAST(COUNT(*) A
 FROM d GROUP BY 1
 """
 
-APPROX_EMPLOYEES_PAID_BY_MONTH_SQL = """
-SELECT CAST(date_trunc('month', pay_date) AS DATE) AS pay_month,
-       CAST(COUNT(DISTINCT employee_id) AS BIGINT) AS employees_paid, CAST(COUNT(*) AS BIGINT) AS lines
-FROM payroll WHERE employee_id IS NOT NULL GROUP BY 1
-"""
-
 PAYROLL_NET_RECONCILIATION_SQL = _LINES + """
 , m AS (
   SELECT CAST(date_trunc('month', pay_date) AS DATE) AS pay_month,

@@ -65,10 +65,3 @@ def percent_rank_col(n_before: Column, n_group: Column) -> Column:
     """(rank - 1) / (n - 1); 0 for a group of one."""
     return F.when(n_group <= 1, F.lit(0.0)).otherwise(
         n_before.cast("double") / (n_group - 1).cast("double"))
-
-
-def lower_quantile(positions: DataFrame, group: str, value: str, q: float, name: str) -> DataFrame:
-    """Smallest value whose position i satisfies i >= q * n (lower nearest rank)."""
-    need = F.greatest(F.ceil(F.col("n_group") * F.lit(q)), F.lit(1))
-    return (positions.groupBy(group)
-            .agg(F.min(F.when(F.col("n_before") + F.col("n_at") >= need, F.col(value))).alias(name)))

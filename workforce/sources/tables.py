@@ -142,11 +142,6 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def write_new(df: DataFrame, path: str) -> None:
-    """Write a table to a location that must not exist yet."""
-    df.write.mode("errorifexists").parquet(path)
-
-
 def write_staged(spark: SparkSession, df: DataFrame, path: str, skip_existing: bool = False) -> bool:
     """Write to a fresh staging folder, then rename it into place.
 
