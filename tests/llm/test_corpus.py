@@ -153,6 +153,15 @@ def test_signatures_estimate_weighted_similarity():
     assert np.mean(signed[0] == signed[1]) == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.04)
 
 
+def test_sketches_never_show_more_differences_than_there_are():
+    rng = np.random.default_rng(3)
+    for own in (0, 5, 60, 900):
+        one, other, both = (rng.integers(0, 2**64, n, np.uint64) for n in (own, own, 300))
+        first, second = near_dedup.odd_sketches(np.repeat([0, 1], own + 300), np.concatenate([one, both, both, other]), 2)
+        different = sum(int(x).bit_count() for x in (first ^ second).view(np.uint64))
+        assert min(own, 100) <= different <= 2 * own
+
+
 def test_near_copies_match_all_pairs(spark, docs, empty):
     base = prose(77, 150)  # a large group whose members differ from the base by one to forty words
     rng = np.random.default_rng(4)

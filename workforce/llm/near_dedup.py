@@ -15,9 +15,11 @@ with one of them, and links are joined to components. Members apart from
 their bucket's largest component meet another of its members, as long as
 that joins most of them. Of the rest, a text drops out if too few of its
 shingles occur in any other text left for it to be similar to one. The few
-that remain are compared with all members of other components, until each
-bucket is one component or no pair is left that could join two.
-Each comparison measures the exact overlap of the two multisets.
+that remain meet all members of other components, until each bucket is one
+component or no pair is left that could join two. Odd sketches rule out most
+of these pairs: a text's sketch holds the parity of its shingles in each of
+1024 slots, and two texts differ in at least as many shingles as slots.
+Each comparison of the others measures the exact overlap of the two multisets.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforce.llm.common import column, stored
@@ -35,6 +37,7 @@ from workforce.llm.shingles import chunks, mixed, shingle_counts, word_hashes
 
 BANDS, ROWS = 32, 6  # a pair at similarity 0.8 misses every band once in 16,000 times
 SIMILARITY = 0.8
+SKETCH = 16  # numbers of 64 slots
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -100,8 +103,16 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "text_hash", "digest", "shingles", "bands"])
 
 
+def odd_sketches(text: np.ndarray, elements: np.ndarray, texts: int) -> np.ndarray:
+    """Whether each slot holds an odd number of a text's elements, as ``SKETCH`` numbers a text."""
+    sketch = np.zeros(texts * SKETCH, np.uint64)
+    place = text * SKETCH + (elements >> np.uint64(6)).astype(np.int64) % SKETCH
+    np.bitwise_xor.at(sketch, place, np.uint64(1) << (elements & np.uint64(63)))
+    return sketch.view(np.int64).reshape(texts, SKETCH)
+
+
 def _multisets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's shingles as a set: the k-th occurrence of a shingle is an element of its own."""
+    """Each text's shingles as a set, and its sketch: the k-th occurrence of a shingle is an element of its own."""
     for batch in batches:
         for first, data, offsets in chunks(batch.column("text")):
             text, shingle, count = shingle_counts(data, offsets)
@@ -109,9 +120,12 @@ def _multisets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             elements = mixed(np.repeat(shingle, count) + nth.astype(np.uint64) * _STEP)
             ends = np.concatenate(([0], np.cumsum(np.bincount(text, count, n)))).astype(np.int32)
+            sketch = odd_sketches(np.repeat(text, count), elements, n)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node").slice(first, n),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(elements.view(np.int64)))], ["node", "elements"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(elements.view(np.int64))),
+                 pa.StructArray.from_arrays([pa.array(part) for part in sketch.T], [f"s{i}" for i in range(SKETCH)])],
+                ["node", "elements", "sketch"])
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -167,8 +181,10 @@ def _link_similar(nodes: DataFrame, docs: DataFrame, similarity: float) -> DataF
     wanted = met.select("node").distinct().join(nodes.select("node", "doc_id", "text_hash"), "node")
     texts = _identified(docs)
     found = texts.join(wanted, _same_document(texts, wanted)).select("node", "text")
-    elements = stored(found.mapInArrow(_multisets, "node long, elements array<long>")
-                      .groupBy("node").agg(F.first("elements").alias("elements")), "shingle-multisets")
+    sketch = ", ".join(f"s{i}: long" for i in range(SKETCH))
+    elements = stored(found.mapInArrow(_multisets, f"node long, elements array<long>, sketch struct<{sketch}>")
+                      .groupBy("node").agg(F.first("elements").alias("elements"), F.first("sketch").alias("sketch")),
+                      "shingle-multisets")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (``node``, ``pivot``) whose multisets are similar enough."""
@@ -182,6 +198,10 @@ def _link_similar(nodes: DataFrame, docs: DataFrame, similarity: float) -> DataF
         return (pairs.join(left, "a").join(right, "b")
                 .where(common >= F.lit(similarity) * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
+    def different() -> Column:
+        """The least number of elements that only one text of a pair (``node``, ``pivot``) has."""
+        return sum(F.bit_count(F.col(f"sketch.s{i}").bitwiseXOR(F.col(f"pivot.sketch.s{i}"))) for i in range(SKETCH))
+
     def joined(labels: DataFrame, pairs: DataFrame) -> DataFrame:
         """The labels after joining the components that similar pairs link."""
         old = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
@@ -194,6 +214,7 @@ def _link_similar(nodes: DataFrame, docs: DataFrame, similarity: float) -> DataF
         counts = owned.join(common.select("element"), "element").groupBy("node").agg(F.count("*").alias("shared"))
         return members.drop("shared").join(counts, "node").where(F.col("shared") >= F.lit(similarity) * F.col("shingles"))
 
+    most_different = F.lit((1 - similarity) / (1 + similarity)) * (F.col("shingles") + F.col("pivot.shingles")) + 1e-6
     labels = stored(components(linked(met)), "labels")
     members = met.where("node != pivot.node").select("bucket", *member)
     turn, before, pivots = 0, None, 0
@@ -212,11 +233,14 @@ def _link_similar(nodes: DataFrame, docs: DataFrame, similarity: float) -> DataF
             labels = joined(labels, here.where("label != main").join(chosen, "bucket"))
             members, before = here.select("bucket", *member), apart
         elif not pivots:
-            members, pivots = stored(shared_elements(here.select("bucket", *member)), "bucket-members"), 4
+            members = shared_elements(here.select("bucket", *member)).join(elements.select("node", "sketch"), "node")
+            member, pivots = [*member, "sketch"], 4
+            members = stored(members.select("bucket", *member), "bucket-members")
         else:
             chosen = stored(here.where("label != main").groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(pivots)).alias("part"))
                             .agg(F.min(one).alias("pivot")).drop("part"), "bucket-pivots")
-            labels = joined(labels, here.join(chosen, "bucket").where("label != pivot.label"))
+            labels = joined(labels, here.join(chosen, "bucket").where("label != pivot.label")
+                            .where(different() <= most_different))
             members = here.select("bucket", *member).join(
                 chosen.select("bucket", F.col("pivot.node").alias("node")), ["bucket", "node"], "left_anti")
             pivots *= 8
