@@ -180,18 +180,29 @@ def test_payroll_ingest_counts_and_rerun(spark, sf001, scratch):
                for r in first.values())
 
 
-def test_checked_write_refuses_dirty_table(spark, sf0001, scratch):
+def test_checked_write_refuses_new_faults_only(spark, sf0001, scratch):
+    """The stored staff have faults of their own; only those that a change adds stop the write."""
     t = read_tables(spark, sf0001, "employees", "departments")
-    target = os.path.join(scratch, "emp")
-    with pytest.raises(jobs.ValidationFailed):
-        jobs.write_checked(spark, t["employees"], t["departments"], target)
-    assert not os.path.exists(target)
-
-
-def test_checked_write_of_clean_table(spark, scratch):
+    emp, target = t["employees"], os.path.join(scratch, "emp")
+    first = emp.agg(F.min("employee_id")).first()[0]
+    here = F.col("employee_id") == first
+    for column, value in (("first_name", F.lit(None)), ("last_name", F.repeat(F.lit("x"), F.lit(51))),
+                          ("department_id", F.lit(-7))):
+        spoiled = emp.withColumn(column, F.when(here, value).otherwise(F.col(column)))
+        with pytest.raises(jobs.ValidationFailed, match="^1 new"):
+            jobs.write_checked(spark, emp, spoiled, t["departments"], target)
+        assert not os.path.exists(target)
+    raised = emp.withColumn("salary", (F.col("salary") + 1).cast("decimal(18,2)"))
+    assert same_rows(jobs.write_checked(spark, emp, raised, t["departments"], target), raised)
+
+
+def test_checked_write_counts_a_changed_fault_as_new(spark, scratch):
     t = tables(spark)
-    back = jobs.write_checked(spark, t["employees"], t["departments"], os.path.join(scratch, "ok"))
-    assert same_rows(back, t["employees"])
+    wide = t["employees"].withColumn("last_name", F.repeat(F.lit("x"), F.lit(60)))
+    wider = t["employees"].withColumn("last_name", F.repeat(F.lit("x"), F.lit(61)))
+    with pytest.raises(jobs.ValidationFailed):
+        jobs.write_checked(spark, wide, wider, t["departments"], os.path.join(scratch, "no"))
+    assert same_rows(jobs.write_checked(spark, wide, wide, t["departments"], os.path.join(scratch, "ok")), wide)
 
 
 def test_audited_raise_ids_are_consecutive(spark, scratch):

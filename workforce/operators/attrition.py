@@ -25,6 +25,7 @@ from workforce.operators.ranking import percent_rank_col, value_positions
 from workforce.session import checkpoint_root
 
 HOLDOUT_BUCKETS = 5
+DEPARTMENT_CODES = 256  # departments share codes beyond this, so the model's width is bounded
 
 
 def attrition_features(employees: DataFrame, departments: DataFrame, as_of) -> DataFrame:
@@ -41,7 +42,7 @@ def attrition_features(employees: DataFrame, departments: DataFrame, as_of) -> D
                     percent_rank_col(F.col("n_before"), F.col("n_group")).alias("salary_percentile"),
                     F.when(F.col("_dept_avg") > 0, F.col("salary").cast("double") / F.col("_dept_avg"))
                      .otherwise(F.lit(1.0)).alias("salary_ratio"),
-                    F.col("department_id").cast("double").alias("department_code"),
+                    F.pmod(F.xxhash64("department_id"), F.lit(DEPARTMENT_CODES)).cast("double").alias("department_code"),
                     F.when(is_active(), 0.0).otherwise(1.0).alias("label"),
                     (F.pmod(F.xxhash64("employee_id"), F.lit(HOLDOUT_BUCKETS)) == 0).alias("is_holdout")))
 

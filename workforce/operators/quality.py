@@ -152,16 +152,21 @@ def all_violations(tables: dict[str, DataFrame], names: list[str] | None = None)
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def passing_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
-    """The rows of one table that none of the four checks names.
+def new_violations(before: dict[str, DataFrame], after: dict[str, DataFrame], table: str, checks) -> DataFrame:
+    """Violations of a changed table that the table before the change did not have.
 
-    Violations are keyed by record id, so the rows are kept with a
-    null-safe anti-join against the (small) set of violating ids.
+    ``checks(tables, table)`` gives the violations of one version. One that
+    both versions have still counts as new if the row's value in that column
+    is another one now.
     """
-    key = KEYS[table]
-    bad = all_violations(tables, [table]).select(F.col("record_id").alias("_rid")).distinct()
-    df = tables[table]
-    return df.join(bad, df[key].eqNullSafe(bad["_rid"]), "left_anti")
+    def with_values(tables):
+        df, found = tables[table], checks(tables, table)
+        values = F.create_map(*[x for c in df.columns for x in (F.lit(c), F.col(c).cast("string"))])
+        rows = df.select(F.col(KEYS[table]).cast("bigint").alias("_key"), values.alias("_values"))
+        return (found.join(rows, found["record_id"].eqNullSafe(rows["_key"]))
+                .select(*found.columns, F.col("_values")[F.col("column_name")].alias("_value")))
+
+    return with_values(after).subtract(with_values(before)).drop("_value").distinct()
 
 
 def data_quality_scorecard(tables: dict[str, DataFrame]) -> DataFrame:

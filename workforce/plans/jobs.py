@@ -17,8 +17,7 @@ from workforce.functions.expressions import audit_value, null_as_zero_differs
 from workforce.operators import compensation, feed
 from workforce.operators.audit import (AUDIT_COLUMNS, DEFAULT_MODIFIED_BY, DEFAULT_MODIFIED_DATE,
                                        number_audit_rows, salary_audit_log)
-from workforce.operators.quality import (check_foreign_keys, check_not_null, check_unique,
-                                         check_value_limits, passing_rows)
+from workforce.operators.quality import all_violations, new_violations, row_checks
 from workforce.operators.sequence import global_positions
 from workforce.plans import month_close
 from workforce.plans.reports import (AS_OF, RAISE_CAP, RAISE_PCT, TIERED_CAP, TIERED_PCT,
@@ -31,7 +30,7 @@ from workforce.sources.tables import (append_table, read_payroll_layout, read_ta
                                       table_path, update_where, write_payroll, write_staged)
 from workforce.streaming import employee_feed, payroll_totals
 
-FIRST_AUDIT_ID = 1001
+FIRST_AUDIT_ID = 1
 
 
 class ValidationFailed(ValueError):
@@ -69,21 +68,19 @@ def employee_change_merge(spark, data_dir):
 
 # Audited raises.
 
-def validate_employees(df: DataFrame) -> int:
-    """Required-column, width and overflow violations of an employee table."""
-    return check_not_null(df, "employees").unionByName(check_value_limits(df, "employees")).count()
-
-
 def audited_change(spark: SparkSession, before: DataFrame, after: DataFrame, out_dir: str,
                    modified_by: str, modified_date, first_audit_id: int) -> DataFrame:
     """Validate, then publish the new employee table and its audit rows by one commit.
 
+    NULLs in required columns, over-wide texts and too large amounts stop the
+    job only if ``before`` did not have them.
     ``out_dir`` may hold earlier changes: audit ids continue from the largest
     stored one, else start at ``first_audit_id``. Returns the new audit rows.
     """
-    bad = validate_employees(after)
+    bad = new_violations({"employees": before}, {"employees": after}, "employees",
+                         lambda tables, table: row_checks(tables[table], table)).count()
     if bad:
-        raise ValidationFailed(f"{bad} violations in the new employee table; nothing written")
+        raise ValidationFailed(f"{bad} new violations in the changed employee table; nothing written")
     store = BatchStore(spark, out_dir)
     log = store.every("audit_log")
     if log is not None:
@@ -169,23 +166,27 @@ def per_statement_audit_replay_job(spark, data_dir):
 
 # Checked write and appends.
 
-def write_checked(spark: SparkSession, df: DataFrame, departments: DataFrame, path: str) -> DataFrame:
-    """Write an employee table only if all four integrity checks pass."""
-    bad = (check_not_null(df, "employees").unionByName(check_unique(df, "employees"))
-           .unionByName(check_foreign_keys(df, "employees", {"departments": departments}))
-           .unionByName(check_value_limits(df, "employees")).count())
+def write_checked(spark: SparkSession, before: DataFrame, after: DataFrame, departments: DataFrame,
+                  path: str) -> DataFrame:
+    """Write a changed employee table only if the change breaks no integrity check.
+
+    Faults that the table before the change already has don't stop the
+    write, and their rows are written like all others.
+    """
+    bad = new_violations({"employees": before, "departments": departments},
+                         {"employees": after, "departments": departments}, "employees",
+                         lambda tables, table: all_violations(tables, [table])).count()
     if bad:
-        raise ValidationFailed(f"{bad} integrity violations; nothing written to {path}")
-    write_staged(spark, df, path)
+        raise ValidationFailed(f"{bad} new integrity violations; nothing written to {path}")
+    write_staged(spark, after, path)
     return read_table(spark, path, "employees")
 
 
 def checked_write(spark, data_dir):
-    """Raise the staff that pass the integrity checks, then write it checked."""
+    """Raise all staff, then write the table if the raise breaks no check."""
     t = read_tables(spark, data_dir, "employees", "departments")
-    emp = passing_rows(t, "employees")
-    raised = compensation.adjust_salaries(emp, RAISE_PCT, max_adjustment=RAISE_CAP)
-    return write_checked(spark, raised, t["departments"],
+    raised = compensation.adjust_salaries(t["employees"], RAISE_PCT, max_adjustment=RAISE_CAP)
+    return write_checked(spark, t["employees"], raised, t["departments"],
                          join_path(fresh_dir(spark, "checked-write"), "employees"))
 
 
