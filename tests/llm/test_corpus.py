@@ -162,7 +162,8 @@ def test_sketches_never_show_more_differences_than_there_are():
         assert min(own, 100) <= different <= 2 * own
 
 
-def test_near_copies_match_all_pairs(spark, docs, empty):
+def test_near_copies_match_all_pairs(spark, docs, empty, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CELL", 16)  # large groups span several cells
     base = prose(77, 150)  # a large group whose members differ from the base by one to forty words
     rng = np.random.default_rng(4)
     family = []

@@ -10,26 +10,24 @@ Points come in order of time and stop at a horizon, so a text costs about
 as many steps as it has shingles and components.
 
 Signatures are cut into bands, and texts that agree in a whole band share a
-bucket. A bucket is not compared all against all: its members are compared
-with one of them, and links are joined to components. Members apart from
-their bucket's largest component meet another of its members, as long as
-that joins most of them. Of the rest, a text drops out if too few of its
-shingles occur in any other text left for it to be similar to one. The few
-that remain meet all members of other components, until each bucket is one
-component or no pair is left that could join two. Odd sketches rule out most
-of these pairs: a text's sketch holds the parity of its shingles in each of
-1024 slots, and two texts differ in at least as many shingles as slots.
-Each comparison of the others measures the exact overlap of the two multisets.
+bucket. Its members are compared with one of them, and links are joined to
+components. Members apart from their bucket's largest component meet another
+of its members, as long as that joins most of them. The rest are compared in
+cells of bounded size by odd sketches: a text's sketch holds the parity of its
+shingles in each of 1024 slots, and two texts differ in at least as many
+shingles as slots. Each text first meets its least different partner of
+another component, then all that the sketches can't rule out. A link always
+rests on the exact overlap of the two multisets.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workforce.llm.common import column, stored
@@ -38,6 +36,7 @@ from workforce.llm.shingles import chunks, mixed, shingle_counts, word_hashes
 BANDS, ROWS = 32, 6  # a pair at similarity 0.8 misses every band once in 16,000 times
 SIMILARITY = 0.8
 SKETCH = 16  # numbers of 64 slots
+CELL = 4096  # texts that one task compares with each other
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -124,7 +123,8 @@ def _multisets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node").slice(first, n),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(elements.view(np.int64))),
-                 pa.StructArray.from_arrays([pa.array(part) for part in sketch.T], [f"s{i}" for i in range(SKETCH)])],
+                 pa.ListArray.from_arrays(pa.array(np.arange(0, n * SKETCH + 1, SKETCH, dtype=np.int32)),
+                                          pa.array(sketch.ravel()))],
                 ["node", "elements", "sketch"])
 
 
@@ -169,81 +169,123 @@ def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("label", F.coalesce("label", "node")))
 
 
+def _candidates(similarity: float, nearest: bool) -> Callable[[pa.Table], pa.Table]:
+    """Finds a cell's pairs of different components that their sketches allow to be similar.
+
+    One text of each pair is marked ``apart``. With ``nearest``, each of
+    these has only its least different partner.
+    """
+    def pairs(cell: pa.Table) -> pa.Table:
+        node, label, size = (cell.column(c).to_numpy() for c in ("node", "label", "shingles"))
+        sketch = cell.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH)
+        apart = np.flatnonzero(cell.column("apart").to_numpy())
+        found = [np.zeros((2, 0), np.int64)]
+        for rows in np.array_split(apart, len(apart) * len(node) // 1_000_000 + 1):
+            if not len(rows):
+                continue
+            different = np.zeros((len(rows), len(node)), np.uint16)
+            for s in range(SKETCH):
+                different += np.bitwise_count(sketch[rows, s][:, None] ^ sketch[:, s])
+            sizes = size[rows][:, None]
+            share = np.maximum(different, np.abs(sizes - size)) / (sizes + size)
+            share[label[rows][:, None] == label] = np.inf
+            able = share <= (1 - similarity) / (1 + similarity) + 1e-9
+            if nearest:
+                able &= np.arange(len(node)) == share.argmin(axis=1)[:, None]
+            x, y = np.nonzero(able)
+            found.append(np.stack((node[rows[x]], node[y])))
+        both = np.concatenate(found, axis=1)
+        return pa.table({"a": both.min(axis=0), "b": both.max(axis=0)})
+    return pairs
+
+
+def _cells(here: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Members of each bucket dealt to cells, so that each pair with a member ``apart`` meets in one.
+
+    A bucket of up to ``CELL`` members is one cell. A larger one is cut into
+    blocks, those apart first, and each block of these meets every block.
+    """
+    blocks = lambda n: F.ceil(n / F.lit(CELL))
+    small = F.col("total") <= CELL
+    sizes = sizes.select("bucket", F.when(small, 1).otherwise(blocks(F.col("others"))).alias("first"),
+                         F.when(small, 0).otherwise(blocks(F.col("total") - F.col("others"))).alias("rest"))
+    turn = F.xxhash64("node")
+    block = (F.when(F.col("apart") | (F.col("rest") == 0), F.pmod(turn, "first"))
+             .otherwise(F.col("first") + F.pmod(turn, F.greatest("rest", F.lit(1)))))
+    meets = F.when(F.col("apart"), F.col("first") + F.col("rest")).otherwise(F.col("first"))
+    return (here.join(sizes, "bucket").withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), meets - 1)))
+            .select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                    "node", "label", "shingles", "sketch",
+                    (F.col("apart") & (F.col("block") == F.least("block", "other"))).alias("apart")))
+
+
 def _link_similar(nodes: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Labels of all nodes that are linked to another one."""
-    member = ["node", "shingles", "shared"]
-    entries = nodes.where("shingles > 0").select(
-        "node", "shingles", F.col("shingles").alias("shared"), F.explode("bands").alias("bucket"))
+    entries = nodes.where("shingles > 0").select("node", "shingles", F.explode("bands").alias("bucket"))
     shared = (entries.groupBy("bucket")
-              .agg(F.min(F.struct(*member)).alias("pivot"), F.max("node").alias("last"))
+              .agg(F.min(F.struct("node", "shingles")).alias("pivot"), F.max("node").alias("last"))
               .where("last > pivot.node").drop("last"))
     met = stored(entries.join(shared, "bucket"), "bucket-members")
     wanted = met.select("node").distinct().join(nodes.select("node", "doc_id", "text_hash"), "node")
     texts = _identified(docs)
     found = texts.join(wanted, _same_document(texts, wanted)).select("node", "text")
-    sketch = ", ".join(f"s{i}: long" for i in range(SKETCH))
-    elements = stored(found.mapInArrow(_multisets, f"node long, elements array<long>, sketch struct<{sketch}>")
+    elements = stored(found.mapInArrow(_multisets, "node long, elements array<long>, sketch array<long>")
                       .groupBy("node").agg(F.first("elements").alias("elements"), F.first("sketch").alias("sketch")),
                       "shingle-multisets")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (``node``, ``pivot``) whose multisets are similar enough."""
-        least = F.lit(similarity / (1 + similarity)) * (F.col("shingles") + F.col("pivot.shingles"))
-        able = F.least("shingles", "pivot.shingles", "shared", "pivot.shared") >= least - 1e-6
-        pairs = pairs.where(able).select(F.least("node", "pivot.node").alias("a"),
-                                         F.greatest("node", "pivot.node").alias("b")).where("a < b").distinct()
+        """The pairs (``a``, ``b``) whose multisets are similar enough."""
         left = elements.select(F.col("node").alias("a"), F.col("elements").alias("x"))
         right = elements.select(F.col("node").alias("b"), F.col("elements").alias("y"))
         common = F.size(F.array_intersect("x", "y"))
-        return (pairs.join(left, "a").join(right, "b")
+        return (pairs.distinct().join(left, "a").join(right, "b")
                 .where(common >= F.lit(similarity) * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
-    def different() -> Column:
-        """The least number of elements that only one text of a pair (``node``, ``pivot``) has."""
-        return sum(F.bit_count(F.col(f"sketch.s{i}").bitwiseXOR(F.col(f"pivot.sketch.s{i}"))) for i in range(SKETCH))
+    def with_pivot(members: DataFrame) -> DataFrame:
+        """Each member with its ``pivot``, if their sizes allow them to be similar."""
+        able = (F.least("shingles", "pivot.shingles") >= F.lit(similarity) * F.greatest("shingles", "pivot.shingles") - 1e-6)
+        return (members.where(able & (F.col("node") != F.col("pivot.node")))
+                .select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")))
 
     def joined(labels: DataFrame, pairs: DataFrame) -> DataFrame:
         """The labels after joining the components that similar pairs link."""
-        old = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
-        return stored(components(linked(pairs).union(old)), "labels")
-
-    def shared_elements(members: DataFrame) -> DataFrame:
-        """Set ``shared`` to how many elements of a node others have, which no overlap can exceed."""
-        owned = elements.join(members.select("node").distinct(), "node").select("node", F.explode("elements").alias("element"))
-        common = owned.groupBy("element").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
-        counts = owned.join(common.select("element"), "element").groupBy("node").agg(F.count("*").alias("shared"))
-        return members.drop("shared").join(counts, "node").where(F.col("shared") >= F.lit(similarity) * F.col("shingles"))
-
-    most_different = F.lit((1 - similarity) / (1 + similarity)) * (F.col("shingles") + F.col("pivot.shingles")) + 1e-6
-    labels = stored(components(linked(met)), "labels")
-    members = met.where("node != pivot.node").select("bucket", *member)
-    turn, before, pivots = 0, None, 0
+        links = stored(linked(pairs), "links")
+        ends = (_labelled(links.select(F.col("a").alias("node"), "b"), labels)
+                .select(F.col("b").alias("node"), F.col("label").alias("a")))
+        merged = components(_labelled(ends, labels).select("a", F.col("label").alias("b")))
+        merged = stored(merged.select(F.col("node").alias("old"), F.col("label").alias("new")), "merged-labels")
+        single = merged.join(labels, merged["old"] == labels["node"], "left_anti").select("old", "new")
+        return stored(labels.join(merged, labels["label"] == merged["old"], "left")
+                      .select("node", F.coalesce("new", "label").alias("label"))
+                      .union(single), "labels")
+
+    labels = stored(components(linked(with_pivot(met))), "labels")
+    members, before, nearest = met.select("bucket", "node", "shingles"), None, None
     while True:
         here = _labelled(members, labels)
         sizes = here.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-        several = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "label"))["label"].alias("main"),
-                                               F.count("*").alias("labels")).where("labels > 1"))
-        here = stored(here.join(several.select("bucket", "main"), "bucket"), "bucket-members")
-        apart, turn = here.where("label != main").count(), turn + 1
+        several = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("total"))
+                   .where("total > main.n")
+                   .select("bucket", F.col("main.label").alias("main"), "total", (F.col("total") - F.col("main.n")).alias("others")))
+        several = stored(several, "open-buckets")
+        here = stored(here.join(several.select("bucket", "main"), "bucket")
+                      .withColumn("apart", F.col("label") != F.col("main")).drop("main"), "bucket-members")
+        members = here.select("bucket", "node", "shingles")
+        apart = here.where("apart").count()
         if not apart:
             return labels
-        one = F.struct(F.xxhash64("node", F.lit(turn)), *member, "label")
-        if not pivots and (before is None or 2 * apart < before):
-            chosen = here.where("label = main").groupBy("bucket").agg(F.min(one).alias("pivot"))
-            labels = joined(labels, here.where("label != main").join(chosen, "bucket"))
-            members, before = here.select("bucket", *member), apart
-        elif not pivots:
-            members = shared_elements(here.select("bucket", *member)).join(elements.select("node", "sketch"), "node")
-            member, pivots = [*member, "sketch"], 4
-            members = stored(members.select("bucket", *member), "bucket-members")
-        else:
-            chosen = stored(here.where("label != main").groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(pivots)).alias("part"))
-                            .agg(F.min(one).alias("pivot")).drop("part"), "bucket-pivots")
-            labels = joined(labels, here.join(chosen, "bucket").where("label != pivot.label")
-                            .where(different() <= most_different))
-            members = here.select("bucket", *member).join(
-                chosen.select("bucket", F.col("pivot.node").alias("node")), ["bucket", "node"], "left_anti")
-            pivots *= 8
+        if nearest is None and (before is None or 2 * apart < before):
+            one = F.struct(F.xxhash64("node", F.lit(apart)), "node", "shingles")
+            chosen = here.where("not apart").groupBy("bucket").agg(F.min(one).alias("pivot"))
+            labels, before = joined(labels, with_pivot(here.where("apart").join(chosen, "bucket"))), apart
+            continue
+        nearest = nearest is None
+        cells = _cells(here.join(elements.select("node", "sketch"), "node"), several)
+        labels = joined(labels, cells.groupBy("bucket", "i", "j").applyInArrow(
+            _candidates(similarity, nearest), "a long, b long"))
+        if not nearest:
+            return labels
 
 
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
