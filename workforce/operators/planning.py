@@ -198,6 +198,33 @@ def retention_risk_summary(employees: DataFrame, departments: DataFrame,
                  money_mean(F.col("salary")).alias("avg_salary")))
 
 
+def retention_risk_backtest(employees: DataFrame, departments: DataFrame, later: DataFrame,
+                            as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How many employees of each retention risk label are gone or inactive in a ``later`` table."""
+    stays = later.where(is_active()).select("employee_id", F.lit(True).alias("stays")).distinct()
+    return (retention_risk(employees, departments, as_of).select("employee_id", "retention_risk")
+            .join(stays, "employee_id", "left").groupBy("retention_risk")
+            .agg(F.count("*").alias("employees"), F.count_if(F.col("stays").isNull()).alias("leavers"))
+            .withColumn("leaving_rate", F.col("leavers") / F.col("employees")))
+
+
+def pay_equity_review(employees: DataFrame, departments: DataFrame, as_of=DEFAULT_AS_OF, gap_pct=20) -> DataFrame:
+    """Active employees' salaries against their department's straight line of salary over tenure.
+
+    Without different tenures in a department, its mean salary is expected.
+    """
+    paid = (_population(employees, departments).where("salary > 0")
+            .select("employee_id", "department_id",
+                    (F.lit(as_of.year) - F.year("hire_date")).cast("int").alias("tenure_years"), "salary"))
+    pay, years = F.col("salary").cast("double"), F.col("tenure_years").cast("double")
+    lines = paid.groupBy("department_id").agg(
+        F.avg(pay).alias("mean_pay"), F.avg(years).alias("mean_years"), F.regr_slope(pay, years).alias("slope"))
+    expected = F.col("mean_pay") + F.coalesce("slope", F.lit(0.0)) * (years - F.col("mean_years"))
+    return (paid.join(lines, "department_id").withColumn("expected_salary", expected)
+            .select("employee_id", "department_id", "tenure_years", "salary", "expected_salary",
+                    (F.col("expected_salary") - pay > F.col("expected_salary") * F.lit(float(gap_pct) / 100)).alias("underpaid")))
+
+
 def department_salary_quantiles(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Exact lower-nearest-rank quartiles and median of active salaries."""
     pop = _population(employees, departments)

@@ -64,6 +64,17 @@ def employee_lookup(employees: DataFrame, last_name: str, first_name: str,
     return employees.where(cond)
 
 
+def department_lookup(departments: DataFrame, department_name: str | None) -> DataFrame:
+    """All departments of a name, ignoring case and trailing spaces; leading ones count."""
+    wanted = F.upper(F.rtrim(F.lit(department_name).cast("string")))
+    return departments.where(F.upper(F.rtrim(F.col("department_name"))) == wanted)
+
+
+def employees_by_id(employees: DataFrame, employee_ids: list[int | None]) -> DataFrame:
+    """The employees with the given ids, inactive included; unknown and missing ids give no row."""
+    return employees.where(F.col("employee_id").isin([i for i in employee_ids if i is not None]))
+
+
 def _month_lines(payroll: DataFrame, report_month) -> DataFrame:
     return unique_lines(payroll.where(in_month(F.col("pay_date"), report_month)), *LINE_COLUMNS)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.functions.expressions import audit_value, null_as_zero_differs
-from workforce.operators import compensation, feed
+from workforce.operators import compensation, feed, planning
 from workforce.operators.audit import (AUDIT_COLUMNS, DEFAULT_MODIFIED_BY, DEFAULT_MODIFIED_DATE,
                                        number_audit_rows, salary_audit_log)
 from workforce.operators.quality import all_violations, new_violations, row_checks
@@ -22,7 +22,7 @@ from workforce.operators.sequence import global_positions
 from workforce.plans import month_close
 from workforce.plans.reports import (AS_OF, RAISE_CAP, RAISE_PCT, TIERED_CAP, TIERED_PCT,
                                      TIERED_TENURE)
-from workforce.schemas import HR_TABLES
+from workforce.schemas import HR_TABLES, MONEY
 from workforce.session import checkpoint_root, fresh_dir, join_path
 from workforce.sources.batches import BatchStore
 from workforce.sources import loading, snapshots
@@ -108,6 +108,80 @@ def audited_enhanced_adjustment(spark, data_dir):
                           DEFAULT_MODIFIED_BY, DEFAULT_MODIFIED_DATE, FIRST_AUDIT_ID)
 
 
+def write_budgeted_raise(spark: SparkSession, employees: DataFrame, departments: DataFrame, pct,
+                         out_dir: str) -> DataFrame:
+    """Raise active staff where the department's budget allows it; one row per department.
+
+    The new employee table and its audit rows are published together in ``out_dir``.
+    """
+    tested = planning.budget_compliance(employees, departments, pct).select("department_id", "is_within_budget")
+    passing = tested.where("is_within_budget = 1").select("department_id", F.lit(True).alias("passes"))
+    raised = F.when(F.col("passes"), compensation.adjusted_salary(pct)).otherwise(F.col("salary"))
+    after = (employees.join(passing, "department_id", "left").withColumn("salary", raised.cast(MONEY))
+             .select(employees.columns))
+    audited_change(spark, employees, after, out_dir, None, None, FIRST_AUDIT_ID)
+    written = BatchStore(spark, out_dir).latest("employees").select("employee_id", F.col("salary").alias("new_salary"))
+    active = F.coalesce("is_active", F.lit(False))
+    totals = employees.join(written, "employee_id").groupBy("department_id").agg(
+        F.count_if(F.col("salary") != F.col("new_salary")).alias("employees_raised"),
+        F.sum(F.when(active, F.col("salary"))).alias("total_before"),
+        F.sum(F.when(active, F.col("new_salary"))).alias("total_after"))
+    none = F.lit(0)
+    return (departments.join(tested, "department_id").join(totals, "department_id", "left")
+            .select("department_id", "budget", "is_within_budget",
+                    F.coalesce("employees_raised", none.cast("long")).alias("employees_raised"),
+                    *[F.coalesce(F.col(c), none).cast("decimal(38,2)").alias(c) for c in ("total_before", "total_after")]))
+
+
+def budgeted_raise(spark, data_dir):
+    t = read_tables(spark, data_dir, "employees", "departments")
+    return write_budgeted_raise(spark, t["employees"], t["departments"], RAISE_PCT, fresh_dir(spark, "budgeted-raise"))
+
+
+# Monthly update of the employee master.
+
+def update_master_by_month(spark: SparkSession, employees: DataFrame, updates: DataFrame, departments: DataFrame,
+                           out_dir: str) -> DataFrame:
+    """Apply the feed one month of arrival after the other; returns the whole audit log.
+
+    A run covers all events received up to its month's end, so late events
+    never undo newer changes. Its master, audit rows and month are published
+    by one commit; after a stop, a further call goes on with the next month.
+    """
+    store = BatchStore(spark, out_dir)
+    month = F.trunc(F.col("received_at"), "month")
+    months = [r[0] for r in updates.select(month.alias("m")).where("m is not null").distinct().orderBy("m").collect()]
+    runs = store.every("runs")
+    done = runs.agg(F.max("run_month").cast("date")).first()[0] if runs is not None else None
+    before = employees
+    if done is not None:
+        stored = store.every("employees")
+        before = employees.limit(0) if stored is None else stored.where(F.col("run_month") == F.lit(done))
+    for run_month in [m for m in months if done is None or m > done]:
+        log = store.every("audit_log")
+        last_id, last_time = log.agg(F.max("audit_id"), F.max("modified_date")).first() if log is not None else (None, None)
+        now = spark.range(1).select(F.greatest(F.current_timestamp(), F.lit(last_time).cast("timestamp"))).first()[0]
+        label = F.lit(run_month).alias("run_month")
+        after = feed.employee_change_merge(employees, updates.where(month <= F.lit(run_month)), departments)
+        after = store.write(after.select("*", label), "employees", "run_month")
+        rows = number_audit_rows(salary_audit_log(before, after, None, now), (last_id or FIRST_AUDIT_ID - 1) + 1)
+        store.write(rows.select("*", label), "audit_log", "run_month")
+        store.write(spark.range(1).select("id", label), "runs", "run_month")
+        store.commit()
+        before = after
+    log = store.every("audit_log")
+    if log is None:
+        log = number_audit_rows(salary_audit_log(employees.limit(0), employees.limit(0)), FIRST_AUDIT_ID).withColumn(
+            "run_month", F.lit(None))
+    return log.select("audit_id", F.col("run_month").cast("date").alias("run_month"), *AUDIT_COLUMNS)
+
+
+def monthly_master_update(spark, data_dir):
+    t = read_tables(spark, data_dir, "employees", "employee_updates", "departments")
+    return update_master_by_month(spark, t["employees"], t["employee_updates"], t["departments"],
+                                  fresh_dir(spark, "monthly-master"))
+
+
 # Per-statement audit of a sequence of raises.
 
 def per_statement_audit_replay(employees: DataFrame, calls: list[dict]) -> DataFrame:

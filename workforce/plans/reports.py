@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workforce.operators import compensation, feed, payroll, planning, quality, reports
+from workforce.operators import compensation, feed, groups, payroll, planning, quality, reports
 from workforce.operators.audit import DEFAULT_MODIFIED_BY, DEFAULT_MODIFIED_DATE, salary_audit_log
 from workforce.sources.tables import read_tables
 
@@ -138,6 +138,29 @@ def retention_risk_summary(spark, data_dir):
     return planning.retention_risk_summary(t["employees"], t["departments"], AS_OF)
 
 
+def retention_risk_backtest(spark, data_dir):
+    later = employee_change_merge_view(spark, data_dir)
+    t = _t(spark, data_dir, "employees", "departments")
+    return planning.retention_risk_backtest(t["employees"], t["departments"], later, AS_OF)
+
+
+def pay_equity_review(spark, data_dir):
+    t = _t(spark, data_dir, "employees", "departments")
+    return planning.pay_equity_review(t["employees"], t["departments"], AS_OF)
+
+
+def duplicate_person_groups(spark, data_dir):
+    return groups.duplicate_person_groups(_t(spark, data_dir, "employees")["employees"])
+
+
+def department_lookup(spark, data_dir, department_name="Field Operations"):
+    return reports.department_lookup(_t(spark, data_dir, "departments")["departments"], department_name)
+
+
+def employee_by_id(spark, data_dir, employee_ids=(1,)):
+    return reports.employees_by_id(_t(spark, data_dir, "employees")["employees"], employee_ids)
+
+
 def department_salary_quantiles(spark, data_dir):
     t = _t(spark, data_dir, "employees", "departments")
     return planning.department_salary_quantiles(t["employees"], t["departments"])
