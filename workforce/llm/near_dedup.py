@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from workforce.llm.common import column, stored
 from workforce.llm.shingles import chunks, mixed, shingle_counts, word_hashes
+from workforce.operators.groups import components
 
 BANDS, ROWS = 32, 6  # a pair at similarity 0.8 misses every band once in 16,000 times
 SIMILARITY = 0.8
@@ -137,33 +138,6 @@ def _same_document(a: DataFrame, b: DataFrame):
     return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_hash"] == b["text_hash"])
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with the least node of its component as ``label``.
-
-    ``links`` has columns ``a`` and ``b``. Stars are contracted in turns:
-    larger neighbours move to the least neighbour, then smaller ones do,
-    until the links no longer change. Each turn only takes minima by node.
-    """
-    def fingerprint(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    edges = stored(edges, "links")
-    seen = None
-    while (now := fingerprint(edges)) != seen:
-        seen = now
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = stored(large.union(edges.join(least, "a").where("m < b").select("a", F.col("m").alias("b")))
-                       .union(edges.join(least, "a").where("m = b").select("a", "b")).distinct(), "links")
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = stored(small.union(least.select("a", F.col("m").alias("b"))).distinct(), "links")
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).union(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())
-
-
 def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
     return (members.join(labels, "node", "left")
             .withColumn("label", F.coalesce("label", "node")))
