@@ -199,7 +199,6 @@ def test_packing_is_whole_and_tight(docs, empty):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     rows = packing.pack(docs, tokenizer_file(), capacity=256, partition_pieces=16, with_ids=True).collect()
     expected = Counter((r[0], tuple(tokenizer.encode(r[1] or "", add_special_tokens=False).ids + [0])) for r in sample_rows())
     pieces = Counter()
@@ -226,6 +225,22 @@ def test_packing_is_whole_and_tight(docs, empty):
     assert packing.pack(empty, tokenizer_file()).count() == 0
 
 
+def test_special_tokens_and_long_white_space_have_the_ids_of_the_vocabulary(spark):
+    from tokenizers import Tokenizer
+
+    # Made-up texts: a special token inside prose, and more white space than a backtracking split takes.
+    texts = ["one<|endoftext|> two", "<|endoftext|>", "a" + " " * 1_100_000 + "b", "\n" * 1_100_000]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    expected = {i: tokenizer.encode(text, add_special_tokens=False).ids + [0] for i, text in enumerate(texts)}
+    assert 50256 in expected[0]
+    rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer_file(), with_ids=True).collect()
+    got = defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r["doc_id"], r["piece"])):
+        assert r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes())
+        got[r["doc_id"]] += r["ids"]
+    assert got == expected
+
+
 def test_bounds_never_exceed_a_packing():
     rng = np.random.default_rng(1)
     for top in (30, 60, 100):

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,17 @@ PIECE = "uid long, doc_id long, piece int, start long, length long, ids_crc32 lo
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The pattern that splits text before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White-space characters in a row that the fast encoder is not given.
+LONG_SPACE = 10_000
 
 
-def load_encoding(vocabulary: str):
-    """An encoder for a byte-level BPE vocabulary given as the text of its JSON file.
+def load_encoding(vocabulary: str) -> Callable[[str], list[int]]:
+    """A function from text to ids for a byte-level BPE vocabulary given as the text of its JSON file.
 
-    It yields the ids that the ``tokenizers`` library yields for the same
-    file, several times faster. Special tokens written in a text are text.
+    The ids are those of the ``tokenizers`` library at its defaults, so a
+    special token written in a text has its own id. Most texts get them from
+    ``tiktoken``, several times faster. It knows no special tokens here and
+    fails on very long runs of white space, so texts with either don't.
     """
     import tiktoken
 
@@ -47,7 +52,21 @@ def load_encoding(vocabulary: str):
     special = {t["content"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items()
              if token not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    long_space = re.compile(rf"\s{{{LONG_SPACE}}}")
+
+    @functools.cache
+    def whole():
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(vocabulary)
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in special) or (len(text) >= LONG_SPACE and long_space.search(text)):
+            return whole().encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def cut(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, with_ids: bool) -> DataFrame:
@@ -61,12 +80,12 @@ def cut(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, with_i
     schema = PIECE.replace("uid long, ", "") + (", ids array<int>" if with_ids else "")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(vocabulary.value)
+        encode = load_encoding(vocabulary.value)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 rows = []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    ids = np.array(encoding.encode_ordinary(text.as_py() or "") + [end_id], "<u4")
+                    ids = np.array(encode(text.as_py() or "") + [end_id], "<u4")
                     cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                         row = (doc_id, k, a, b - a, zlib.crc32(ids[a:b]))
