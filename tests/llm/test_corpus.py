@@ -307,6 +307,21 @@ def test_licences_are_found_and_named(spark, empty):
     assert licence_scan.licence_notices(empty).count() == 0
 
 
+def test_wrapped_notices_and_reserved_rights_are_found(spark):
+    # Made-up source files with the usual notices in comments.
+    bsd = ("# Copyright 2020 Someone. All rights reserved.\n#\n# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions are met:\n#\nx = 1")
+    gpl = ("/*\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation, either version 3 of the License.\n */\nint x;")
+    rows = [(i, "\n".join(" ".join(prose(i + k, 12)) for k in (0, 500, 900)), "en", "s", None) for i in range(200)]
+    rows += [(900, bsd, "en", "s", None), (901, gpl, "en", "s", None), (902, "Some text.\nAll rights reserved.\nReleased under the MIT License.", "en", "s", None),
+             (903, "All seats are reserved and the rights of guests are known", "en", "s", None)] + [(904, bsd, "en", "s", None)] * 2
+    found = Counter((r["doc_id"], r["paragraph"], r["text"].count("\n") + 1, r["family"])
+                    for r in licence_scan.licence_notices(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert found == {(900, 0, 1, "All rights reserved"): 1, (900, 2, 2, "BSD"): 1, (901, 1, 3, "GPL"): 1, (902, 1, 1, "All rights reserved"): 1,
+                     (902, 2, 1, "MIT"): 1, (904, 0, 1, "All rights reserved"): 2, (904, 2, 2, "BSD"): 2}
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, scratch):
     folder = os.path.join(scratch, "corpus")
     docs.drop("a.b").write.parquet(f"{folder}/documents.parquet")

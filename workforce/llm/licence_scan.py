@@ -1,29 +1,37 @@
 """Find licence notices in documents and name their family.
 
-Each paragraph (line) is classified by a multinomial logistic regression
-over the words and word pairs of known notices, trained on variants of the
-notices against paragraphs of the corpus itself. The corpus paragraphs are
-the unknown class, and the score a notice must reach is set on paragraphs
-the training never saw. A prediction counts only if the paragraph also
-shares most of the words and pairs of one of its family's notices.
-
-Words that are common in the corpus are no feature. So a paragraph without
-any feature word has no evidence at all and is unknown without being
-scored, which spares almost every paragraph the model.
+A notice can be part of a paragraph or wrapped over several lines, so
+passages of neighbouring lines are classified as well as single lines, and
+of overlapping passages the one most like a known notice stays. The
+classifier is a multinomial logistic regression over the words and word
+pairs of known notices, trained on variants of the notices against lines of
+the corpus itself. The corpus lines are the
+unknown class, and the score a notice must reach is set on lines the
+training never saw. A prediction counts only if the passage also shares most of the words and pairs of one of its family's notices.
+
+Words that are common in the corpus are no feature. So a passage without any
+feature word has no evidence at all and is unknown without being scored,
+which spares almost every passage the model.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from workforce.llm.common import column, stored
+from workforce.llm.common import column, let, stored
 
 # Wording of common licence notices, by family.
 NOTICES = {
+    "All rights reserved": [
+        "All rights reserved",
+    ],
     "Apache": [
         "Licensed under the Apache License, Version 2.0",
         "You may not use this file except in compliance with the License. You may obtain a copy of the License at",
@@ -62,6 +70,10 @@ NOTICES = {
 UNKNOWN = "unknown"
 COMMON_SHARE = 0.01
 OVERLAP = 0.6
+# So many of a notice's words and pairs must be there, however short it is.
+LEAST_TERMS = 4
+# A passage ends with the line that brings it to the length of the longest notice.
+LONGEST = max(len(re.findall("[A-Za-z]+", notice)) for known in NOTICES.values() for notice in known)
 
 
 def terms(text: Column) -> Column:
@@ -77,6 +89,36 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("text").rlike("[A-Za-z]"))
 
 
+def passages(docs: DataFrame, evident: Callable[[Column], Column]) -> DataFrame:
+    """Runs of neighbouring lines that have evidence and could hold one notice.
+
+    A run has no line without letters, and the lines between its first
+    evident line and either end are fewer words than the longest notice.
+    ``row`` numbers the documents, ``first`` and ``last`` the lines.
+    """
+    lines = F.transform(F.split(column("text"), "\n"), lambda line: F.struct(
+        line.alias("text"), F.size(F.array_remove(F.split(line, "[^A-Za-z]+"), "")).alias("words"), evident(line).alias("evident")))
+    split = docs.where(evident(column("text"))).select(
+        F.monotonically_increasing_id().alias("row"), column("doc_id").alias("doc_id"), lines.alias("lines"))
+
+    def words(start: Column, length: Column) -> Column:
+        return F.aggregate(F.slice("lines", start + 1, length), F.lit(0), lambda n, line: n + line["words"])
+
+    def unbroken(start: Column, length: Column) -> Column:
+        return F.forall(F.slice("lines", start + 1, length), lambda line: line["words"] > 0)
+
+    at, first, last = F.col("at"), F.col("first"), F.col("last")
+    evident_lines = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.get("lines", i)["evident"])
+    firsts = F.filter(F.sequence(F.greatest(at - LONGEST, F.lit(0)), at), lambda i: unbroken(i, at - i) & (
+        words(i + 1, F.greatest(at - i - 1, F.lit(0))) < LONGEST) & ~F.exists(F.slice("lines", i + 1, at - i), lambda line: line["evident"]))
+    lasts = F.filter(F.sequence(at, F.least(at + LONGEST, F.size("lines") - 1)), lambda i: unbroken(at, i - at + 1) & (
+        words(first + 1, F.greatest(i - first - 1, F.lit(0))) < LONGEST))
+    runs = (split.withColumn("at", F.explode(evident_lines)).withColumn("first", F.explode(firsts))
+            .withColumn("last", F.explode(lasts)))
+    text = F.array_join(F.transform(F.slice("lines", first + 1, last - first + 1), lambda line: line["text"]), "\n")
+    return runs.select("row", "doc_id", "first", "last", text.alias("text"))
+
+
 def variants(notice: str) -> list[str]:
     """A notice as a whole and without some of its first or last words."""
     said = notice.split()
@@ -118,12 +160,18 @@ class LicenceModel:
         self.least = max(0.5, unseen.agg(F.expr("percentile_approx(probability, 0.999)")).first()[0] or 0.0)
 
     def overlap(self, family: str) -> Column:
-        """The largest share of a notice's terms that a paragraph has."""
-        shares = [F.size(F.array_intersect(F.col("terms"), wanted)) / F.size(wanted) for wanted in self.wanted[family]]
-        return F.greatest(*shares, F.lit(0.0))
+        """The largest share of a notice's terms that a passage has."""
+        def share(wanted: Column) -> Column:
+            return let(F.size(F.array_intersect(F.col("terms"), wanted)),
+                       lambda n: F.when(n >= LEAST_TERMS, n / F.size(wanted)).otherwise(0.0))
+
+        return F.greatest(*[share(wanted) for wanted in self.wanted[family]], F.lit(0.0))
 
     def has_notice(self) -> Column:
-        return F.greatest(*[self.overlap(f) for f in NOTICES]) >= OVERLAP
+        """Whether a line holds most of a notice or is itself mostly a piece of one."""
+        pieces = [F.size(F.array_intersect(F.col("terms"), wanted)) / F.size("terms")
+                  for known in self.wanted.values() for wanted in known]
+        return F.greatest(*[self.overlap(f) for f in NOTICES], *pieces) >= OVERLAP
 
     def _scored(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest family and its ``probability``."""
@@ -138,27 +186,35 @@ class LicenceModel:
         """Whether a text has any feature word."""
         return text.rlike(r"(?i)(?<![a-z])(?:" + "|".join(self.words) + r")(?![a-z])")
 
-    def find(self, rows: DataFrame) -> DataFrame:
-        """The paragraphs that are notices, with ``family``, ``probability`` and ``overlap``."""
-        scored = self._scored(rows.where(self.evidence(F.col("text"))).withColumn("terms", terms(F.col("text"))))
+    def find(self, docs: DataFrame) -> DataFrame:
+        """The passages that are notices, with ``family``, ``probability`` and ``overlap``."""
+        found = passages(docs, self.evidence).withColumn("terms", terms(F.col("text")))
+        scored = self._scored(found.where(F.greatest(*[self.overlap(f) for f in NOTICES]) >= OVERLAP))
         overlap = F.lit(0.0)
         for family in NOTICES:
             overlap = F.when(F.col("family") == family, self.overlap(family)).otherwise(overlap)
-        return (scored.withColumn("overlap", overlap)
-                .where((F.col("probability") >= self.least) & (F.col("overlap") >= OVERLAP)).drop("terms"))
+        notices = (scored.withColumn("overlap", overlap)
+                   .where((F.col("probability") >= self.least) & (F.col("overlap") >= OVERLAP)))
+        ranked = F.array_sort(F.collect_list(F.struct(
+            (-F.col("overlap")).alias("rank"), F.size("terms").alias("size"), "first", "last", "text", "family", "probability", "overlap")))
+        apart = F.aggregate("ranked", F.slice("ranked", 1, 0), lambda kept, new: F.when(
+            F.exists(kept, lambda old: (old["first"] <= new["last"]) & (new["first"] <= old["last"])), kept)
+            .otherwise(F.concat(kept, F.array(new))))
+        best = notices.groupBy("row", "doc_id").agg(ranked.alias("ranked")).select("doc_id", F.explode(apart).alias("notice"))
+        return best.select("doc_id", F.col("notice.first").alias("paragraph"), "notice.text", "notice.family",
+                           "notice.probability", "notice.overlap")
 
 
 def licence_notices(docs: DataFrame, sample_paragraphs: int = 5000, seed: int = 7) -> DataFrame:
     """Every licence notice in the documents.
 
-    Columns: ``doc_id``, ``paragraph`` (line number from 0), ``text``,
-    ``family``, ``probability`` and ``overlap``. The model's background is a
-    sample of about ``sample_paragraphs`` documents' paragraphs; all
-    paragraphs of all documents are scanned. Null and empty texts have no
-    notice, repeated rows give theirs each, and an empty table gives an
-    empty result.
+    Columns: ``doc_id``, ``paragraph`` (number of its first line, from 0),
+    ``text`` (all its lines), ``family``, ``probability`` and ``overlap``.
+    The model's background is a sample of about ``sample_paragraphs``
+    documents' lines; all lines of all documents are scanned. Null and empty
+    texts have no notice, repeated rows give theirs each, and an empty table
+    gives an empty result.
     """
     share = min(1.0, sample_paragraphs / max(docs.count(), 1))
     model = LicenceModel(paragraphs(docs.sample(share, seed)).select("text"))
-    likely = docs.where(model.evidence(column("text")))
-    return model.find(paragraphs(likely)).select("doc_id", "paragraph", "text", "family", "probability", "overlap")
+    return model.find(docs)
