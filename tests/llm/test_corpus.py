@@ -282,6 +282,15 @@ def test_page_text(spark):
     assert got == {1: body, 2: body, 3: "first own text", 4: "second own text", 5: "", 6: f"{shared} third", 7: ""}
 
 
+def test_repeated_pages_and_common_phrases_keep_their_text(spark):
+    menu, phrase = " ".join(prose(8, 12)), " ".join(prose(9, 9))
+    own = [f"{' '.join(prose(50 + i, 6))} {phrase if i < 9 else ''} {' '.join(prose(90 + i, 6))}".replace("  ", " ") for i in range(20)]
+    pages = [(i, f"http://a.example/{i}", f"<div>{menu}</div><div>{text}</div>") for i, text in enumerate(own)]
+    pages += [(100 + i, f"http://b.example/?from={i}", f"<p>{own[0]}</p><footer>{i}</footer>") for i in range(3)]
+    got = {r["page_id"]: r["text"] for r in page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == dict(enumerate(own)) | {100 + i: own[0] for i in range(3)}
+
+
 def test_quality_scores_generalise(spark, empty):
     rows, labels = [], []
     for i in range(900):

@@ -4,20 +4,23 @@ Markup settles most of a page: text inside an article is its content, and
 menus, headers, footers, adverts, forms, comments and the like outside or
 inside it are not. What no markup settles, the pages of the same host do.
 Their token streams outside articles are put into one suffix array per
-host; where suffixes of different pages begin alike for several tokens,
-the site repeats itself, and the tokens covered are boilerplate. Unique
-runs of unmarked text stay. Text inside an article stays even if other
-pages repeat it.
+host; where suffixes of many different pages begin alike for several
+tokens, the site repeats itself. Blocks that such tokens cover as a whole,
+and long runs of them, are boilerplate. Other unmarked text stays, ordinary
+phrases included. Many is the square root of the host's number of different
+pages, and two at least; the same page under several addresses is one page.
+Text inside an article stays even if other pages repeat it.
 
 Only equal beginnings of a set length matter, so the suffix array is never
 sorted deeper: suffixes are grouped by host and first tokens, each group
-keeps its least and greatest page, and a host with a third of all pages is
+counts its pages, and a host with a third of all pages is
 spread over as many tasks as any other rows.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -30,6 +33,8 @@ from pyspark.sql import functions as F
 from workforce.llm.common import column, stored
 
 SHARED_TOKENS = 8
+# Repeated tokens in a row that are boilerplate even inside a block with text of its own.
+LONG_RUN = 40
 # Elements without text of their own, or whose text is never part of an article.
 DROPPED = set("head title script style noscript template svg math iframe object canvas nav footer aside form "
               "button select textarea dialog menu".split())
@@ -119,42 +124,64 @@ def _host(url: str | None) -> str:
         return ""
 
 
+def _number(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def _suffix_keys(tokens: list[str]) -> list[int]:
     """A number for the first tokens of each suffix that is long enough."""
-    return [int.from_bytes(hashlib.blake2b(" ".join(tokens[i:i + SHARED_TOKENS]).encode("utf-8", "replace"),
-                                           digest_size=8).digest(), "little", signed=True)
-            for i in range(len(tokens) - SHARED_TOKENS + 1)]
+    return [_number(" ".join(tokens[i:i + SHARED_TOKENS])) for i in range(len(tokens) - SHARED_TOKENS + 1)]
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's settled text, its suffixes outside articles, and its open tokens with their places."""
+    """Each page's host, text in blocks, and suffixes outside articles.
+
+    ``places`` has the place of a block's first token in the tokens outside
+    articles, and null for blocks that stay. ``content`` is the same for
+    pages that say the same apart from dropped text.
+    """
     for batch in batches:
         for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-            hosts, texts, keys, tokens, places = [], [], [], [], []
+            hosts, contents, texts, places, keys = [], [], [], [], []
             for url, html in zip(part.column("url").to_pylist(), part.column("html").to_pylist()):
                 blocks = page_blocks(html or "")
-                content = [text for kind, text in blocks if kind == "content"]
-                outside = [(kind, token) for kind, text in blocks if kind != "content" for token in text.split(" ")]
-                unsettled = [] if content else [i for i, (kind, _) in enumerate(outside) if kind == "open"]
+                settled = any(kind == "content" for kind, _ in blocks)
+                said, starts, outside = [], [], []
+                for kind, text in blocks:
+                    if kind == "content" or (kind == "open" and not settled):
+                        said.append(text)
+                        starts.append(None if kind == "content" else len(outside))
+                    if kind != "content":
+                        outside += text.split(" ")
                 hosts.append(_host(url))
-                texts.append(" ".join(content))
-                keys.append(_suffix_keys([token for _, token in outside]))
-                tokens.append([outside[i][1] for i in unsettled])
-                places.append(unsettled)
+                contents.append(_number("\n".join(said)))
+                texts.append(said)
+                places.append(starts)
+                keys.append(_suffix_keys(outside))
             yield pa.RecordBatch.from_arrays(
-                [part.column("page_id"), part.column("url"), pa.array(hosts, pa.string()), pa.array(texts, pa.string()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(tokens, pa.list_(pa.string())),
-                 pa.array(places, pa.list_(pa.int32()))],
-                ["page_id", "url", "host", "text", "suffixes", "tokens", "places"])
+                [part.column("page_id"), part.column("url"), pa.array(hosts, pa.string()), pa.array(contents, pa.int64()),
+                 pa.array(texts, pa.list_(pa.string())), pa.array(places, pa.list_(pa.int32())), pa.array(keys, pa.list_(pa.int64()))],
+                ["page_id", "url", "host", "content", "blocks", "places", "suffixes"])
+
+
+def _own_text(text: str, start: int, covered: set[int]) -> str:
+    """A block without what the site repeats: all of it, or its long runs."""
+    tokens = text.split(" ")
+    kept: list[str] = []
+    for repeated, run in itertools.groupby(enumerate(tokens, start), lambda token: token[0] in covered):
+        said = [token for _, token in run]
+        if not repeated or len(said) < min(LONG_RUN, len(tokens)):
+            kept += said
+    return " ".join(kept)
 
 
-def _unique_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Open text without the tokens that shared suffixes cover."""
+def _unique_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for tokens, places, shared in zip(*(batch.column(c).to_pylist() for c in ("tokens", "places", "shared"))):
+        for blocks, places, shared in zip(*(batch.column(c).to_pylist() for c in ("blocks", "places", "shared"))):
             covered = {i + k for i in shared or [] for k in range(SHARED_TOKENS)}
-            texts.append(" ".join(token for token, i in zip(tokens, places) if i not in covered))
+            own = [text if start is None else _own_text(text, start, covered) for text, start in zip(blocks, places)]
+            texts.append(" ".join(text for text in own if text))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
@@ -169,15 +196,19 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     slim = pages.select(column("page_id").cast("long").alias("page_id"), column("url").alias("url"),
                         column("html").alias("html"))
-    parsed = stored(slim.mapInArrow(_parsed, "page_id long, url string, host string, text string, "
-                                             "suffixes array<long>, tokens array<string>, places array<int>")
+    parsed = stored(slim.mapInArrow(_parsed, "page_id long, url string, host string, content long, blocks array<string>, "
+                                             "places array<int>, suffixes array<long>")
                     .withColumn("row", F.monotonically_increasing_id()), "parsed-pages")
-    suffixes = parsed.select("row", "host", (F.size("tokens") > 0).alias("unsettled"), F.posexplode("suffixes").alias("at", "suffix"))
-    repeated = (suffixes.groupBy("host", "suffix").agg(F.min("row").alias("a"), F.max("row").alias("b"))
-                .where("a < b").select("host", "suffix"))
-    shared = (suffixes.where("unsettled").join(repeated, ["host", "suffix"])
+    is_open = F.exists("places", lambda place: place.isNotNull())
+    settled, unsettled = parsed.where(~is_open), parsed.where(is_open)
+    different = parsed.groupBy("host", "content").agg(F.min("row").alias("row"))
+    hosts = different.groupBy("host").agg(F.greatest(F.lit(2), F.ceil(F.sqrt(F.count("*")))).alias("many"))
+    recurring = (parsed.join(different.select("row"), "row", "left_semi")
+                 .select("host", F.explode(F.array_distinct("suffixes")).alias("suffix"))
+                 .groupBy("host", "suffix").agg(F.count("*").alias("pages")).where("pages > 1"))
+    shared = (unsettled.join(hosts, "host").select("row", "host", "many", F.posexplode("suffixes").alias("at", "suffix"))
+              .join(recurring, ["host", "suffix"]).where("pages >= many")
               .groupBy("row").agg(F.collect_list("at").alias("shared")))
-    settled, unsettled = parsed.where(F.size("tokens") == 0), parsed.where(F.size("tokens") > 0)
-    runs = (unsettled.join(shared, "row", "left").select("page_id", "url", "tokens", "places", "shared")
-            .mapInArrow(_unique_runs, "page_id long, url string, text string"))
-    return settled.select("page_id", "url", "text").unionByName(runs)
+    own = (unsettled.join(shared, "row", "left").select("page_id", "url", "blocks", "places", "shared")
+           .mapInArrow(_unique_text, "page_id long, url string, text string"))
+    return settled.select("page_id", "url", F.array_join("blocks", " ").alias("text")).unionByName(own)
