@@ -282,6 +282,17 @@ def test_page_text(spark):
     assert got == {1: body, 2: body, 3: "first own text", 4: "second own text", 5: "", 6: f"{shared} third", 7: ""}
 
 
+def test_class_names_and_teasers_do_not_lose_the_body(spark):
+    pages = {'<article class="post no-sidebar">body</article><div class="sidebar">x</div>': "body",
+             '<div class="has-comments"><p>body</p><div class="comments">x</div></div>': "body",
+             '<div class="sidebar"><p>intro</p><main class="menu">body<div class="share">x</div></main></div>': "intro body",
+             '<article>teaser</article><div><p>the real body</p></div><nav>x</nav>': "teaser the real body",
+             '<article>body<div class="comments"><article>x</article></div></article>': "body"}
+    rows = [(i, f"http://{i}.example/", html) for i, html in enumerate(pages)]
+    got = {r["page_id"]: r["text"] for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict(enumerate(pages.values()))
+
+
 def test_repeated_pages_and_common_phrases_keep_their_text(spark):
     menu, phrase = " ".join(prose(8, 12)), " ".join(prose(9, 9))
     own = [f"{' '.join(prose(50 + i, 6))} {phrase if i < 9 else ''} {' '.join(prose(90 + i, 6))}".replace("  ", " ") for i in range(20)]

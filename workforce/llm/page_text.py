@@ -43,27 +43,37 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
 ROLES = set("navigation banner contentinfo complementary search dialog alertdialog alert menu form".split())
-# Words of class names and ids that mark text as not part of an article.
+# Class names and ids that mark text as not part of an article.
 MARKS = set("ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent "
             "gdpr notice popup modal overlay newsletter subscribe signup sidebar menu nav navbar navigation "
-            "breadcrumb breadcrumbs footer comment comments disqus replies related share sharing social".split())
+            "breadcrumb breadcrumbs footer comment comments disqus replies related share sharing social "
+            "ad-banner ad-container ad-slot ad-unit adsbygoogle comment-list comments-area cookie-banner cookie-consent "
+            "cookie-notice disqus_thread main-menu main-nav nav-menu newsletter-signup related-posts share-buttons "
+            "site-footer site-nav social-links social-share".split())
+HEADERS = {"header", "site-header", "page-header"}
 SPACE = re.compile(r"[ \t-\r]+")
 
 
 class _Page(HTMLParser):
-    """Collects the blocks of a page as (kind, text); kinds are content, dropped and open."""
+    """Collects the blocks of a page as (kind, mark, text); kinds are content, dropped and open.
+
+    A mark is the innermost element around the text whose class or id says
+    that it is no content. That is void if an article turns up inside.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, str]] = []
-        self.blocks: list[tuple[str, str]] = []
+        self.stack: list[tuple[str, tuple[str, int]]] = []
+        self.blocks: list[tuple[str, int, str]] = []
         self.run: list[str] = []
-        self.kind = "open"
+        self.outer = [0]  # the mark around each mark; 0 stands for none
+        self.void: set[int] = set()
+        self.state = ("open", 0)
 
     def flush(self) -> None:
         text = SPACE.sub(" ", "".join(self.run)).strip(" ")
         if text:
-            self.blocks.append((self.kind, text))
+            self.blocks.append((*self.state, text))
         self.run = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -75,28 +85,45 @@ class _Page(HTMLParser):
             return
         if tag == "p" and self.stack and self.stack[-1][0] == "p":
             self._leave(len(self.stack) - 1)
-        self.stack.append((tag, self.kind))
-        kind = self._kind_of(tag, attrs)
-        if kind != self.kind:
+        state = self._state_of(tag, attrs)
+        self.stack.append((tag, self.state))
+        if state != self.state:
             self.flush()
-            self.kind = kind
+            self.state = state
 
-    def _kind_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
-        if self.kind == "dropped" or tag in ("html", "body"):
-            return self.kind
+    def _state_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[str, int]:
+        kind, mark = self.state
+        if kind == "dropped" or tag in ("html", "body"):
+            return self.state
         given = dict(attrs)
-        marks = set(re.split(r"[^a-z]+", f"{given.get('class') or ''} {given.get('id') or ''}".lower()))
-        if (tag in DROPPED or marks & MARKS or (given.get("role") or "").lower() in ROLES or "hidden" in given
-                or (self.kind == "open" and (tag == "header" or "header" in marks))):
-            return "dropped"
-        return "content" if tag in CONTENT else self.kind
+        if (tag in DROPPED or (given.get("role") or "").lower() in ROLES or "hidden" in given
+                or (kind == "open" and tag == "header")):
+            return "dropped", mark
+        # An article inside another is a comment on it, so it is no reason to keep a marked element.
+        if tag in CONTENT and not any(outer == "article" for outer, _ in self.stack):
+            while mark > 0:
+                self.void.add(mark)
+                mark = self.outer[mark]
+            return "content", 0
+        names = set(f"{given.get('class') or ''} {given.get('id') or ''}".lower().split())
+        if names & MARKS or (kind == "open" and names & HEADERS):
+            self.outer.append(mark)
+            return kind, len(self.outer) - 1
+        return self.state
+
+    def settled(self) -> list[tuple[str, str]]:
+        """The blocks as (kind, text), once the whole page is read."""
+        dropped = [False]
+        for mark in range(1, len(self.outer)):
+            dropped.append(mark not in self.void or dropped[self.outer[mark]])
+        return [("dropped" if dropped[mark] else kind, text) for kind, mark, text in self.blocks]
 
     def _leave(self, depth: int) -> None:
-        kind = self.stack[depth][1]
+        state = self.stack[depth][1]
         del self.stack[depth:]
-        if kind != self.kind:
+        if state != self.state:
             self.flush()
-            self.kind = kind
+            self.state = state
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -114,7 +141,7 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
     page.feed(html)
     page.close()
     page.flush()
-    return page.blocks
+    return page.settled()
 
 
 def _host(url: str | None) -> str:
@@ -145,10 +172,9 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hosts, contents, texts, places, keys = [], [], [], [], []
             for url, html in zip(part.column("url").to_pylist(), part.column("html").to_pylist()):
                 blocks = page_blocks(html or "")
-                settled = any(kind == "content" for kind, _ in blocks)
                 said, starts, outside = [], [], []
                 for kind, text in blocks:
-                    if kind == "content" or (kind == "open" and not settled):
+                    if kind != "dropped":
                         said.append(text)
                         starts.append(None if kind == "content" else len(outside))
                     if kind != "content":
