@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforce.llm import exact_dedup, licence_scan, mixing, near_dedup, packing, page_text, quality_model, quality_rules, sharding
+from workforce.llm import (alignment, decontamination, exact_dedup, licence_scan, mixing, near_dedup, packing, page_text,
+                           quality_model, quality_rules, sharding)
 from workforce.llm.common import read_table
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +69,18 @@ def judge_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and whether it passes the quality rules."""
     judged = quality_rules.judge(read_table(spark, data_dir, "documents"))
     return judged.select("row.doc_id", *quality_rules.COUNTS, "base_failed", "kept")
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document, with corpus-wide support."""
+    return alignment.align_corpus(read_table(spark, data_dir, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document also stands in benchmark items, and in which."""
+    index = decontamination.index_documents(read_table(spark, data_dir, "documents"))
+    found = decontamination.search(index, read_table(spark, data_dir, "benchmark"))
+    names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select("doc_id", F.col("n_words").cast("long").alias("n_words"), F.size("hits").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+                        (F.size("hits") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))

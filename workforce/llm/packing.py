@@ -36,30 +36,41 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LONG_SPACE = 10_000
 
 
-def load_encoding(vocabulary: str) -> Callable[[str], list[int]]:
+def byte_vocabulary(vocabulary: str) -> dict[bytes, int]:
+    """The bytes of each token and its id, special tokens left out, of a vocabulary given as the text of its JSON file."""
+    spec = json.loads(vocabulary)
+    byte_of = {chr(b): b for b in PRINTABLE}
+    byte_of |= {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in set(PRINTABLE))}
+    special = special_tokens(vocabulary)
+    return {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+
+
+def special_tokens(vocabulary: str) -> set[str]:
+    return {t["content"] for t in json.loads(vocabulary)["added_tokens"]}
+
+
+def load_encoding(vocabulary: str, special_as_text: bool = False) -> Callable[[str], list[int]]:
     """A function from text to ids for a byte-level BPE vocabulary given as the text of its JSON file.
 
-    The ids are those of the ``tokenizers`` library at its defaults, so a
-    special token written in a text has its own id. Most texts get them from
-    ``tiktoken``, several times faster. It knows no special tokens here and
-    fails on very long runs of white space, so texts with either don't.
+    The ids are those of the ``tokenizers`` library. A special token written
+    in a text has its own id, unless it is to be read as plain text. Most
+    texts get their ids from ``tiktoken``, several times faster. It knows no
+    special tokens here and fails on very long runs of white space, so texts
+    with either don't.
     """
     import tiktoken
 
-    spec = json.loads(vocabulary)
-    byte_of = {chr(b): b for b in PRINTABLE}
-    byte_of |= {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in set(PRINTABLE))}
-    special = {t["content"] for t in spec["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items()
-             if token not in special}
-    fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    special = set() if special_as_text else special_tokens(vocabulary)
+    fast = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=byte_vocabulary(vocabulary), special_tokens={})
     long_space = re.compile(rf"\s{{{LONG_SPACE}}}")
 
     @functools.cache
     def whole():
         from tokenizers import Tokenizer
 
-        return Tokenizer.from_str(vocabulary)
+        tokenizer = Tokenizer.from_str(vocabulary)
+        tokenizer.encode_special_tokens = special_as_text
+        return tokenizer
 
     def encode(text: str) -> list[int]:
         if any(token in text for token in special) or (len(text) >= LONG_SPACE and long_space.search(text)):
