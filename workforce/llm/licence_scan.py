@@ -68,7 +68,11 @@ NOTICES = {
     ],
 }
 UNKNOWN = "unknown"
-COMMON_SHARE = 0.01
+# Words of notices that other texts use as well, "mit" in German ones. They are no sign of a notice by themselves.
+ORDINARY = set("""a all and any are as at by can charge conditions copy except file files following forms free general in
+international is it may met mit not of or person program provided public source subject terms that the this to under use
+version with without work you""".split())
+LEAST_PROBABILITY = 0.5
 OVERLAP = 0.6
 # So many of a notice's words and pairs must be there, however short it is.
 LEAST_TERMS = 4
@@ -127,7 +131,7 @@ def variants(notice: str) -> list[str]:
 
 
 class LicenceModel:
-    """The trained classifier with its vocabulary and the score it asks for."""
+    """The trained classifier with its vocabulary; the background only takes part in the fit."""
 
     def __init__(self, background: DataFrame) -> None:
         """``background`` holds paragraphs of the corpus as ``text``."""
@@ -138,26 +142,19 @@ class LicenceModel:
         whole = {r["text"]: r["terms"] for r in notices.collect()}  # some variants of each notice above
         self.wanted = {family: [F.lit(whole[n]) for n in known] for family, known in NOTICES.items()}
         every = {r[0] for r in notices.select(F.explode("terms")).distinct().collect()}
-        seen = stored(background.select(F.lit(UNKNOWN).alias("family"), terms(F.col("text")).alias("terms"),
-                                        (F.pmod(F.xxhash64("text"), F.lit(2)) == 0).alias("held_out")), "licence-background")
-        other = stored(seen.where(~self.has_notice()), "licence-background")
-        rows = max(other.count(), 1)
-        frequent = {r[0] for r in other.select(F.explode("terms").alias("term")).where(F.col("term").isin(sorted(every)))
-                    .groupBy("term").agg(F.count("*").alias("n")).where(F.col("n") > max(3, COMMON_SHARE * rows)).collect()}
-        self.words = sorted(t for t in every if " " not in t and t not in frequent)
+        seen = stored(background.select(F.lit(UNKNOWN).alias("family"), terms(F.col("text")).alias("terms")), "licence-background")
+        plain = seen.where(~self.has_notice()).select("terms", "family")
+        self.words = sorted(t for t in every if " " not in t and t not in ORDINARY)
         rare = set(self.words)
         self.vocabulary = sorted(t for t in every if rare & set(t.split(" ")))
         self.encoder = CountVectorizerModel.from_vocabulary(self.vocabulary, inputCol="terms", outputCol="features")
         self.encoder.setBinary(True)
         self.families = [UNKNOWN, *NOTICES]
         number = F.array_position(F.array(*[F.lit(f) for f in self.families]), F.col("family")) - 1
-        plain = other.where(~F.col("held_out")).select("terms", "family")
         nothing = spark.createDataFrame([([], UNKNOWN)] * 20, "terms array<string>, family string")
         known = notices.select("terms", "family").unionByName(plain).unionByName(nothing)
         self.model = LogisticRegression(family="multinomial", regParam=1e-3, elasticNetParam=0.1, maxIter=60).fit(
             self.encoder.transform(known.withColumn("label", number.cast("double"))).select("features", "label"))
-        unseen = self._scored(other.where("held_out"))
-        self.least = max(0.5, unseen.agg(F.expr("percentile_approx(probability, 0.999)")).first()[0] or 0.0)
 
     def overlap(self, family: str) -> Column:
         """The largest share of a notice's terms that a passage has."""
@@ -194,7 +191,7 @@ class LicenceModel:
         for family in NOTICES:
             overlap = F.when(F.col("family") == family, self.overlap(family)).otherwise(overlap)
         notices = (scored.withColumn("overlap", overlap)
-                   .where((F.col("probability") >= self.least) & (F.col("overlap") >= OVERLAP)))
+                   .where((F.col("probability") >= LEAST_PROBABILITY) & (F.col("overlap") >= OVERLAP)))
         ranked = F.array_sort(F.collect_list(F.struct(
             (-F.col("overlap")).alias("rank"), F.size("terms").alias("size"), "first", "last", "text", "family", "probability", "overlap")))
         apart = F.aggregate("ranked", F.slice("ranked", 1, 0), lambda kept, new: F.when(
@@ -205,16 +202,18 @@ class LicenceModel:
                            "notice.probability", "notice.overlap")
 
 
-def licence_notices(docs: DataFrame, sample_paragraphs: int = 5000, seed: int = 7) -> DataFrame:
+def licence_notices(docs: DataFrame, sample_documents: int = 5000) -> DataFrame:
     """Every licence notice in the documents.
 
     Columns: ``doc_id``, ``paragraph`` (number of its first line, from 0),
     ``text`` (all its lines), ``family``, ``probability`` and ``overlap``.
-    The model's background is a sample of about ``sample_paragraphs``
-    documents' lines; all lines of all documents are scanned. Null and empty
+    The model is fitted against the lines of about ``sample_documents``
+    documents, chosen by a hash of their ids; all lines of all documents are
+    scanned. Null and empty
     texts have no notice, repeated rows give theirs each, and an empty table
     gives an empty result.
     """
-    share = min(1.0, sample_paragraphs / max(docs.count(), 1))
-    model = LicenceModel(paragraphs(docs.sample(share, seed)).select("text"))
+    share = min(1.0, sample_documents / max(docs.count(), 1))
+    chosen = F.pmod(F.xxhash64(column("doc_id")), F.lit(1_000_000)) < share * 1_000_000
+    model = LicenceModel(paragraphs(docs.where(chosen)).select("text"))
     return model.find(docs)

@@ -7,8 +7,8 @@ Their token streams outside articles are put into one suffix array per
 host; where suffixes of many different pages begin alike for several
 tokens, the site repeats itself. Blocks that such tokens cover as a whole,
 and long runs of them, are boilerplate. Other unmarked text stays, ordinary
-phrases included. Many is the square root of the host's number of different
-pages, and two at least; the same page under several addresses is one page.
+phrases included. Many is three different pages, however large the host is;
+the same page under several addresses is one page.
 Text inside an article stays even if other pages repeat it.
 
 Only equal beginnings of a set length matter, so the suffix array is never
@@ -22,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from urllib.parse import urlsplit
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from workforce.llm.common import column, stored
 
 SHARED_TOKENS = 8
+SHARING_PAGES = 3
 # Repeated tokens in a row that are boilerplate even inside a block with text of its own.
 LONG_RUN = 40
 # Elements without text of their own, or whose text is never part of an article.
@@ -50,12 +52,19 @@ MARKS = set("ad ads advert adverts advertisement advertising sponsor sponsored p
             "ad-banner ad-container ad-slot ad-unit adsbygoogle comment-list comments-area cookie-banner cookie-consent "
             "cookie-notice disqus_thread main-menu main-nav nav-menu newsletter-signup related-posts share-buttons "
             "site-footer site-nav social-links social-share".split())
+# Those of them that an article also uses for parts of its own.
+WORDS_OF_ARTICLES = {"menu", "notice", "banner", "overlay", "footer"}
 HEADERS = {"header", "site-header", "page-header"}
 SPACE = re.compile(r"[ \t-\r]+")
+UNFINISHED_TAG = re.compile("<[A-Za-z/!?]")
 
 
 class _Page(HTMLParser):
-    """Collects the blocks of a page as (kind, mark, text); kinds are content, dropped and open.
+    """Collects the blocks of a page as (kind, mark, text); kinds are content, buried, dropped and open.
+
+    Buried is an article inside a dropped element, such as a form around the
+    whole page or a menu that was never closed. It is the page's content if
+    there is no other, else a teaser.
 
     A mark is the innermost element around the text whose class or id says
     that it is no content. That is void if an article turns up inside.
@@ -69,6 +78,7 @@ class _Page(HTMLParser):
         self.outer = [0]  # the mark around each mark; 0 stands for none
         self.void: set[int] = set()
         self.state = ("open", 0)
+        self.opened: Counter[str] = Counter()
 
     def flush(self) -> None:
         text = SPACE.sub(" ", "".join(self.run)).strip(" ")
@@ -87,12 +97,15 @@ class _Page(HTMLParser):
             self._leave(len(self.stack) - 1)
         state = self._state_of(tag, attrs)
         self.stack.append((tag, self.state))
+        self.opened[tag] += 1
         if state != self.state:
             self.flush()
             self.state = state
 
     def _state_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[str, int]:
         kind, mark = self.state
+        if kind == "dropped" and tag in CONTENT and not self.opened["article"]:
+            return "buried", 0
         if kind == "dropped" or tag in ("html", "body"):
             return self.state
         given = dict(attrs)
@@ -100,13 +113,14 @@ class _Page(HTMLParser):
                 or (kind == "open" and tag == "header")):
             return "dropped", mark
         # An article inside another is a comment on it, so it is no reason to keep a marked element.
-        if tag in CONTENT and not any(outer == "article" for outer, _ in self.stack):
+        if tag in CONTENT and kind != "buried" and not self.opened["article"]:
             while mark > 0:
                 self.void.add(mark)
                 mark = self.outer[mark]
             return "content", 0
+        own = kind in ("content", "buried")
         names = set(f"{given.get('class') or ''} {given.get('id') or ''}".lower().split())
-        if names & MARKS or (kind == "open" and names & HEADERS):
+        if names & (MARKS - WORDS_OF_ARTICLES if own else MARKS) or (kind == "open" and names & HEADERS):
             self.outer.append(mark)
             return kind, len(self.outer) - 1
         return self.state
@@ -116,10 +130,13 @@ class _Page(HTMLParser):
         dropped = [False]
         for mark in range(1, len(self.outer)):
             dropped.append(mark not in self.void or dropped[self.outer[mark]])
-        return [("dropped" if dropped[mark] else kind, text) for kind, mark, text in self.blocks]
+        blocks = [("dropped" if dropped[mark] else kind, text) for kind, mark, text in self.blocks]
+        buried = "dropped" if any(kind == "content" for kind, _ in blocks) else "content"
+        return [(buried if kind == "buried" else kind, text) for kind, text in blocks]
 
     def _leave(self, depth: int) -> None:
         state = self.stack[depth][1]
+        self.opened.subtract(tag for tag, _ in self.stack[depth:])
         del self.stack[depth:]
         if state != self.state:
             self.flush()
@@ -128,17 +145,29 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
-        depth = next((i for i in range(len(self.stack) - 1, -1, -1) if self.stack[i][0] == tag), None)
-        if depth is not None:
-            self._leave(depth)
+        if self.opened[tag] > 0:
+            self._leave(next(i for i in range(len(self.stack) - 1, -1, -1) if self.stack[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
         self.run.append(data)
 
 
+def without_loose_ends(html: str) -> str:
+    """The page without marks that open a comment or section which never ends; what follows them stays.
+
+    The parser would search the rest of the page for each of them. A tag that
+    the end of the page cuts off is no text.
+    """
+    for opening, closing in (("<!--", "-->"), ("<![", "]>")):
+        last = html.rfind(closing) + 1
+        html = html[:last] + html[last:].replace(opening, " ")
+    cut = UNFINISHED_TAG.search(html, html.rfind(">") + 1)
+    return html[:cut.start()] if cut else html
+
+
 def page_blocks(html: str) -> list[tuple[str, str]]:
     page = _Page()
-    page.feed(html)
+    page.feed(without_loose_ends(html))
     page.close()
     page.flush()
     return page.settled()
@@ -228,12 +257,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     is_open = F.exists("places", lambda place: place.isNotNull())
     settled, unsettled = parsed.where(~is_open), parsed.where(is_open)
     different = parsed.groupBy("host", "content").agg(F.min("row").alias("row"))
-    hosts = different.groupBy("host").agg(F.greatest(F.lit(2), F.ceil(F.sqrt(F.count("*")))).alias("many"))
     recurring = (parsed.join(different.select("row"), "row", "left_semi")
                  .select("host", F.explode(F.array_distinct("suffixes")).alias("suffix"))
-                 .groupBy("host", "suffix").agg(F.count("*").alias("pages")).where("pages > 1"))
-    shared = (unsettled.join(hosts, "host").select("row", "host", "many", F.posexplode("suffixes").alias("at", "suffix"))
-              .join(recurring, ["host", "suffix"]).where("pages >= many")
+                 .groupBy("host", "suffix").agg(F.count("*").alias("pages")).where(F.col("pages") >= SHARING_PAGES))
+    shared = (unsettled.select("row", "host", F.posexplode("suffixes").alias("at", "suffix"))
+              .join(recurring, ["host", "suffix"])
               .groupBy("row").agg(F.collect_list("at").alias("shared")))
     own = (unsettled.join(shared, "row", "left").select("page_id", "url", "blocks", "places", "shared")
            .mapInArrow(_unique_text, "page_id long, url string, text string"))
