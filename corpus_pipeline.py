@@ -35,8 +35,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token pieces with their places in training sequences."""
-    return packing.pack(docs, tokenizer_file())
+    """Token pieces with their ids and places in training sequences; a sequence's pieces by ``offset`` are its content."""
+    return packing.pack(docs, tokenizer_file(), with_ids=True)
 
 
 STAGES = [
