@@ -1,4 +1,4 @@
-"""A five-department seed organisation built by the tests (made-up people)."""
+"""A small ferry company made up for the tests: four departments, six people and three months of pay."""
 
 from __future__ import annotations
 
@@ -8,38 +8,31 @@ from decimal import Decimal as D
 from workforce.schemas import DEPARTMENTS, EMPLOYEES, PAYROLL, PROJECTS, RATINGS
 
 DEPTS = [
-    (1, "Records", D("500000.00"), "Pier 1"),
-    (2, "Workshop", D("1200000.00"), "Pier 2"),
-    (3, "Dispatch", D("850000.00"), "Pier 3"),
-    (4, "Outreach", D("750000.00"), "Pier 4"),
-    (5, "Boatyard", D("2000000.00"), "Pier 5"),
+    (1, "Harbour", D("310000.00"), "Quay"),
+    (2, "Ferries", D("640000.00"), None),
+    (3, "Lighthouse", D("95000.00"), "Cape"),
+    (4, "Chandlery", D("27000.00"), "Quay"),  # nobody works there
 ]
 
 EMPS = [
-    (1, "Ines", "Varga", "ines@example.org", dt.date(2018, 3, 15), 1, D("68000.00"), True),
-    (2, "Tomas", "Okoro", "tomas@example.org", dt.date(2020, 6, 1), 2, D("85000.00"), True),
-    (3, "Lena", "Brandt", "lena@example.org", dt.date(2019, 11, 22), 3, D("72000.00"), True),
-    (4, "Oskar", "Lind", "oskar@example.org", dt.date(2021, 2, 10), 4, D("65000.00"), True),
-    (5, "Mira", "Costa", "mira@example.org", dt.date(2022, 8, 5), 5, D("95000.00"), True),
+    (1, "Ines", "Varga", "ines@example.org", dt.date(2016, 9, 5), 1, D("41200.00"), True),
+    (2, "Tomas", "Okoro", None, dt.date(2023, 5, 20), 1, D("58800.00"), True),
+    (3, "Lena", "Brandt", "lena@example.org", dt.date(2021, 1, 11), 2, D("73500.00"), True),
+    (4, "Oskar", "Lind", "oskar@example.org", dt.date(2012, 12, 30), 2, D("99000.00"), True),
+    (5, "Mira", "Costa", "mira@example.org", dt.date(2024, 10, 2), 3, D("36400.00"), True),
+    (6, "Juno", "Park", "juno@example.org", dt.date(2019, 4, 17), 2, D("61000.00"), False),
 ]
 
-_PAY = [  # employee, base, bonuses for Jan-Mar, deductions, tax
-    (1, "68000", ["3400", "2500", "4000"], "1200", "13600"),
-    (2, "85000", ["6000", "4500", "7000"], "1800", "21250"),
-    (3, "72000", ["3000", "2200", "3500"], "1500", "14400"),
-    (4, "65000", ["0", "0"], "1100", "13000"),
-    (5, "95000", ["0", "0"], "2000", "23750"),
+PAY = [  # month of 2024, employee, base, bonus, deductions, tax
+    (4, 1, "3430", "0", "80.50", "610"), (4, 3, "6125", "300", "95", "1290"), (4, 4, "8250", "0", "0", "2100"),
+    (5, 1, "3430", "150", "80.50", "610"), (5, 3, "6125", "0", "95", "1290"), (5, 4, "8250", "900", "0", "2100"),
+    (6, 1, "3430", "0", "80.50", "610"), (6, 3, "6125", "425", "95", "1290"), (6, 6, "5080", "0", "60", "900"),
 ]
 
 
 def pay_rows():
-    rows, pid = [], 1
-    for emp, base, bonuses, ded, tax in _PAY:
-        for m, bonus in enumerate(bonuses, start=1):
-            rows.append((pid, emp, dt.date(2023, m, 15), D(base), D(bonus), D(ded), D(tax),
-                         dt.datetime(2023, m, 15, 12, tzinfo=dt.timezone.utc)))
-            pid += 1
-    return rows
+    return [(i, employee, dt.date(2024, month, 15), *map(D, amounts), dt.datetime(2024, month, 15, 12, tzinfo=dt.timezone.utc))
+            for i, (month, employee, *amounts) in enumerate(PAY, start=1)]
 
 
 def tables(spark, employees=None, departments=None, payroll=None, projects=None, ratings=None):

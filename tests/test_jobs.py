@@ -101,7 +101,7 @@ def test_history_matches_snapshot_as_of(spark, sf001):
     assert same_rows(live.select(*snap.columns), snap)
 
 
-def test_approximate_quantiles_within_one_percent(spark, sf001):
+def test_banded_quantiles_are_exact(spark, sf001):
     t = read_tables(spark, sf001, "employees", "departments")
     approx = {r["department_id"]: r for r in
               planning.approx_department_salary_quantiles(t["employees"], t["departments"]).collect()}
@@ -113,11 +113,8 @@ def test_approximate_quantiles_within_one_percent(spark, sf001):
     for dept, sal in groups.items():
         sal.sort()
         n = len(sal)
-        tol = max(1, int(0.01 * n))
         for q, col in ((0.25, "p25_salary"), (0.5, "median_salary"), (0.75, "p75_salary")):
-            exact = max(1, math.ceil(q * n))
-            lo, hi = max(1, exact - tol), min(n, exact + tol)
-            assert approx[dept][col] in sal[lo - 1:hi], (dept, col)
+            assert approx[dept][col] == sal[math.ceil(q * n) - 1], (dept, col)
         assert approx[dept]["employee_count"] == n
 
 
@@ -219,10 +216,12 @@ def test_per_statement_replay_chains(spark):
     t = tables(spark)
     calls = [{"kind": "adjust_salaries", "arguments": {"pct": "10", "department_id": 1}},
              {"kind": "adjust_salaries", "arguments": {"pct": "10", "department_id": 1}}]
-    rows = sorted(jobs.per_statement_audit_replay(t["employees"], calls).collect(), key=lambda r: r["step"])
+    rows = sorted(jobs.per_statement_audit_replay(t["employees"], calls).collect(), key=lambda r: (r["step"], r["record_id"]))
     assert [(r["step"], r["old_value"], r["new_value"]) for r in rows] == [
-        (1, "Salary:68000.00; Department:1", "Salary:74800.00; Department:1"),
-        (2, "Salary:74800.00; Department:1", "Salary:82280.00; Department:1")]
+        (1, "Salary:41200.00; Department:1", "Salary:45320.00; Department:1"),
+        (1, "Salary:58800.00; Department:1", "Salary:64680.00; Department:1"),
+        (2, "Salary:45320.00; Department:1", "Salary:49852.00; Department:1"),
+        (2, "Salary:64680.00; Department:1", "Salary:71148.00; Department:1")]
 
 
 def test_global_positions_consecutive(spark, sf001):
@@ -243,8 +242,8 @@ def test_department_name_lookup(spark):
             .select("employee_id", "first_name", "last_name", "email", "hire_date",
                     F.upper("department_name").alias("department_name"), "salary", "is_active"))
     got = {r["employee_id"]: r["department_id"] for r in resolve_department(rows, t["departments"]).collect()}
-    assert got == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5}
-    twice = insert_rows(spark, t["departments"], [(6, "workshop ", D("1.00"), None)], "departments")
+    assert got == {1: 1, 2: 1, 3: 2, 4: 2, 5: 3, 6: 2}
+    twice = insert_rows(spark, t["departments"], [(6, "ferries ", D("1.00"), None)], "departments")
     with pytest.raises(AmbiguousName):
         resolve_department(rows, twice).count()
 
@@ -259,15 +258,6 @@ def test_parameterized_sql_matches_report(spark, sf001):
     assert spark.sql("SELECT count(*) FROM retention_risk").first()[0] > 0
 
 
-def test_staff_pool_allocation_sums_to_pool(spark, sf001):
-    t = read_tables(spark, sf001, "payroll", "projects", "departments")
-    rows = payroll.staff_pool_allocation(t["payroll"], t["projects"], t["departments"]).collect()
-    by_month = {}
-    for r in rows:
-        by_month.setdefault(r["pay_month"], [r["pool_gross"], D(0)])[1] += r["allocated_gross"]
-    for pool, alloc in by_month.values():
-        assert pool == alloc
-
 
 def test_attrition_model_learns_a_planted_signal(spark):
     """Made-up staff where short tenure means leaving: held-out AUC must be high."""

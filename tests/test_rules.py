@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from tests.seed import EMPS, tables
 from workforce.operators import audit, compensation, planning, reports
 from workforce.schemas import EMPLOYEES, PROJECTS, RATINGS
@@ -19,46 +21,39 @@ def salaries(df):
 def test_directory_and_summary(spark):
     t = tables(spark)
     rows = reports.active_employees(t["employees"], t["departments"]).orderBy("employee_id").collect()
-    assert len(rows) == 5 and rows[0]["full_name"] == "Ines Varga"
-    s = reports.department_payroll_summary(t["employees"], t["departments"]).collect()
-    assert all(r["employee_count"] == 1 and r["average_salary"] == r["total_salary_budget"] for r in s)
+    assert [r["full_name"] for r in rows] == ["Ines Varga", "Tomas Okoro", "Lena Brandt", "Oskar Lind", "Mira Costa"]
+    s = {r["department_name"]: (r["employee_count"], r["average_salary"], r["total_salary_budget"])
+         for r in reports.department_payroll_summary(t["employees"], t["departments"]).collect()}
+    assert s["Harbour"] == (2, D("50000.00"), D("100000.00")) and s["Ferries"] == (2, D("86250.00"), D("172500.00"))
+    assert s["Lighthouse"] == (1, D("36400.00"), D("36400.00")) and s["Chandlery"][0] == 0
 
 
-def test_monthly_report_march(spark):
+def test_monthly_report_of_june(spark):
     t = tables(spark)
-    rows = reports.monthly_payroll_report(t["payroll"], t["employees"], t["departments"],
-                                          dt.date(2023, 3, 1)).collect()
-    got = [(r["department_name"], r["employees_paid"], r["total_gross"], r["total_deductions"],
-            r["total_net"]) for r in rows]
-    assert got == [("Dispatch", 1, D("75500.00"), D("15900.00"), D("59600.00")),
-                   ("Records", 1, D("72000.00"), D("14800.00"), D("57200.00")),
-                   ("Workshop", 1, D("92000.00"), D("23050.00"), D("68950.00"))]
+    rows = reports.monthly_payroll_report(t["payroll"], t["employees"], t["departments"], dt.date(2024, 6, 1)).collect()
+    got = [(r["department_name"], r["employees_paid"], r["total_gross"], r["total_deductions"], r["total_net"]) for r in rows]
+    assert got == [("Ferries", 2, D("11630.00"), D("2345.00"), D("9285.00")),
+                   ("Harbour", 1, D("3430.00"), D("690.50"), D("2739.50"))]
 
 
 def test_monthly_report_as_written(spark):
     t = tables(spark)
-    mar = reports.monthly_payroll_report_as_written(t["payroll"], t["employees"], t["departments"],
-                                                    dt.date(2023, 3, 1)).collect()
-    assert len(mar) == 5
-    assert {(r["employees_paid"], r["total_gross"], r["total_net"]) for r in mar} == {
-        (3, D("239500.00"), D("185750.00"))}
-    jan = reports.monthly_payroll_report_as_written(t["payroll"], t["employees"], t["departments"],
-                                                    dt.date(2023, 1, 20)).collect()
-    assert {(r["employees_paid"], r["total_gross"], r["total_deductions"]) for r in jan} == {
-        (5, D("397400.00"), D("93600.00"))}
-    nov = reports.monthly_payroll_report_as_written(t["payroll"], t["employees"], t["departments"],
-                                                    dt.date(2023, 11, 1))
-    assert nov.count() == 0
+
+    def company(day):
+        return [(r["employees_paid"], r["total_gross"], r["total_deductions"]) for r in
+                reports.monthly_payroll_report_as_written(t["payroll"], t["employees"], t["departments"], day).collect()]
+    assert company(dt.date(2024, 6, 1)) == [(3, D("15060.00"), D("3035.50"))] * 4
+    assert company(dt.date(2024, 4, 20)) == [(3, D("18105.00"), D("4175.50"))] * 4
+    assert company(dt.date(2024, 11, 1)) == []
 
 
 def test_adjust_salaries(spark):
     t = tables(spark)
-    one = salaries(compensation.adjust_salaries(t["employees"], "10", department_id=1,
-                                                max_adjustment="10000"))
-    assert one[1] == D("74800.00") and one[2] == D("85000.00")
-    capped = salaries(compensation.adjust_salaries(t["employees"], "10", max_adjustment="8000"))
-    assert [capped[i] for i in range(1, 6)] == [D("74800.00"), D("93000.00"), D("79200.00"),
-                                                 D("71500.00"), D("103000.00")]
+    one = salaries(compensation.adjust_salaries(t["employees"], "10", department_id=1, max_adjustment="10000"))
+    assert one[1] == D("45320.00") and one[3] == D("73500.00")
+    capped = salaries(compensation.adjust_salaries(t["employees"], "10", max_adjustment="7000"))
+    assert [capped[i] for i in range(1, 7)] == [D("45320.00"), D("64680.00"), D("80500.00"), D("106000.00"),
+                                                D("40040.00"), D("61000.00")]
     same = salaries(compensation.adjust_salaries(t["employees"], "0"))
     assert same == {e[0]: e[6] for e in EMPS}
 
@@ -72,21 +67,21 @@ def test_rounding_half_up(spark):
 def test_enhanced_adjustment(spark):
     t = tables(spark)
     low = salaries(compensation.enhanced_salary_adjustment(
-        t["employees"], "5", AS_OF, min_salary_threshold="70000", max_adjustment="5000"))
-    assert low[1] == D("78200.00") and low[4] == D("74750.00") and low[2] == D("85000.00")
+        t["employees"], "5", AS_OF, min_salary_threshold="50000", max_adjustment="5000"))
+    assert low[1] == D("47380.00") and low[5] == D("41860.00") and low[3] == D("73500.00")
     high = salaries(compensation.enhanced_salary_adjustment(t["employees"], "5", AS_OF,
-                                                            max_salary_threshold="80000"))
-    assert high[2] == D("86700.00") and high[5] == D("96900.00")
+                                                            max_salary_threshold="70000"))
+    assert high[3] == D("74970.00") and high[4] == D("100980.00")
     tenure = salaries(compensation.enhanced_salary_adjustment(t["employees"], "5", AS_OF, tenure_years=5))
-    assert [tenure[i] for i in (1, 2, 3)] == [D("72760.00"), D("90950.00"), D("77040.00")]
+    assert [tenure[i] for i in (1, 4)] == [D("44084.00"), D("105930.00")]
 
 
 def test_promotion_and_tenure(spark):
     t = tables(spark)
     rows = {r["employee_id"]: r for r in
             compensation.promotion_eligibility(t["employees"], t["departments"], AS_OF).collect()}
-    assert [rows[i]["years_of_service"] for i in range(1, 6)] == [7, 5, 6, 4, 3]
-    assert {i for i in rows if rows[i]["promotion_status"] == "Eligible for Raise"} == {1, 3}
+    assert [rows[i]["years_of_service"] for i in range(1, 6)] == [9, 2, 4, 13, 1]
+    assert {i for i in rows if rows[i]["promotion_status"] == "Eligible for Raise"} == {1}
     edge = spark.createDataFrame(
         [(9, "A", "B", None, dt.date(2024, 12, 31), 1, D("1.00"), True)], EMPLOYEES)
     r = compensation.tenure_profile(edge, AS_OF).first()
@@ -103,10 +98,10 @@ def test_eighty_thousand_is_not_eligible(spark):
 
 def test_budget_compliance(spark):
     t = tables(spark)
-    for pct, proposed, status, ok in [("10", "74800.00", "Within Safe Limits", 1),
-                                      ("500", "408000.00", "Caution: Exceeds 80% of Budget", 1),
-                                      ("600", "476000.00", "Warning: Exceeds 90% of Budget", 1),
-                                      ("700", "544000.00", "Warning: Exceeds 90% of Budget", 0)]:
+    for pct, proposed, status, ok in [("10", "110000.00", "Within Safe Limits", 1),
+                                      ("150", "250000.00", "Caution: Exceeds 80% of Budget", 1),
+                                      ("180", "280000.00", "Warning: Exceeds 90% of Budget", 1),
+                                      ("215", "315000.00", "Warning: Exceeds 90% of Budget", 0)]:
         r = planning.budget_compliance(t["employees"], t["departments"], pct, department_id=1).first()
         assert (r["proposed_total_salary"], r["budget_status"], r["is_within_budget"]) == (
             D(proposed), status, ok)
@@ -120,14 +115,14 @@ def test_performance_bonus(spark):
     ratings = spark.createDataFrame([(1, 5), (1, 1), (42, 5), (42, None), (1, 6)], RATINGS)
     rows = compensation.performance_bonus(t["employees"], ratings, AS_OF).collect()
     by = {(r["employee_id"], r["performance_rating"]): r for r in rows}
-    assert by[(1, 5)]["calculated_bonus"] == D("7480.00")
+    assert by[(1, 5)]["calculated_bonus"] == D("4532.00")
     assert by[(1, 5)]["bonus_status"] == "Standard Bonus Calculation"
     assert by[(1, 1)]["calculated_bonus"] == D("0.00")
     assert by[(1, 6)]["bonus_status"] == "No bonus - Poor Performance"
     assert by[(42, 5)]["calculated_bonus"] is None and by[(42, None)]["calculated_bonus"] == D("0.00")
     top = compensation.performance_bonus(t["employees"], spark.createDataFrame([(1, 5)], RATINGS),
                                          AS_OF, base_pct="15").first()
-    assert (top["calculated_bonus"], top["bonus_status"]) == (D("13600.00"), "Maximum Bonus Reached")
+    assert (top["calculated_bonus"], top["bonus_status"]) == (D("8240.00"), "Maximum Bonus Reached")
 
 
 def test_headcount_bands(spark):
@@ -138,10 +133,10 @@ def test_headcount_bands(spark):
     as_written = {r["department_id"]: r for r in
                   planning.optimal_headcount(t["employees"], t["departments"], projects,
                                              as_written=True).collect()}
-    assert (fixed[2]["workload_score"], fixed[2]["recommended_head_count"]) == (0, 1)
-    assert (as_written[2]["workload_score"], as_written[2]["recommended_head_count"],
-            as_written[2]["recommendation"]) == (160, 3, "Recommend Hiring")
-    empty = planning.optimal_headcount(t["employees"].where("employee_id <> 3"), t["departments"],
+    assert (fixed[3]["workload_score"], fixed[3]["recommended_head_count"]) == (0, 1)
+    assert (as_written[3]["workload_score"], as_written[3]["recommended_head_count"],
+            as_written[3]["recommendation"]) == (160, 2, "Recommend Hiring")  # the budget affords two
+    empty = planning.optimal_headcount(t["employees"].where("employee_id <> 5"), t["departments"],
                                        projects, department_id=3).first()
     assert (empty["current_head_count"], empty["workload_score"], empty["recommended_head_count"]) == (0, 100, 0)
     unknown = planning.optimal_headcount(t["employees"], t["departments"], projects, department_id=99).first()
@@ -151,10 +146,10 @@ def test_headcount_bands(spark):
 def test_retention_risk_seed(spark):
     t = tables(spark)
     rows = {r["employee_id"]: r for r in planning.retention_risk(t["employees"], t["departments"], AS_OF).collect()}
-    assert [rows[i]["tenure_months"] for i in range(1, 6)] == [82, 55, 62, 47, 29]
-    assert all(r["salary_percentile"] == 0.0 for r in rows.values())
-    assert rows[4]["retention_risk"] == "High Risk"
-    assert {rows[i]["retention_risk"] for i in (1, 2, 3, 5)} == {"Potential Risk"}
+    assert [rows[i]["tenure_months"] for i in range(1, 6)] == [100, 20, 48, 145, 3]
+    assert [rows[i]["salary_percentile"] for i in range(1, 6)] == [0.0, 1.0, 0.0, 1.0, 0.0]
+    assert [rows[i]["retention_risk"] for i in range(1, 6)] == [
+        "Potential Risk", "Low Risk", "High Risk", "Low Risk", "Potential Risk"]
 
 
 def test_percentile_ties_and_bounds(spark):
@@ -170,12 +165,12 @@ def test_percentile_ties_and_bounds(spark):
 def test_audit_log_seed(spark):
     t = tables(spark)
     after = compensation.adjust_salaries(t["employees"], "10", department_id=1, max_adjustment="10000")
-    rows = audit.salary_audit_log(t["employees"], after).collect()
-    assert len(rows) == 1 and rows[0]["operation_type"] == "UPDATE"
-    assert (rows[0]["old_value"], rows[0]["new_value"]) == (
-        "Salary:68000.00; Department:1", "Salary:74800.00; Department:1")
+    rows = {r["record_id"]: r for r in audit.salary_audit_log(t["employees"], after).collect()}
+    assert set(rows) == {1, 2} and rows[1]["operation_type"] == "UPDATE"
+    assert (rows[1]["old_value"], rows[1]["new_value"]) == (
+        "Salary:41200.00; Department:1", "Salary:45320.00; Department:1")
     inserts = audit.salary_audit_log(t["employees"].where("false"), t["employees"]).collect()
-    assert len(inserts) == 5 and {r["old_value"] for r in inserts} == {"Salary:; Department:"}
+    assert len(inserts) == 6 and {r["old_value"] for r in inserts} == {"Salary:; Department:"}
     assert audit.salary_audit_log(t["employees"], t["employees"]).count() == 0
 
 
@@ -185,6 +180,8 @@ def test_lookup_folds_case_and_spaces(spark):
          (2, "Anna", "Lind", None, dt.date(2020, 1, 1), 3, D("1.00"), True)], EMPLOYEES)
     got = reports.employee_lookup(emp, "LIND", "ÅNNA").collect()
     assert [r["employee_id"] for r in got] == [1]
+    assert reports.employee_lookup(emp.withColumn("last_name", F.lit("Groß")), "GROẞ", "Anna").count() == 1
+    assert reports.employee_lookup(emp.withColumn("last_name", F.lit("Kelvin")), "\u212aelvin", "anna").count() == 1
     assert reports.employee_lookup(emp, "lind", "anna", department_id=2).count() == 0
 
 
@@ -251,7 +248,7 @@ def test_audit_logs_salary_and_department_changes_only(spark):
     rows = {r["record_id"]: r for r in audit.salary_audit_log(before, after).collect()}
     assert set(rows) == {2, 5}
     assert rows[5]["operation_type"] == "DELETE" and rows[5]["new_value"] == "Salary:; Department:"
-    assert rows[2]["new_value"] == "Salary:85000.00; Department:3"
+    assert rows[2]["new_value"] == "Salary:58800.00; Department:3"
 
 
 def test_checks_report_made_up_bad_rows(spark):

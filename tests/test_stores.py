@@ -14,8 +14,9 @@ from workforce.operators import compensation, planning, payroll, reports
 from workforce.plans import jobs
 from workforce.plans.month_close import PayrollMonthStore
 from workforce.schemas import PAYROLL
+from workforce.session import create_file
 from workforce.sources import loading
-from workforce.sources.batches import BatchStore
+from workforce.sources.batches import BatchStore, StaleBatch
 from workforce.sources.tables import SchemaMismatch, insert_rows, update_where, write_payroll
 
 WHEN = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -49,11 +50,51 @@ def test_two_raises_share_one_log(spark, scratch):
     t, out = tables(spark), os.path.join(scratch, "raises")
     once = compensation.adjust_salaries(t["employees"], "10")
     jobs.audited_change(spark, t["employees"], once, out, "tester", WHEN, 500).collect()
-    jobs.audited_change(spark, once, compensation.adjust_salaries(once, "5"), out, "tester", WHEN, 500).collect()
+    jobs.audited_change(spark, once, compensation.adjust_salaries(once, "5"), out).collect()
     log = BatchStore(spark, out).every("audit_log").collect()
     assert sorted(r["audit_id"] for r in log) == list(range(500, 510))
 
 
+def test_of_two_writers_the_second_repeats_its_batch(spark, scratch):
+    t, root = tables(spark), os.path.join(scratch, "shared")
+    first, second = (PayrollMonthStore(spark, root, t["employees"], t["departments"]) for _ in range(2))
+    write = first.store.write
+
+    def interrupted(df, table, key):
+        if table == "totals" and not second.store.seen:
+            second.apply(t["payroll"].where("payroll_id > 5"))
+        return write(df, table, key)
+
+    first.store.write = interrupted
+    with pytest.raises(StaleBatch):
+        first.apply(t["payroll"].where("payroll_id <= 6"))
+    first.apply(t["payroll"].where("payroll_id <= 6"))
+    whole = payroll.department_monthly_payroll_trend(t["payroll"], t["employees"], t["departments"])
+    assert sorted(first.totals().collect()) == sorted(whole.select(first.totals().columns).collect())
+
+
+def test_two_raises_of_one_state_share_no_audit_id(spark, scratch):
+    t, out = tables(spark), os.path.join(scratch, "raises")
+    once = compensation.adjust_salaries(t["employees"], "10")
+    late = BatchStore(spark, out)
+    rows = jobs.audited_change(spark, t["employees"], once, out).collect()
+    assert sorted(r["audit_id"] for r in rows) == [1, 2, 3, 4, 5]
+    assert {r["modified_by"] for r in rows} == {spark.range(1).select(F.session_user()).first()[0]}
+    assert all(abs((r["modified_date"] - dt.datetime.now()).total_seconds()) < 86400 for r in rows)
+    late.write(once.withColumn("part", F.lit(0)), "employees", "part")
+    with pytest.raises(StaleBatch):
+        late.commit()
+
+
+def test_a_commit_file_without_content_is_passed_over(spark, scratch):
+    root = os.path.join(scratch, "stopped")
+    assert create_file(spark, os.path.join(root, "_commits", "00000001"), "")
+    store = BatchStore(spark, root)
+    store.write(spark.range(3).withColumn("part", F.lit(0)), "rows", "part")
+    store.commit()
+    assert BatchStore(spark, root).every("rows").count() == 3
+
+
 def test_staff_of_an_unknown_department_gives_no_figures(spark):
     t = tables(spark)
     staff = t["employees"].withColumn("department_id", F.lit(99).cast("bigint"))
@@ -68,7 +109,7 @@ def test_unpaid_staff_with_many_projects(spark):
     t = tables(spark, projects=[(i, 1, "p", "active") for i in range(20)])
     rows = planning.optimal_headcount(t["employees"].withColumn("salary", F.lit("0.00").cast("decimal(18,2)")),
                                       t["departments"], t["projects"]).collect()
-    assert len(rows) == 5
+    assert len(rows) == 4
 
 
 def test_planned_cost_is_rounded_once(spark):
@@ -102,9 +143,9 @@ def test_update_and_insert_change_only_what_they_name(spark):
     t = tables(spark)
     changed = {r["employee_id"]: r["is_active"] for r in
                update_where(t["employees"], F.col("department_id") == 1, {"is_active": F.lit(False)}).collect()}
-    assert changed == {1: False, 2: True, 3: True, 4: True, 5: True}
+    assert changed == {1: False, 2: False, 3: True, 4: True, 5: True, 6: False}
     rows = insert_rows(spark, t["departments"], [(6, "New", D("1.00"), None)], "departments").collect()
-    assert len(rows) == 6 and tuple(rows[-1]) == (6, "New", D("1.00"), None)
+    assert len(rows) == 5 and tuple(rows[-1]) == (6, "New", D("1.00"), None)
 
 
 def test_one_employees_month_is_split_over_files(spark, scratch):

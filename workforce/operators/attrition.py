@@ -2,9 +2,10 @@
 
 A logistic regression (Spark ML, trained on the executors) predicts the
 chance that an employee has left, labelled by inactive status, from tenure,
-salary standing within the department and the department itself. Employees
-are split into training and held-out sets by a hash of their id, so the
-split is deterministic and needs no sampling pass.
+salary standing within the department and the department's leaving rate. That
+rate never includes held-out employees or those of one's own part of the
+training set. Employees are dealt to parts by a hash of their id, so the split
+is deterministic and needs no sampling pass.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.functions.expressions import is_active, tenure_months
@@ -24,8 +25,8 @@ from workforce.operators.planning import retention_risk
 from workforce.operators.ranking import percent_rank_col, value_positions
 from workforce.session import checkpoint_root
 
-HOLDOUT_BUCKETS = 5
-DEPARTMENT_CODES = 256  # departments share codes beyond this, so the model's width is bounded
+HOLDOUT_BUCKETS = 5  # the first is held out; the others learn from each other's departments
+PRIOR_STAFF = 20  # staff with the overall leaving rate that each department starts with
 
 
 def attrition_features(employees: DataFrame, departments: DataFrame, as_of) -> DataFrame:
@@ -42,19 +43,31 @@ def attrition_features(employees: DataFrame, departments: DataFrame, as_of) -> D
                     percent_rank_col(F.col("n_before"), F.col("n_group")).alias("salary_percentile"),
                     F.when(F.col("_dept_avg") > 0, F.col("salary").cast("double") / F.col("_dept_avg"))
                      .otherwise(F.lit(1.0)).alias("salary_ratio"),
-                    F.pmod(F.xxhash64("department_id"), F.lit(DEPARTMENT_CODES)).cast("double").alias("department_code"),
                     F.when(is_active(), 0.0).otherwise(1.0).alias("label"),
-                    (F.pmod(F.xxhash64("employee_id"), F.lit(HOLDOUT_BUCKETS)) == 0).alias("is_holdout")))
+                    F.pmod(F.xxhash64("employee_id"), F.lit(HOLDOUT_BUCKETS)).alias("part"))
+            .withColumn("is_holdout", F.col("part") == 0))
+
+
+def with_department_rate(features: DataFrame) -> DataFrame:
+    """Add each department's leaving rate in the other parts of the training set."""
+    parts = (features.groupBy("department_id", "part")
+             .agg(F.sum(F.when(~F.col("is_holdout"), F.col("label"))).alias("left"), F.count(F.when(~F.col("is_holdout"), 1)).alias("staff")))
+    every = Window.partitionBy("department_id")  # a row per part
+    overall = features.where("not is_holdout").agg(F.coalesce(F.avg("label"), F.lit(0.0)).alias("overall"))
+
+    def others(name):
+        return F.coalesce(F.sum(name).over(every), F.lit(0)) - F.coalesce(F.col(name), F.lit(0))
+
+    rates = parts.select("department_id", "part", others("left").alias("left"), others("staff").alias("staff")).crossJoin(F.broadcast(overall)).select(
+        "department_id", "part", ((F.col("left") + PRIOR_STAFF * F.col("overall")) / (F.col("staff") + PRIOR_STAFF)).alias("department_rate"))
+    return features.join(rates, ["department_id", "part"])
 
 
 def fit_attrition_model(features: DataFrame):
-    """Fit the scaler, department encoding and logistic regression on the training rows."""
+    """Fit the scaler and the logistic regression on the training rows."""
     stages = [
-        OneHotEncoder(inputCols=["department_code"], outputCols=["department_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["tenure_months", "salary_percentile", "salary_ratio"],
-                        outputCol="numeric"),
-        StandardScaler(inputCol="numeric", outputCol="numeric_scaled", withMean=True, withStd=True),
-        VectorAssembler(inputCols=["numeric_scaled", "department_vec"], outputCol="features"),
+        VectorAssembler(inputCols=["tenure_months", "salary_percentile", "salary_ratio", "department_rate"], outputCol="numeric"),
+        StandardScaler(inputCol="numeric", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
     return Pipeline(stages=stages).fit(features.where(~F.col("is_holdout")))
@@ -70,7 +83,7 @@ def attrition_model(employees: DataFrame, departments: DataFrame,
     row).
     """
     checkpoint_root(employees.sparkSession)
-    feats = attrition_features(employees, departments, as_of).checkpoint()
+    feats = with_department_rate(attrition_features(employees, departments, as_of).checkpoint()).checkpoint()
     model = fit_attrition_model(feats)
     scored = model.transform(feats)
     held = scored.where(F.col("is_holdout"))

@@ -62,6 +62,17 @@ def feed_event_quarantine(updates: DataFrame, departments: DataFrame) -> DataFra
             .select("update_id", "employee_id", "changed_at", "reason"))
 
 
+def last_events(events: DataFrame) -> DataFrame:
+    """Per employee the last event as ``change``; changes compare by (changed_at, update_id)."""
+    return events.groupBy("employee_id").agg(
+        F.max(F.struct("changed_at", "update_id", "op", *[F.col(c) for c in IMAGE_COLUMNS])).alias("change"))
+
+
+def rows_after(changes: DataFrame) -> DataFrame:
+    """The employee rows that last events leave behind; none after a DELETE."""
+    return changes.where("change.op <> 'DELETE'").select("employee_id", *[F.col(f"change.{c}") for c in IMAGE_COLUMNS])
+
+
 def merge_events(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """Apply already validated events to a snapshot.
 

@@ -368,43 +368,3 @@ SELECT CAST(date_trunc('month', pay_date) AS DATE) AS pay_month, kind, CAST(COUN
        CAST(SUM(base_salary + bonus) AS DECIMAL(38,2)) AS gross
 FROM k WHERE kind IS NOT NULL GROUP BY 1, 2
 """
-
-
-def staff_pool_allocation(payroll: DataFrame, projects: DataFrame, departments: DataFrame,
-                          pool_employee_id: int = 1) -> DataFrame:
-    """Split the staff pool record's pay over the departments that use agency staff.
-
-    Agency staff work on projects, so each pay month's gross pay of the
-    pool record is allocated to the known departments in proportion to
-    their active projects (status trimmed and case-folded 'active'). Cents
-    left by rounding down go to the largest remainders, so each month adds
-    up exactly; without any active project the pay stays with no department.
-    Per-month pool totals (one row per month, bounded by the calendar) are
-    broadcast to the per-department weights.
-    """
-    from workforce.functions.expressions import norm_status
-
-    lines = unique_lines(payroll.where(F.col("employee_id") == F.lit(pool_employee_id)), *LINE_COLUMNS)
-    pool = (lines.groupBy(month_start(F.col("pay_date")).alias("pay_month"))
-            .agg(F.sum(gross()).alias("pool_gross")))
-    weights = (projects.where(norm_status(F.col("status")) == "active")
-               .join(departments.select("department_id"), "department_id", "left_semi")
-               .groupBy("department_id").agg(F.count("*").alias("active_projects")))
-    total = weights.agg(F.sum("active_projects").alias("_all"))
-    months = pool.crossJoin(F.broadcast(total))
-    size = F.abs(F.col("pool_gross") * 100).cast("decimal(24,0)")
-    part = size * F.col("active_projects")
-    cents = F.call_function("div", part, F.col("_all"))
-    by_rest = Window.partitionBy("pay_month").orderBy((part - cents * F.col("_all")).desc(), "department_id")
-    given = (weights.crossJoin(F.broadcast(months.where("_all IS NOT NULL")))
-             .withColumns({"_cents": cents, "_size": size, "_turn": F.row_number().over(by_rest)})
-             .withColumn("_over", F.col("_size") - F.sum("_cents").over(Window.partitionBy("pay_month"))))
-    paid = F.col("_cents") + F.when(F.col("_turn") <= F.col("_over"), 1).otherwise(0)
-    signed = F.when(F.col("pool_gross") < 0, -paid).otherwise(paid).cast("decimal(24,0)")
-    columns = ["pay_month", "department_id", "active_projects", "share", "pool_gross", "allocated_gross"]
-    return (given.withColumn("share", F.col("active_projects") / F.col("_all"))
-            .withColumn("allocated_gross", (signed * F.lit("0.01").cast("decimal(3,2)")).cast(MONEY_SUM)).select(columns)
-            .unionByName(months.where("_all IS NULL").select(
-                "pay_month", F.lit(None).cast("bigint").alias("department_id"), F.lit(0).cast("bigint").alias("active_projects"),
-                F.lit(None).cast("double").alias("share"), "pool_gross",
-                F.col("pool_gross").cast(MONEY_SUM).alias("allocated_gross"))))

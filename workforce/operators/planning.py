@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workforce.functions.expressions import (dec, full_name, is_active, money_mean,
@@ -245,25 +245,33 @@ def department_salary_quantiles(employees: DataFrame, departments: DataFrame) ->
                       ["min_salary", "p25_salary", "median_salary", "p75_salary", "max_salary"]]))
 
 
-def approx_department_salary_quantiles(employees: DataFrame, departments: DataFrame,
-                                       sample_rows: int = 40_000) -> DataFrame:
-    """Approximate quartiles from a bounded hash sample of each department.
+def approx_department_salary_quantiles(employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """Salary quartiles from counts by salary band, without ordering all staff.
 
-    A department with up to ``sample_rows`` active staff is exact. Of a
-    larger one, about that many are chosen by a hash of the employee id,
-    which puts a quartile's rank within 1% of the department's size (four
-    standard deviations). The choice depends on the ids alone, so the same
-    staff give the same answer however they are stored.
+    A first count finds the bands that hold a department's quartiles, a
+    second one counts the single salaries of those bands only. Bands are
+    steps of a 64th of a power of two, so a department has a few hundred at
+    most. The quartiles are exact, whatever the department's size.
     """
-    pop = _population(employees, departments)
-    sizes = pop.groupBy("department_id").agg(F.count("*").alias("employee_count"))
-    place = F.pmod(F.xxhash64("employee_id"), F.lit(1_000_000))
-    chosen = (pop.select("department_id", "employee_id", "salary").join(sizes, "department_id")
-              .where(place * F.col("employee_count") < F.lit(sample_rows * 1_000_000)))
-    quartile = [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY salary)").cast(MONEY).alias(name)
-                for q, name in ((0.25, "p25_salary"), (0.5, "median_salary"), (0.75, "p75_salary"))]
-    return (chosen.groupBy("department_id")
-            .agg(F.first("employee_count").cast("bigint").alias("employee_count"), *quartile))
+    cents = (F.col("salary") * 100).cast("long")
+    size = F.greatest(F.floor(F.log2(F.abs(cents) + 1)) - 6, F.lit(0)).cast("int")
+    staff = _population(employees, departments).select("department_id", "salary", F.struct(
+        F.signum(cents).alias("sign"), (F.signum(cents) * size).alias("size"), F.floor(cents / F.pow(F.lit(2), size)).alias("step")).alias("band"))
+    running_count = Window.partitionBy("department_id").orderBy("band")
+    bands = (staff.groupBy("department_id", "band").agg(F.count("*").alias("n"))
+             .withColumn("up_to", F.sum("n").over(running_count))
+             .withColumn("employee_count", F.sum("n").over(Window.partitionBy("department_id"))))
+    quartiles = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.ceil(F.col("employee_count") * q).alias("rank"))
+                                    for q, name in ((0.25, "p25"), (0.5, "median"), (0.75, "p75"))]))
+    held = (bands.withColumn("q", quartiles).where((F.col("q.rank") <= F.col("up_to")) & (F.col("q.rank") > F.col("up_to") - F.col("n")))
+            .select("department_id", "band", "employee_count", "q.name", (F.col("q.rank") - F.col("up_to") + F.col("n")).alias("rank")))
+    salaries = (staff.join(held.select("department_id", "band").distinct(), ["department_id", "band"], "left_semi")
+                .groupBy("department_id", "band", "salary").agg(F.count("*").alias("n"))
+                .withColumn("up_to", F.sum("n").over(Window.partitionBy("department_id", "band").orderBy("salary"))))
+    found = held.join(salaries, ["department_id", "band"]).where("up_to >= rank")
+    return found.groupBy("department_id").agg(
+        F.first("employee_count").cast("bigint").alias("employee_count"),
+        *[F.min(F.when(F.col("name") == name, F.col("salary"))).cast(MONEY).alias(f"{name}_salary") for name in ("p25", "median", "p75")])
 
 
 def top_earners_by_department(employees: DataFrame, departments: DataFrame, k: int = 5) -> DataFrame:

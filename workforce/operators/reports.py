@@ -50,8 +50,14 @@ def department_payroll_summary(employees: DataFrame, departments: DataFrame) ->
 
 
 def _fold(col):
-    """Text with surrounding white space removed, case folded: in upper case ß equals SS."""
-    return F.upper(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
+    """Text without surrounding white space, case folded.
+
+    One change of case is not enough: the capital ẞ is only SS after lower and
+    upper case, the Kelvin sign only a k in lower case. The empty texts keep
+    the optimizer from merging the changes of case into one.
+    """
+    lower = F.concat(F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", "")), F.lit(""))
+    return F.lower(F.concat(F.upper(lower), F.lit("")))
 
 
 def employee_lookup(employees: DataFrame, last_name: str, first_name: str,

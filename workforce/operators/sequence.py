@@ -80,3 +80,31 @@ def global_positions(df: DataFrame, order: list[str], start: int = 1) -> DataFra
     return (local.join(F.broadcast(offsets), "_pid")
             .withColumn("_pos", F.col("_offset") + F.col("_lpos") + F.lit(start - 1))
             .drop("_pid", "_lpos", "_offset"))
+
+
+def running(df: DataFrame, group: str, order: list[str], sums: dict[str, Column], lowest: str | None = None) -> DataFrame:
+    """Add running sums within groups of any size, each row included.
+
+    ``lowest`` names one of the sums: ``_lowest`` is then the least value it
+    had before the row, and 0 if it never was below that. ``order`` must make
+    rows unique within a group.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = (df.withColumns(sums).repartitionByRange(F.col(group), *[F.col(c) for c in order])
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    in_slice = Window.partitionBy("_pid", group).orderBy(*order)
+    local = ranged.withColumns({f"_run_{name}": F.sum(name).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)) for name in sums})
+    least = F.col(f"_run_{lowest}") if lowest else F.lit(0)
+    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = {name: F.coalesce(F.sum(f"_of_{name}").over(earlier), F.lit(0)) for name in sums}
+    slices = (local.groupBy(F.col("_pid").alias("_slice"), F.col(group).alias("_group"))
+              .agg(F.min(least).alias("_least"), *[F.sum(name).alias(f"_of_{name}") for name in sums])
+              .withColumns({f"_to_{name}": total for name, total in before.items()}))
+    if lowest:
+        local = local.withColumn("_low", F.min(least).over(in_slice.rowsBetween(Window.unboundedPreceding, -1)))
+        slices = slices.withColumn("_before", F.min(F.col("_least") + F.col(f"_to_{lowest}")).over(earlier))
+    joined = local.join(slices, (F.col("_pid") == F.col("_slice")) & F.col(group).eqNullSafe(F.col("_group")))
+    added = {name: F.col(f"_run_{name}") + F.col(f"_to_{name}") for name in sums}
+    if lowest:
+        added["_lowest"] = F.least("_before", F.col("_low") + F.col(f"_to_{lowest}"), F.lit(0))
+    return joined.select(*[c for c in df.columns if c not in added], *[c.alias(name) for name, c in added.items()])

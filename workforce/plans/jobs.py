@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforce.functions.expressions import audit_value, null_as_zero_differs
-from workforce.operators import compensation, feed, planning
+from workforce.functions.expressions import audit_value, month_start, null_as_zero_differs, utc_date
+from workforce.operators import compensation, feed, planning, raises
 from workforce.operators.audit import (AUDIT_COLUMNS, DEFAULT_MODIFIED_BY, DEFAULT_MODIFIED_DATE,
                                        number_audit_rows, salary_audit_log)
 from workforce.operators.quality import all_violations, new_violations, row_checks
@@ -30,8 +30,6 @@ from workforce.sources.tables import (append_table, read_payroll_layout, read_ta
                                       table_path, update_where, write_payroll, write_staged)
 from workforce.streaming import employee_feed, payroll_totals
 
-FIRST_AUDIT_ID = 1
-
 
 class ValidationFailed(ValueError):
     """A table failed its integrity checks; nothing was written."""
@@ -69,22 +67,23 @@ def employee_change_merge(spark, data_dir):
 # Audited raises.
 
 def audited_change(spark: SparkSession, before: DataFrame, after: DataFrame, out_dir: str,
-                   modified_by: str, modified_date, first_audit_id: int) -> DataFrame:
+                   modified_by: str | None = None, modified_date=None, first_audit_id: int | None = None) -> DataFrame:
     """Validate, then publish the new employee table and its audit rows by one commit.
 
     NULLs in required columns, over-wide texts and too large amounts stop the
     job only if ``before`` did not have them.
-    ``out_dir`` may hold earlier changes: audit ids continue from the largest
-    stored one, else start at ``first_audit_id``. Returns the new audit rows.
+    ``out_dir`` may hold earlier changes: audit ids start at ``first_audit_id``,
+    by default one above the largest stored one. The rows carry the session's
+    user and the current time unless others are given. Returns the new audit rows.
     """
     bad = new_violations({"employees": before}, {"employees": after}, "employees",
                          lambda tables, table: row_checks(tables[table], table)).count()
     if bad:
         raise ValidationFailed(f"{bad} new violations in the changed employee table; nothing written")
     store = BatchStore(spark, out_dir)
-    log = store.every("audit_log")
-    if log is not None:
-        first_audit_id = (log.agg(F.max("audit_id")).first()[0] or first_audit_id - 1) + 1
+    if first_audit_id is None:
+        log = store.every("audit_log")
+        first_audit_id = 1 + ((log.agg(F.max("audit_id")).first()[0] or 0) if log is not None else 0)
     whole = F.lit(0).alias("part")
     written = store.write(after.select("*", whole), "employees", "part")
     rows = number_audit_rows(salary_audit_log(before, written, modified_by, modified_date), first_audit_id)
@@ -96,16 +95,14 @@ def audited_change(spark: SparkSession, before: DataFrame, after: DataFrame, out
 def audited_salary_adjustment(spark, data_dir):
     emp = read_tables(spark, data_dir, "employees")["employees"]
     after = compensation.adjust_salaries(emp, RAISE_PCT, max_adjustment=RAISE_CAP)
-    return audited_change(spark, emp, after, fresh_dir(spark, "audited-raise"),
-                          DEFAULT_MODIFIED_BY, DEFAULT_MODIFIED_DATE, FIRST_AUDIT_ID)
+    return audited_change(spark, emp, after, fresh_dir(spark, "audited-raise"))
 
 
 def audited_enhanced_adjustment(spark, data_dir):
     emp = read_tables(spark, data_dir, "employees")["employees"]
     after = compensation.enhanced_salary_adjustment(emp, TIERED_PCT, AS_OF, max_adjustment=TIERED_CAP,
                                                     tenure_years=TIERED_TENURE)
-    return audited_change(spark, emp, after, fresh_dir(spark, "audited-tiered-raise"),
-                          DEFAULT_MODIFIED_BY, DEFAULT_MODIFIED_DATE, FIRST_AUDIT_ID)
+    return audited_change(spark, emp, after, fresh_dir(spark, "audited-tiered-raise"))
 
 
 def write_budgeted_raise(spark: SparkSession, employees: DataFrame, departments: DataFrame, pct,
@@ -119,7 +116,7 @@ def write_budgeted_raise(spark: SparkSession, employees: DataFrame, departments:
     raised = F.when(F.col("passes"), compensation.adjusted_salary(pct)).otherwise(F.col("salary"))
     after = (employees.join(passing, "department_id", "left").withColumn("salary", raised.cast(MONEY))
              .select(employees.columns))
-    audited_change(spark, employees, after, out_dir, None, None, FIRST_AUDIT_ID)
+    audited_change(spark, employees, after, out_dir)
     written = BatchStore(spark, out_dir).latest("employees").select("employee_id", F.col("salary").alias("new_salary"))
     active = F.coalesce("is_active", F.lit(False))
     totals = employees.join(written, "employee_id").groupBy("department_id").agg(
@@ -138,44 +135,82 @@ def budgeted_raise(spark, data_dir):
     return write_budgeted_raise(spark, t["employees"], t["departments"], RAISE_PCT, fresh_dir(spark, "budgeted-raise"))
 
 
+def write_prioritised_raise(spark: SparkSession, employees: DataFrame, departments: DataFrame, pct, as_of,
+                            out_dir: str) -> DataFrame:
+    """Raise those most likely to leave first, within budgets; the new table and its audit rows are published together."""
+    rows = raises.prioritised_raise(employees, departments, pct, as_of).checkpoint()
+    after = (employees.join(rows.select("employee_id", "new_salary"), "employee_id", "left")
+             .withColumn("salary", F.coalesce("new_salary", "salary")).select(employees.columns))
+    audited_change(spark, employees, after, out_dir)
+    return rows
+
+
+def prioritised_raise(spark, data_dir):
+    t = read_tables(spark, data_dir, "employees", "departments")
+    return write_prioritised_raise(spark, t["employees"], t["departments"], RAISE_PCT, AS_OF, fresh_dir(spark, "prioritised-raise"))
+
+
 # Monthly update of the employee master.
 
 def update_master_by_month(spark: SparkSession, employees: DataFrame, updates: DataFrame, departments: DataFrame,
                            out_dir: str) -> DataFrame:
-    """Apply the feed one month of arrival after the other; returns the whole audit log.
+    """Apply the feed one month of arrival (UTC) after the other; returns the whole audit log.
 
-    A run covers all events received up to its month's end, so late events
-    never undo newer changes. Its master, audit rows and month are published
+    A run reads only the events received in its month. The store keeps each
+    touched employee's row with the event that made it, so a late event never
+    undoes a newer change. A run's changes, audit rows and month are published
     by one commit; after a stop, a further call goes on with the next month.
     """
     store = BatchStore(spark, out_dir)
-    month = F.trunc(F.col("received_at"), "month")
+    month = month_start(utc_date(F.col("received_at")))
     months = [r[0] for r in updates.select(month.alias("m")).where("m is not null").distinct().orderBy("m").collect()]
     runs = store.every("runs")
     done = runs.agg(F.max("run_month").cast("date")).first()[0] if runs is not None else None
-    before = employees
-    if done is not None:
-        stored = store.every("employees")
-        before = employees.limit(0) if stored is None else stored.where(F.col("run_month") == F.lit(done))
     for run_month in [m for m in months if done is None or m > done]:
         log = store.every("audit_log")
         last_id, last_time = log.agg(F.max("audit_id"), F.max("modified_date")).first() if log is not None else (None, None)
         now = spark.range(1).select(F.greatest(F.current_timestamp(), F.lit(last_time).cast("timestamp"))).first()[0]
         label = F.lit(run_month).alias("run_month")
-        after = feed.employee_change_merge(employees, updates.where(month <= F.lit(run_month)), departments)
-        after = store.write(after.select("*", label), "employees", "run_month")
-        rows = number_audit_rows(salary_audit_log(before, after, None, now), (last_id or FIRST_AUDIT_ID - 1) + 1)
-        store.write(rows.select("*", label), "audit_log", "run_month")
+        start = dt.datetime(run_month.year, run_month.month, 1, tzinfo=dt.timezone.utc)
+        received = updates.where((F.col("received_at") >= start) & (F.col("received_at") < (start + dt.timedelta(32)).replace(day=1)))
+        found = feed.last_events(feed.applied_events(received, departments))
+        before = _last_changes(store, found)
+        newer = found.join(before.withColumnRenamed("change", "old"), "employee_id", "left").where(
+            F.col("old").isNull() | (F.col("change") > F.col("old"))).select("employee_id", "change")
+        newer = store.write(newer.select("*", label), "changes", "run_month")
+        touched = newer.select("employee_id")
+        known = before.join(touched, "employee_id", "left_semi")
+        rows = salary_audit_log(
+            feed.rows_after(known).unionByName(employees.join(touched, "employee_id", "left_semi")
+                                               .join(known, "employee_id", "left_anti").select(feed.EMPLOYEE_COLUMNS)),
+            feed.rows_after(newer), None, now)
+        store.write(number_audit_rows(rows, (last_id or 0) + 1).select("*", label), "audit_log", "run_month")
         store.write(spark.range(1).select("id", label), "runs", "run_month")
         store.commit()
-        before = after
     log = store.every("audit_log")
     if log is None:
-        log = number_audit_rows(salary_audit_log(employees.limit(0), employees.limit(0)), FIRST_AUDIT_ID).withColumn(
-            "run_month", F.lit(None))
+        log = number_audit_rows(salary_audit_log(employees.limit(0), employees.limit(0)), 1).withColumn("run_month", F.lit(None))
     return log.select("audit_id", F.col("run_month").cast("date").alias("run_month"), *AUDIT_COLUMNS)
 
 
+def _last_changes(store: BatchStore, of: DataFrame) -> DataFrame:
+    """The stored ``change`` of those employees in ``of`` that have one."""
+    changes = store.every("changes")
+    if changes is None:
+        return of.limit(0)
+    return (changes.join(of.select("employee_id"), "employee_id", "left_semi")
+            .groupBy("employee_id").agg(F.max("change").alias("change")))
+
+
+def read_updated_master(spark: SparkSession, employees: DataFrame, out_dir: str) -> DataFrame:
+    """The employee master after all months applied so far to ``employees``."""
+    changes = BatchStore(spark, out_dir).every("changes")
+    if changes is None:
+        return employees
+    last = changes.groupBy("employee_id").agg(F.max("change").alias("change"))
+    return employees.join(last, "employee_id", "left_anti").select(feed.EMPLOYEE_COLUMNS).unionByName(feed.rows_after(last))
+
+
 def monthly_master_update(spark, data_dir):
     t = read_tables(spark, data_dir, "employees", "employee_updates", "departments")
     return update_master_by_month(spark, t["employees"], t["employee_updates"], t["departments"],

@@ -40,14 +40,17 @@ class PayrollMonthStore:
         checkpoint_root(spark)
 
     def apply(self, new_lines: DataFrame) -> int:
-        """Merge a batch of pay lines; returns the number of months touched."""
+        """Merge a batch of pay lines; returns the number of months touched.
+
+        Fails if another writer has changed the store meanwhile; the batch can then be applied again.
+        """
+        self.store.start()
         cols = [f.name for f in PAYROLL.fields]
         batch = (new_lines.select(*cols).withColumn("pay_month", month_start(F.col("pay_date")))
                  .dropDuplicates(["payroll_id"]))
         months = [r[0] for r in new_lines.select(month_start(F.col("pay_date"))).distinct().collect()]
         in_months = F.col("pay_month").isin(months)
         stored = self.store.every("lines")
-        self.store.start()
         if stored is not None:
             batch = batch.join(stored.where(in_months).select("payroll_id"), "payroll_id", "left_anti")
         lines = self.store.write(by_month_slices(batch.select(*cols, "pay_month")), "lines", "pay_month")

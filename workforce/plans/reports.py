@@ -12,11 +12,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workforce.operators import compensation, feed, groups, payroll, planning, quality, reports
+from workforce.operators import (agency, compensation, drift, feed, groups, payroll, planning, quality, reports,
+                                 retention, reversals)
 from workforce.operators.audit import DEFAULT_MODIFIED_BY, DEFAULT_MODIFIED_DATE, salary_audit_log
 from workforce.sources.tables import read_tables
 
 AS_OF = dt.date(2025, 1, 1)
+FEED_END = dt.date(2025, 12, 31)
 REPORT_MONTH = reports.DEFAULT_REPORT_MONTH
 RAISE_PCT = "10.00"
 RAISE_CAP = "5000.00"
@@ -328,5 +330,23 @@ def attrition_scores_vs_rules(spark, data_dir):
 
 
 def staff_pool_allocation(spark, data_dir):
-    t = _t(spark, data_dir, "payroll", "projects", "departments")
-    return payroll.staff_pool_allocation(t["payroll"], t["projects"], t["departments"], 1)
+    t = _t(spark, data_dir, "payroll", "agency_assignments", "projects", "departments")
+    return agency.staff_pool_allocation(t["payroll"], t["agency_assignments"], t["projects"], t["departments"])
+
+
+def peak_agency_staff(spark, data_dir):
+    t = _t(spark, data_dir, "agency_assignments", "projects", "departments")
+    return agency.peak_agency_staff(t["agency_assignments"], t["projects"], t["departments"])
+
+
+def match_payroll_reversals(spark, data_dir):
+    return reversals.match_payroll_reversals(_t(spark, data_dir, "payroll")["payroll"])
+
+
+def payroll_drift(spark, data_dir):
+    return drift.payroll_drift(_t(spark, data_dir, "payroll")["payroll"])
+
+
+def staying_curves(spark, data_dir):
+    t = _t(spark, data_dir, "employees", "employee_updates", "departments")
+    return retention.staying_curves(t["employees"], t["employee_updates"], t["departments"], AS_OF, FEED_END)

@@ -71,6 +71,13 @@ RATINGS = T.StructType([
     T.StructField("performance_rating", T.IntegerType()),
 ])
 
+AGENCY_ASSIGNMENTS = T.StructType([
+    T.StructField("assignment_id", T.LongType()),
+    T.StructField("project_id", T.LongType()),
+    T.StructField("start_date", T.DateType()),
+    T.StructField("end_date", T.DateType()),
+])
+
 AUDIT_LOG = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("record_id", T.LongType()),
@@ -92,6 +99,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "payroll": PAYROLL,
     "projects": PROJECTS,
     "ratings": RATINGS,
+    "agency_assignments": AGENCY_ASSIGNMENTS,
     "audit_log": AUDIT_LOG,
 }
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -71,10 +72,28 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
 
 
-def create_file(spark: SparkSession, path: str) -> bool:
-    """Create an empty file; False if it exists already."""
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file that holds ``text``; False if it exists already."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(jpath))
+    try:
+        out = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(jpath, False)
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    out.write(bytearray(text.encode()))
+    out.close()
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    stream = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(jpath)
+    text = bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+    stream.close()
+    return text
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
