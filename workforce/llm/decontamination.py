@@ -19,6 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,11 +105,12 @@ def near_positions(postings: list[np.ndarray], reach: int) -> np.ndarray:
     return rarest
 
 
-def _search(segment: dict[str, np.ndarray], block: tuple[list[str], np.ndarray, np.ndarray, np.ndarray], reach: int):
-    """Per document with a match: its place in the segment, positions hit, items found and items nearly found."""
-    searched, ids, window, ends = block
-    place = {w: i for i, w in enumerate(segment["words"])}
-    local = np.array([place.get(w, -1) for w in searched], int)
+def _search(segment: dict[str, np.ndarray], local: np.ndarray, block: tuple[pa.Array, list, np.ndarray, np.ndarray], reach: int):
+    """Per document with a match: its place in the segment, positions hit, items found and items nearly found.
+
+    ``local`` has the segment's number of each searched word, -1 if it lacks the word.
+    """
+    _, ids, window, ends = block
     starts = np.append(0, ends[:-1])
     whole = np.minimum.reduceat(local[window], starts) >= 0  # windows whose words all occur
     first, to = segment["first"], segment["ends"]
@@ -164,16 +166,17 @@ def _search_block(index: DataFrame, block: DataFrame, reach: int, schema: str) -
     rows = block.toArrow()  # about BLOCK_WINDOWS rows
     flat = rows["window"].combine_chunks().flatten().dictionary_encode()
     sent = index.sparkSession.sparkContext.broadcast((
-        flat.dictionary.to_pylist(), rows["item_id"].to_pylist(), flat.indices.to_numpy(),
+        flat.dictionary, rows["item_id"].to_pylist(), flat.indices.to_numpy(),
         np.cumsum([len(w) for w in rows["window"].to_pylist()])))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                segment = {c: batch.column(c)[i].values for c in ("words", "first", "n_words", "ends", "positions")}
-                segment = {c: v.to_pylist() if c == "words" else v.to_numpy() for c, v in segment.items()}
-                if segment["words"] and sent.value[1]:
-                    found = _search(segment, sent.value, reach)
+                segment = {c: batch.column(c)[i].values.to_numpy() for c in ("first", "n_words", "ends", "positions")}
+                known = batch.column("words")[i].values
+                if len(known) and sent.value[1]:
+                    local = pc.fill_null(pc.index_in(sent.value[0], value_set=known), -1).to_numpy()
+                    found = _search(segment, local, sent.value, reach)
                     columns = list(zip(*found)) or [[]] * 4
                     types = [pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64())]
                     yield pa.RecordBatch.from_arrays(
