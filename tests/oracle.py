@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["departments", "employees", "employee_updates", "payroll", "projects", "ratings"]
+TABLES = ["departments", "employees", "employee_updates", "payroll", "projects", "ratings",
+          "agency_assignments"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import compare, duck
-from workforce.operators import compensation, feed, payroll, planning, quality, reports
+from workforce.operators import agency, compensation, feed, payroll, planning, quality, reports
 from workforce.plans import reports as jobs
 
 CASES = {
@@ -20,6 +20,7 @@ CASES = {
     "payroll_register_for_month": (jobs.payroll_register_for_month, reports.PAYROLL_REGISTER_FOR_MONTH_SQL),
     "department_monthly_payroll_trend": (jobs.department_monthly_payroll_trend,
                                          payroll.DEPARTMENT_MONTHLY_PAYROLL_TREND_SQL),
+    "peak_agency_staff": (jobs.peak_agency_staff, agency.PEAK_AGENCY_STAFF_SQL),
     "adjust_salaries": (jobs.adjust_salaries, compensation.ADJUST_SALARIES_SQL),
     "enhanced_salary_adjustment": (jobs.enhanced_salary_adjustment, compensation.ENHANCED_SALARY_ADJUSTMENT_SQL),
     "tenure_profile": (jobs.tenure_profile, compensation.TENURE_PROFILE_SQL),
