@@ -13,9 +13,8 @@ from __future__ import annotations
 
 import functools
 import string
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +42,11 @@ def words(text: Column) -> Column:
 def _segment(ids: list[int | None], texts: list[list[bytes]]) -> pa.RecordBatch:
     sizes = np.array([len(t) for t in texts])
     first = np.append(0, (sizes + GAP).cumsum()[:-1])
-    number: defaultdict[bytes, int] = defaultdict(count().__next__)
-    word = np.fromiter((number[w] for t in texts for w in t), "i4", sizes.sum())
+    found = pa.array(chain.from_iterable(texts), pa.binary()).dictionary_encode()
+    word, distinct = found.indices.to_numpy(), found.dictionary.cast(pa.string())
     positions = np.arange(len(word)) + np.repeat(first - np.append(0, sizes.cumsum()[:-1]), sizes)
-    columns = [pa.array(ids, pa.int64()), first.astype("i4"), sizes.astype("i4"), pa.array([*number], pa.binary()).cast(pa.string()),
-               np.bincount(word, minlength=len(number)).cumsum().astype("i4"),
+    columns = [pa.array(ids, pa.int64()), first.astype("i4"), sizes.astype("i4"), distinct,
+               np.bincount(word, minlength=len(distinct)).cumsum().astype("i4"),
                positions[np.argsort(word, kind="stable")].astype("i4")]
     return pa.RecordBatch.from_arrays(
         [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns],
