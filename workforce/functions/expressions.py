@@ -111,6 +111,11 @@ def norm_text(col: Column) -> Column:
     return F.lower(F.rtrim(col))
 
 
+def plain_text(col: Column) -> Column:
+    """Text in lower case without surrounding white space of any kind."""
+    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
+
+
 def norm_status(col: Column) -> Column:
     """Project status trimmed and lower-cased."""
     return F.lower(F.trim(col))

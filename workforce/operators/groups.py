@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workforce.functions.expressions import plain_text
 from workforce.session import fresh_dir
 
 
@@ -46,11 +47,6 @@ def components(links: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())
 
 
-def _plain(col):
-    """Text in lower case without surrounding white space."""
-    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
-
-
 def duplicate_person_groups(employees: DataFrame) -> DataFrame:
     """Employees on file under several ids, with their group's least id and size.
 
@@ -58,10 +54,10 @@ def duplicate_person_groups(employees: DataFrame) -> DataFrame:
     the same hire date. Missing or blank emails link nobody. Each employee is
     linked to the first of those who share a key, never to all of them.
     """
-    email, text = _plain(F.col("email")), F.lit(None).cast("string")
+    email, text = plain_text(F.col("email")), F.lit(None).cast("string")
     by_email = employees.where(email != "").select("employee_id", email.alias("k1"), text.alias("k2"), F.lit("").alias("k3"))
     by_name = employees.dropna(subset=["first_name", "last_name", "hire_date"]).select(
-        "employee_id", _plain(F.col("first_name")).alias("k1"), _plain(F.col("last_name")).alias("k2"),
+        "employee_id", plain_text(F.col("first_name")).alias("k1"), plain_text(F.col("last_name")).alias("k2"),
         F.col("hire_date").cast("string").alias("k3"))
     keyed = by_email.union(by_name).select("employee_id", F.struct("k1", "k2", "k3").alias("key"))
     first = (keyed.groupBy("key").agg(F.min("employee_id").alias("b"), F.max("employee_id").alias("last"))

@@ -108,3 +108,36 @@ def running(df: DataFrame, group: str, order: list[str], sums: dict[str, Column]
     if lowest:
         added["_lowest"] = F.least("_before", F.col("_low") + F.col(f"_to_{lowest}"), F.lit(0))
     return joined.select(*[c for c in df.columns if c not in added], *[c.alias(name) for name, c in added.items()])
+
+
+def next_at_most(items: DataFrame, limits: DataFrame, group: str, width: int = 64) -> DataFrame:
+    """For each limit the first later item of its group that does not exceed it.
+
+    ``items`` has the group, ``at`` (whole numbers from 0, at most one item each)
+    and ``value``; ``limits`` has the group, the ``at`` of an item, ``limit`` and
+    a struct ``row``. The result adds ``found``, the item's place; limits
+    without such an item are left out. Items are searched in blocks of
+    ``width``; a limit that its own block can't settle is looked for among the
+    blocks' least values in the same way, so no task holds a whole group.
+    """
+    checkpoint_root(items.sparkSession)
+    block = F.expr(f"at div {width}")
+    blocks = (items.groupBy(group, block.alias("block"))
+              .agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("members"), F.min("value").alias("value")))
+
+    def first_where(fits) -> Column:
+        return F.get(F.filter("members", fits), F.lit(0))["at"]
+
+    inside = (limits.withColumn("block", block).join(blocks.select(group, "block", "members"), [group, "block"])
+              .withColumn("found", first_where(lambda m: (m["at"] > F.col("at")) & (m["value"] <= F.col("limit"))))
+              .drop("members").checkpoint())
+    settled = inside.where("found is not null").select(group, "at", "limit", "row", "found")
+    long_groups = blocks.where("block > 0").select(group).distinct()
+    if long_groups.isEmpty():
+        return settled
+    above = next_at_most(blocks.select(group, F.col("block").alias("at"), "value"),
+                         inside.where("found is null").join(long_groups, group, "left_semi").select(
+                             group, F.col("block").alias("at"), "limit", F.struct("at", "row").alias("row")), group, width)
+    later = (above.join(blocks.select(group, F.col("block").alias("found"), "members"), [group, "found"])
+             .select(group, "row.at", "limit", "row.row", first_where(lambda m: m["value"] <= F.col("limit")).alias("found")))
+    return settled.unionByName(later)

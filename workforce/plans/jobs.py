@@ -28,7 +28,7 @@ from workforce.sources.batches import BatchStore
 from workforce.sources import loading, snapshots
 from workforce.sources.tables import (append_table, read_payroll_layout, read_table, read_tables,
                                       table_path, update_where, write_payroll, write_staged)
-from workforce.streaming import employee_feed, payroll_totals
+from workforce.streaming import change_bursts, employee_feed, payroll_totals
 
 
 class ValidationFailed(ValueError):
@@ -379,3 +379,7 @@ def employee_change_audit_stream(spark, data_dir):
         spark, table_path(data_dir, "employee_updates"), t["employees"], t["departments"],
         fresh_dir(spark, "employee-audit-stream"))
 
+
+
+def employee_change_bursts(spark, data_dir):
+    return change_bursts.employee_change_bursts(spark, table_path(data_dir, "employee_updates"), fresh_dir(spark, "change-bursts"))

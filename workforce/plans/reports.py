@@ -12,13 +12,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workforce.operators import (agency, compensation, drift, feed, groups, payroll, planning, quality, reports,
+from workforce.operators import (agency, changes, compensation, drift, feed, forecast, groups, payroll, planning, quality, reports,
                                  retention, reversals)
 from workforce.operators.audit import DEFAULT_MODIFIED_BY, DEFAULT_MODIFIED_DATE, salary_audit_log
 from workforce.sources.tables import read_tables
 
 AS_OF = dt.date(2025, 1, 1)
 FEED_END = dt.date(2025, 12, 31)
+CLOSING_MONTH = dt.date(2024, 12, 1)
+FORECAST_FROM = dt.date(2024, 1, 1)
 REPORT_MONTH = reports.DEFAULT_REPORT_MONTH
 RAISE_PCT = "10.00"
 RAISE_CAP = "5000.00"
@@ -350,3 +352,17 @@ def payroll_drift(spark, data_dir):
 def staying_curves(spark, data_dir):
     t = _t(spark, data_dir, "employees", "employee_updates", "departments")
     return retention.staying_curves(t["employees"], t["employee_updates"], t["departments"], AS_OF, FEED_END)
+
+
+def raises_taken_back(spark, data_dir):
+    t = _feed(spark, data_dir)
+    return changes.raises_taken_back(t["employees"], t["employee_updates"], t["departments"])
+
+
+def payroll_still_to_post(spark, data_dir):
+    return forecast.payroll_still_to_post(_t(spark, data_dir, "payroll")["payroll"], CLOSING_MONTH)
+
+
+def department_payroll_forecast(spark, data_dir):
+    t = _t(spark, data_dir, "payroll", "employees", "departments")
+    return forecast.department_payroll_forecast(t["payroll"], t["employees"], t["departments"], FORECAST_FROM)
