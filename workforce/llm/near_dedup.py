@@ -143,17 +143,18 @@ def _labelled(members: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("label", F.coalesce("label", "node")))
 
 
-def _candidates(similarity: float, nearest: bool) -> Callable[[pa.Table], pa.Table]:
+def _candidates(similarity: float, nearest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Finds a cell's pairs of different components that their sketches allow to be similar.
 
     One text of each pair is marked ``apart``. With ``nearest``, each of
-    these has only its least different partner.
+    these has only its least different partner. Pairs are handed on block by
+    block, so a cell never holds all of them.
     """
-    def pairs(cell: pa.Table) -> pa.Table:
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell = pa.Table.from_batches(batches)
         node, label, size = (cell.column(c).to_numpy() for c in ("node", "label", "shingles"))
         sketch = cell.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH)
         apart = np.flatnonzero(cell.column("apart").to_numpy())
-        found = [np.zeros((2, 0), np.int64)]
         for rows in np.array_split(apart, len(apart) * len(node) // 1_000_000 + 1):
             if not len(rows):
                 continue
@@ -167,9 +168,8 @@ def _candidates(similarity: float, nearest: bool) -> Callable[[pa.Table], pa.Tab
             if nearest:
                 able &= np.arange(len(node)) == share.argmin(axis=1)[:, None]
             x, y = np.nonzero(able)
-            found.append(np.stack((node[rows[x]], node[y])))
-        both = np.concatenate(found, axis=1)
-        return pa.table({"a": both.min(axis=0), "b": both.max(axis=0)})
+            a, b = node[rows[x]], node[y]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
     return pairs
 
 
