@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.functions.expressions import audit_value, month_start, null_as_zero_differs, utc_date
-from workforce.operators import compensation, feed, planning, raises
+from workforce.operators import compensation, feed, planning, privacy, raises
 from workforce.operators.audit import (AUDIT_COLUMNS, DEFAULT_MODIFIED_BY, DEFAULT_MODIFIED_DATE,
                                        number_audit_rows, salary_audit_log)
 from workforce.operators.quality import all_violations, new_violations, row_checks
@@ -31,6 +31,9 @@ from workforce.sources.tables import (append_table, read_payroll_layout, read_ta
 from workforce.streaming import change_bursts, employee_feed, payroll_totals
 
 
+KEEP_NAMES_FROM = dt.date(2024, 1, 1)
+
+
 class ValidationFailed(ValueError):
     """A table failed its integrity checks; nothing was written."""
 
@@ -64,6 +67,15 @@ def employee_change_merge(spark, data_dir):
                                        t["departments"], fresh_dir(spark, "employee-master"))
 
 
+def erase_former_staff(spark, data_dir):
+    """Write the current master with former staff erased; nothing else is stored, so no erased name is left behind."""
+    t = read_tables(spark, data_dir, "employees", "employee_updates", "departments", "payroll")
+    master = feed.employee_change_merge(t["employees"], t["employee_updates"], t["departments"])
+    path = join_path(fresh_dir(spark, "erased-staff"), "employees")
+    write_staged(spark, privacy.erase_former_staff(master, t["payroll"], KEEP_NAMES_FROM), path)
+    return read_table(spark, path, "employees")
+
+
 # Audited raises.
 
 def audited_change(spark: SparkSession, before: DataFrame, after: DataFrame, out_dir: str,

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.functions.expressions import month_start
@@ -89,12 +89,20 @@ def payroll_quarantine_reason():
             .when(F.col("employee_id").isNotNull() & F.col("_unknown"), "unknown_employee"))
 
 
+def in_months_of(payroll: DataFrame) -> Column:
+    """Whether ``pay_month`` is a month of these lines, as a filter that skips the folders of all others."""
+    months = [r[0] for r in payroll.select(month_start(F.col("pay_date"))).distinct().collect()]  # calendar months
+    known = F.col("pay_month").isin([m for m in months if m is not None])
+    return known | F.col("pay_month").isNull() if None in months else known
+
+
 def payroll_ingest(spark: SparkSession, payroll: DataFrame, employees: DataFrame,
                    out_dir: str) -> DataFrame:
     """Add raw pay lines to a store kept by pay month.
 
     Exact repeated lines count once, whether repeated in this input or
-    stored by an earlier one. Lines with an unknown employee or a missing
+    stored by an earlier one; as copies share their pay date, only the months
+    of this input are searched for them. Lines with an unknown employee or a missing
     required amount are stored as quarantined, with the reason; the others,
     NULL employee included, as loaded, under their pay month however late
     they were posted. Each input is one batch published by one commit, so
@@ -111,7 +119,7 @@ def payroll_ingest(spark: SparkSession, payroll: DataFrame, employees: DataFrame
               .withColumn("content", content))
     before = store.every("postings")
     known = spark.createDataFrame([], "payroll_id long, content long") if before is None else before.select(
-        "payroll_id", "content")
+        "pay_month", "payroll_id", "content").where(in_months_of(payroll)).drop("pay_month")
     known = known.distinct().withColumn("stored_before", F.lit(True))
     flagged = (copies.join(unknown, copies["employee_id"] == unknown["_eid"], "left")
                .join(known, ["payroll_id", "content"], "left")
