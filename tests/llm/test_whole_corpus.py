@@ -7,6 +7,7 @@ import re
 import time
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -161,6 +162,14 @@ def test_passages_of_test_items_are_found(spark, docs):
     assert sorted(str((r["doc_id"], r["n_words"], r["hits"], r["items"])) for r in got) == sorted(want)
 
 
+def test_readers_of_the_index_hold_few_segments(spark):
+    texts = spark.range(4, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a b "), 1 << 20).alias("text"))
+    index = decontamination.index_documents(texts)
+    assert index.count() == 4
+    files = [pq.ParquetFile(name.removeprefix("file://")).metadata for name in index.inputFiles()]
+    assert all(f.row_group(i).num_rows <= 2 for f in files for i in range(f.num_row_groups))
+
+
 def test_words_in_another_order_are_near(spark):
     said = prose(3, 60)
     shuffled = said[:20] + said[20:30][::-1] + ["new"] + said[30:]

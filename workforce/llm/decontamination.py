@@ -19,7 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from workforce.llm.common import column, stored
@@ -30,7 +30,10 @@ BLOCK_WINDOWS = 1 << 17
 GAP = 32
 # Words are runs of digits, lower-case letters a to z and all characters beyond ASCII.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
-INDEX = ("doc_id array<long>, first array<int>, n_words array<int>, words array<string>, ends array<int>, positions array<int>")
+# The words stand with a space between them, ends and positions as 32-bit numbers.
+INDEX = "doc_id array<long>, n_words array<int>, words binary, ends binary, positions binary"
+# A row group holds a segment or two, so readers and writers never hold a whole file.
+ROW_GROUPS = {"parquet.block.size": SEGMENT_BYTES, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 
 
 def words(text: Column) -> Column:
@@ -39,18 +42,22 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
+def first_positions(sizes: np.ndarray) -> np.ndarray:
+    """Where each document of a segment begins, from the numbers of their words."""
+    return np.append(0, (sizes + GAP).cumsum()[:-1])
+
+
 def _segment(ids: list[int | None], texts: list[list[bytes]]) -> pa.RecordBatch:
     sizes = np.array([len(t) for t in texts])
-    first = np.append(0, (sizes + GAP).cumsum()[:-1])
     found = pa.array(chain.from_iterable(texts), pa.binary()).dictionary_encode()
-    word, distinct = found.indices.to_numpy(), found.dictionary.cast(pa.string())
-    positions = np.arange(len(word)) + np.repeat(first - np.append(0, sizes.cumsum()[:-1]), sizes)
-    columns = [pa.array(ids, pa.int64()), first.astype("i4"), sizes.astype("i4"), distinct,
-               np.bincount(word, minlength=len(distinct)).cumsum().astype("i4"),
-               positions[np.argsort(word, kind="stable")].astype("i4")]
-    return pa.RecordBatch.from_arrays(
-        [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns],
-        ["doc_id", "first", "n_words", "words", "ends", "positions"])
+    word, distinct = found.indices.to_numpy(), found.dictionary
+    positions = np.arange(len(word)) + np.repeat(first_positions(sizes) - np.append(0, sizes.cumsum()[:-1]), sizes)
+    ends = np.bincount(word, minlength=len(distinct)).cumsum()
+    columns = [pa.array([ids], pa.list_(pa.int64())), pa.array([sizes.astype("i4")], pa.list_(pa.int32())),
+               pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(distinct)], pa.int32()), distinct), b" "),
+               pa.array([ends.astype("<i4").tobytes()]),
+               pa.array([positions[np.argsort(word, kind="stable")].astype("<i4").tobytes()])]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "words", "ends", "positions"])
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +78,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def index_documents(docs: DataFrame) -> DataFrame:
     """The positional index of whole texts; a null text has no words."""
     texts = docs.select(column("doc_id").cast("long").alias("doc_id"), column("text").alias("text"))
-    return stored(texts.mapInArrow(_segments, INDEX).withColumn("segment", F.monotonically_increasing_id()), "word-index")
+    return stored(texts.mapInArrow(_segments, INDEX).withColumn("segment", F.monotonically_increasing_id()), "word-index", **ROW_GROUPS)
 
 
 def windows(items: DataFrame, length: int) -> DataFrame:
@@ -168,19 +175,17 @@ def _search_block(index: DataFrame, block: DataFrame, reach: int, schema: str) -
         flat.dictionary, rows["item_id"].to_pylist(), flat.indices.to_numpy(),
         np.cumsum([len(w) for w in rows["window"].to_pylist()])))
 
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                segment = {c: batch.column(c)[i].values.to_numpy() for c in ("first", "n_words", "ends", "positions")}
-                known = batch.column("words")[i].values
-                if len(known) and sent.value[1]:
-                    local = pc.fill_null(pc.index_in(sent.value[0], value_set=known), -1).to_numpy()
-                    found = _search(segment, local, sent.value, reach)
-                    columns = list(zip(*found)) or [[]] * 4
-                    types = [pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64())]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([batch.column("segment")[i].as_py()] * len(found), pa.int64()),
-                         *(pa.array(c, t) for c, t in zip(columns, types))],
-                        ["segment", "document", "hits", "items", "near_items"])
-
-    return index.select("segment", "first", "n_words", "words", "ends", "positions").mapInArrow(searched, schema)
+    def searched(segments: Iterator[Row]) -> Iterator[tuple]:
+        for row in segments:
+            if row.words and sent.value[1]:
+                known = pc.split_pattern(pa.array([row.words], pa.string()), " ").values
+                sizes = np.array(row.n_words)
+                segment = {"first": first_positions(sizes), "n_words": sizes,
+                           "ends": np.frombuffer(row.ends, "<i4"), "positions": np.frombuffer(row.positions, "<i4")}
+                local = pc.fill_null(pc.index_in(sent.value[0], value_set=known), -1).to_numpy()
+                for found in _search(segment, local, sent.value, reach):
+                    yield row.segment, *found
+
+    # Rows reach Python in batches of a few megabytes; Arrow would send all segments of a task at once.
+    rows = index.select("segment", "n_words", "words", "ends", "positions").rdd.mapPartitions(searched)
+    return index.sparkSession.createDataFrame(rows, schema)

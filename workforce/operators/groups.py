@@ -9,14 +9,15 @@ from workforce.functions.expressions import plain_text
 from workforce.session import fresh_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options) -> DataFrame:
     """The rows of ``df``, written once to the shared checkpoint folder and read back.
 
     Later steps read the copy, so a lost executor costs no recomputation of
-    the steps before it and every reader sees the same rows.
+    the steps before it and every reader sees the same rows. ``options`` are
+    the Parquet writer's.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
