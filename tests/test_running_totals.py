@@ -10,9 +10,11 @@ from decimal import ROUND_HALF_UP, Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from workforce.operators import agency, drift, planning, raises, retention, reversals
+from workforce.operators import agency, drift, payroll, planning, raises, retention, reversals
 from workforce.operators.sequence import running
+from workforce.plans import month_close
 from workforce.schemas import AGENCY_ASSIGNMENTS, DEPARTMENTS, EMPLOYEE_UPDATES, EMPLOYEES, PAYROLL, PROJECTS
+from workforce.sources.tables import by_month_slices
 
 DAY = dt.timedelta(1)
 AS_OF = dt.date(2025, 1, 1)
@@ -41,6 +43,12 @@ def test_running_sums_cross_tasks(spark):
     assert {r["i"]: (r["s"], r["_lowest"]) for r in got} == want
 
 
+def test_copies_are_looked_for_in_parts_of_even_size(spark):
+    lines = spark.createDataFrame(pay_lines(random.Random(4), 200, [1, 2, None]), PAYROLL)
+    unique = payroll.unique_lines(lines, "employee_id").rdd.glom().map(len).collect()
+    assert len(unique) == 8 and sum(unique) == 200 and max(unique) < 100
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_reversals_cancel_the_oldest_pay(spark, seed):
     rows = pay_lines(random.Random(seed), 120, [1, 1, 1, 2, None])

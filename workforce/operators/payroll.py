@@ -39,10 +39,14 @@ def unique_lines(payroll: DataFrame, *cols: str) -> DataFrame:
     """Pay lines with re-posted copies removed (copies share payroll_id).
 
     Columns are pruned before the de-duplication so the shuffle carries
-    only what the report reads.
+    only what the report reads. Lines are dealt by id before copies are
+    looked for: few lines have any, so a table of ids per input split would
+    take memory and drop next to nothing. Naming the number of partitions
+    keeps them from being merged into a few large ones.
     """
     keep = ["payroll_id", *[c for c in cols if c != "payroll_id"]]
-    return payroll.select(*keep).dropDuplicates(["payroll_id"])
+    parts = int(payroll.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return payroll.select(*keep).repartition(parts, "payroll_id").dropDuplicates(["payroll_id"])
 
 
 def employee_month_pay(lines: DataFrame) -> DataFrame:
