@@ -49,6 +49,15 @@ def test_copies_are_looked_for_in_parts_of_even_size(spark):
     assert len(unique) == 8 and sum(unique) == 200 and max(unique) < 100
 
 
+def test_only_staff_with_reversals_are_put_in_order(spark, monkeypatch):
+    ordered = []
+    monkeypatch.setattr(reversals, "running", lambda lines, *a, **k: ordered.append(
+        {r[0] for r in lines.select("employee_id").distinct().collect()}) or running(lines, *a, **k))
+    rows = [r for r in pay_lines(random.Random(6), 200, [1, 2, 3, None]) if r[1] != 3 or r[3] > 0]
+    reversals.match_payroll_reversals(spark.createDataFrame(rows, PAYROLL))
+    assert ordered == [{1, 2}, {1, 2}]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_reversals_cancel_the_oldest_pay(spark, seed):
     rows = pay_lines(random.Random(seed), 120, [1, 1, 1, 2, None])

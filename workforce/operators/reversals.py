@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workforce.operators.groups import stored
 from workforce.operators.payroll import unique_lines
 from workforce.operators.sequence import running
 from workforce.schemas import MONEY
@@ -26,10 +27,13 @@ def match_payroll_reversals(payroll: DataFrame) -> DataFrame:
     all of a reversal without an employee. Lines are taken by pay date, pay
     before reversals, then by ``payroll_id``.
     """
-    lines = unique_lines(payroll, "employee_id", "pay_date", "base_salary").where("base_salary <> 0").withColumn(
-        "is_reversal", F.col("base_salary") < 0)
+    # Only employees with a reversal have anything to match, so other lines are left out before they are ordered.
+    reversed_staff = stored(payroll.where("base_salary < 0 and employee_id is not null").select("employee_id").distinct(), "reversed-staff")
+    lines = unique_lines(payroll.where("base_salary <> 0").join(reversed_staff, "employee_id", "left_semi"),
+                         "employee_id", "pay_date", "base_salary").withColumn("is_reversal", F.col("base_salary") < 0)
+    unnamed = unique_lines(payroll.where("base_salary < 0 and employee_id is null"), "employee_id", "base_salary")
     zero = F.lit(0).cast(MONEY)
-    known = running(lines.where("employee_id is not null"), "employee_id", ["pay_date", "is_reversal", "payroll_id"],
+    known = running(lines, "employee_id", ["pay_date", "is_reversal", "payroll_id"],
                     {"paid": F.greatest("base_salary", zero), "left": F.col("base_salary")}, lowest="left")
     size = -F.col("base_salary")
     reversals = (known.where("is_reversal").withColumn("high", F.col("paid") - F.col("left") + F.least("_lowest", "left"))
@@ -53,6 +57,6 @@ def match_payroll_reversals(payroll: DataFrame) -> DataFrame:
     matched = numbered.join(pay, ["employee_id", "number"]).select(
         "reversal_id", "payroll_id", "employee_id", amount.cast(MONEY).alias("amount"))
     rest = reversals.select("reversal_id", "employee_id", (F.col("size") - (F.col("high") - F.col("low"))).alias("amount")).union(
-        lines.where("is_reversal and employee_id is null").select("payroll_id", "employee_id", size))
+        unnamed.select("payroll_id", "employee_id", size))
     return matched.unionByName(rest.where("amount > 0").select(
         "reversal_id", F.lit(None).cast("bigint").alias("payroll_id"), "employee_id", F.col("amount").cast(MONEY).alias("amount")))
