@@ -49,6 +49,14 @@ def test_copies_are_looked_for_in_parts_of_even_size(spark):
     assert len(unique) == 8 and sum(unique) == 200 and max(unique) < 100
 
 
+def test_month_totals_look_for_copies_in_parts_of_even_size(spark, scratch, monkeypatch):
+    parts = []
+    monkeypatch.setattr(month_close, "by_month_slices", lambda lines: parts.append(lines.rdd.getNumPartitions()) or by_month_slices(lines))
+    lines = spark.createDataFrame(pay_lines(random.Random(5), 200, [1, 2]), PAYROLL)
+    store = month_close.PayrollMonthStore(spark, scratch, spark.createDataFrame([], EMPLOYEES), spark.createDataFrame([], DEPARTMENTS))
+    assert store.apply(lines) == 4 and parts == [8]
+
+
 def test_only_staff_with_reversals_are_put_in_order(spark, monkeypatch):
     ordered = []
     monkeypatch.setattr(reversals, "running", lambda lines, *a, **k: ordered.append(

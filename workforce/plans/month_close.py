@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.functions.expressions import month_start
-from workforce.operators.payroll import LINE_COLUMNS, department_month_totals, employee_month_pay
+from workforce.operators.payroll import LINE_COLUMNS, department_month_totals, employee_month_pay, unique_lines
 from workforce.schemas import PAYROLL
 from workforce.session import checkpoint_root, join_path, path_exists
 from workforce.sources.batches import BatchStore
@@ -46,8 +46,7 @@ class PayrollMonthStore:
         """
         self.store.start()
         cols = [f.name for f in PAYROLL.fields]
-        batch = (new_lines.select(*cols).withColumn("pay_month", month_start(F.col("pay_date")))
-                 .dropDuplicates(["payroll_id"]))
+        batch = unique_lines(new_lines, *cols).withColumn("pay_month", month_start(F.col("pay_date")))
         months = [r[0] for r in new_lines.select(month_start(F.col("pay_date"))).distinct().collect()]
         in_months = F.col("pay_month").isin(months)
         stored = self.store.every("lines")
