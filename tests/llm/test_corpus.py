@@ -9,12 +9,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from workforce.llm import (chat, exact_dedup, licence_scan, mixing, near_dedup, packing, page_text, quality_model,
                            quality_rules, sharding)
+from workforce.llm.common import BATCH_BYTES, BATCH_SETTING, stored
 from workforce.llm.jobs import tokenizer_file
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -121,6 +123,18 @@ def test_cascade_rejects_junk_in_any_rule_order(spark):
         assert [r[0] for r in quality_rules.judge(docs, rules, 1.0).where("kept").select("row.doc_id").collect()] == [0]
 
 
+def test_python_tasks_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("word "), 1000).alias("text"))
+    before = spark.conf.get(BATCH_SETTING)
+    found = [r["bytes"] for r in stored(texts.mapInArrow(sizes, "bytes long"), "batch-sizes").collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 1.1 * BATCH_BYTES
+    assert spark.conf.get(BATCH_SETTING) == before
+
+
 @pytest.mark.parametrize("table_bytes", [64 << 20, 500])
 def test_exact_copies(docs, empty, table_bytes):
     groups = defaultdict(list)

@@ -180,4 +180,4 @@ def exact_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
 
 def without_copies(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """The documents that stay, with all their columns."""
-    return distinct_texts(docs, text_digests(docs), table_bytes).select("row.*")
+    return stored(distinct_texts(docs, text_digests(docs), table_bytes).select("row.*"), "distinct-documents")
